@@ -35,3 +35,21 @@ def pick_per_key(df: DataFrame, keys: Sequence[Column | str], order_by: Sequence
     if count_as:
         out.append(F.col(count_as))
     return grouped.select(*out)
+
+
+def merge_latest(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                 columns: Sequence[str], sum_cols: Sequence[str] = ()) -> DataFrame:
+    """Upsert ``incoming`` into ``stored`` (same columns): per key the row with the greatest
+    ``order_by`` wins, and ``sum_cols`` add up. Associative and commutative, so merging batches
+    in any grouping gives the same table as one rebuild over all rows."""
+    both = stored.unionByName(incoming)
+    order = [F.col(f"`{o}`").alias(f"_o{i}") for i, o in enumerate(order_by)]
+    payload = [F.col(f"`{c}`").alias(c) for c in columns]
+    aggs = [F.max(F.struct(*order, *payload)).alias("_pick")]
+    aggs += [F.sum(F.col(f"`{c}`")).alias(c) for c in sum_cols]
+    grouped = both.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*aggs)
+    out = [F.col(f"`{k}`") for k in keys]
+    out += [F.col("_pick").getField(f"_o{i}").alias(o) for i, o in enumerate(order_by) if o not in columns]
+    out += [F.col("_pick").getField(c).alias(c) for c in columns]
+    out += [F.col(f"`{c}`").cast("bigint").alias(c) for c in sum_cols]
+    return grouped.select(*out)
