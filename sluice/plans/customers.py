@@ -14,12 +14,12 @@ from sluice.functions.text import is_blank, normalize_email_value, normalize_pho
 from sluice.functions.time import parse_timestamp
 from sluice.operators.checks import check_chain, rejected_rows
 from sluice.operators.cleanse import normalize_email, trim_strings
-from sluice.operators.latest import pick_per_key
+from sluice.operators.latest import merge_latest, pick_per_key
 from sluice.operators.ranking import top_k_per_group
 from sluice.plans.datasets import customers_spec
 from sluice.plans.refine import RejectGateError, gate_report, refine
 from sluice.session import use_utc, work_dir
-from sluice.sources.layers import DatasetLayers, read_layer, write_layer
+from sluice.sources.layers import DatasetLayers, layer_exists, layer_meta, read_layer, write_layer
 from sluice.sources.tables import read_table
 
 REQUIRED = ["customer_id", "first_name", "email"]
@@ -128,12 +128,18 @@ def silver_restart_after_failure(spark: SparkSession, tables_dir: str) -> DataFr
 # --------------------------------------------------------------------------- current and history
 
 
-def current_customers(df: DataFrame) -> DataFrame:
+CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "city", "email", "gender", "is_active", "modified_at"]
+
+
+def current_customers(df: DataFrame, keep_tiebreak: bool = False) -> DataFrame:
     """One current record per customer key: the newest version by parsed last-modified time
     (NULL oldest), ties to the larger (landing_file, line_no); rows failing the required check
     take no part. One partially aggregated shuffle."""
     live = df.where(passes_required()).withColumn("modified_at", parse_timestamp("last_modified_date"))
     payload = ["first_name", "last_name", "city", "email", "gender", "is_active", "modified_at"]
+    if keep_tiebreak:
+        live = live.withColumn("_tie_file", F.col("landing_file")).withColumn("_tie_line", F.col("line_no"))
+        payload += ["_tie_file", "_tie_line"]
     picked = pick_per_key(
         live, [customer_key().alias("customer_id")],
         [F.col("modified_at"), F.col("landing_file"), F.col("line_no")], payload, latest=True,
@@ -143,7 +149,7 @@ def current_customers(df: DataFrame) -> DataFrame:
         "customer_id", F.trim("first_name").alias("first_name"), F.trim("last_name").alias("last_name"),
         F.trim("city").alias("city"), normalize_email_value("email").alias("email"),
         F.trim("gender").alias("gender"), F.trim("is_active").alias("is_active"), "modified_at",
-        F.col("version_count").cast("bigint"),
+        F.col("version_count").cast("bigint"), *[c for c in picked.columns if c.startswith("_tie_")],
     )
 
 
@@ -155,6 +161,52 @@ def customer_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, path)
 
 
+def merge_customer_files(spark: SparkSession, rows: DataFrame, path: str, files_per_merge: int = 250,
+                         stop_after_merges: int | None = None) -> int:
+    """Merge delivery files into the stored current-customer table at ``path``, in file order.
+
+    Files already recorded in the table's commit are skipped, so a stopped run resumes where it
+    left off. Each merge takes the next ``files_per_merge`` pending files: the newest version
+    per key wins, exactly as if the files were merged one by one (the merge is associative).
+    The table and its list of merged files commit together. Returns the number of merges run.
+    """
+    merged: list[str] = []
+    if layer_exists(spark, path):
+        merged = list((layer_meta(spark, path) or {}).get("files", []))
+    done = set(merged)
+    names = [r[0] for r in rows.select("landing_file").distinct().orderBy("landing_file").collect()]
+    pending = [n for n in names if n not in done]
+    runs = 0
+    for start in range(0, len(pending), files_per_merge):
+        if stop_after_merges is not None and runs >= stop_after_merges:
+            break
+        chunk = pending[start:start + files_per_merge]
+        incoming = current_customers(rows.where(F.col("landing_file").isin(chunk)), keep_tiebreak=True)
+        incoming = incoming.drop("version_count")
+        if layer_exists(spark, path):
+            stored = read_layer(spark, path)
+            cols = [c for c in incoming.columns if c != "customer_id"]
+            table = merge_latest(stored, incoming, ["customer_id"], ["modified_at", "_tie_file", "_tie_line"], cols)
+            table = table.select(*incoming.columns)
+        else:
+            table = incoming
+        merged += chunk
+        write_layer(table, path, {"files": merged})
+        runs += 1
+    return runs
+
+
+def customer_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivery files into the current-customer table incrementally; the run is
+    stopped after its first merge and resumed, as after a failure."""
+    use_utc(spark)
+    path = f"{work_dir(spark, 'customer_daily_merge')}/gold/current_customers"
+    rows = shoppers(spark, tables_dir)
+    merge_customer_files(spark, rows, path, stop_after_merges=1)
+    merge_customer_files(spark, rows, path)
+    return read_layer(spark, path).select(*CUSTOMER_COLUMNS)
+
+
 def customer_history(df: DataFrame) -> DataFrame:
     """Slowly changing history: one row per distinct (key, parsed last-modified time), with the
     interval until the next version. The row with the larger (landing_file, line_no) gives a
@@ -310,3 +362,70 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("id").alias("customer_id"), F.col("component").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )
+
+
+# --------------------------------------------------------------------------- fuzzy matching
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    """1 - edit distance / longer length, on lower-cased trimmed text; NULL if either is NULL."""
+    la, lb = F.lower(F.trim(a)), F.lower(F.trim(b))
+    longest = F.greatest(F.length(la), F.length(lb))
+    return F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein(la, lb) / longest)
+
+
+MATCH_THRESHOLD = 0.75
+
+
+def duplicate_candidates(df: DataFrame) -> DataFrame:
+    """Score pairs of customer records (newest version per key) that may be one person.
+
+    Candidates come from blocking keys: the normalized email, the normalized phone, the sound of
+    the last name with the first initial and postal code, and the full name with the city. In
+    each block every record is paired with the block's smallest key only (a star), so a block of
+    n records yields n - 1 pairs, not n squared; records linked through a chain of blocks are
+    grouped by :func:`customer_identity_clusters`. Pairs are scored by name and address edit
+    similarity and exact email and phone agreement.
+    """
+    live = df.where(passes_required()).withColumn("modified_at", parse_timestamp("last_modified_date"))
+    cols = ["first_name", "last_name", "address", "city", "postal_code", "email", "phone_number"]
+    records = pick_per_key(live, [customer_key().alias("key")],
+                           [F.col("modified_at"), F.col("landing_file"), F.col("line_no")], cols, latest=True)
+    records = records.select(
+        "key", F.lower(F.trim(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))).alias("name"),
+        F.lower(F.trim("address")).alias("address"), normalize_email_value("email").alias("email"),
+        normalize_phone("phone_number").alias("phone"),
+        F.concat_ws("|", F.soundex(F.trim("last_name")), F.lower(F.substring(F.trim("first_name"), 1, 1)),
+                    F.trim("postal_code")).alias("_b3"),
+        F.concat_ws("|", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
+                    F.lower(F.trim("city"))).alias("_b4"),
+    ).checkpoint()
+    blocks = (
+        records.select("key", F.concat(F.lit("e|"), "email").alias("block")).where(F.col("email") != "")
+        .unionByName(records.where(F.length("phone") == 10).select("key", F.concat(F.lit("p|"), "phone").alias("block")))
+        .unionByName(records.select("key", F.concat(F.lit("s|"), "_b3").alias("block")))
+        .unionByName(records.select("key", F.concat(F.lit("n|"), "_b4").alias("block")))
+        .where(F.col("block").isNotNull())
+    )
+    anchors = blocks.groupBy("block").agg(F.min("key").alias("anchor"))
+    pairs = (
+        blocks.join(anchors, "block").where(F.col("key") != F.col("anchor"))
+        .select(F.col("anchor").alias("customer_id_a"), F.col("key").alias("customer_id_b")).distinct()
+    )
+    a = records.select(*[F.col(c).alias(f"a_{c}") for c in ("key", "name", "address", "email", "phone")])
+    b = records.select(*[F.col(c).alias(f"b_{c}") for c in ("key", "name", "address", "email", "phone")])
+    scored = pairs.join(a, F.col("customer_id_a") == F.col("a_key")).join(b, F.col("customer_id_b") == F.col("b_key"))
+    name_sim = F.coalesce(_similarity(F.col("a_name"), F.col("b_name")), F.lit(0.0))
+    addr_sim = F.coalesce(_similarity(F.col("a_address"), F.col("b_address")), F.lit(0.0))
+    email_eq = F.coalesce((F.col("a_email") == F.col("b_email")) & (F.col("a_email") != ""), F.lit(False))
+    phone_eq = F.coalesce((F.col("a_phone") == F.col("b_phone")) & (F.length("a_phone") == 10), F.lit(False))
+    score = 0.35 * name_sim + 0.25 * addr_sim + 0.2 * email_eq.cast("double") + 0.2 * phone_eq.cast("double")
+    return scored.select(
+        "customer_id_a", "customer_id_b", name_sim.alias("name_similarity"), addr_sim.alias("address_similarity"),
+        email_eq.alias("email_match"), phone_eq.alias("phone_match"), score.alias("score"),
+        (score >= MATCH_THRESHOLD).alias("is_match"),
+    )
+
+
+def customer_duplicate_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_candidates(shoppers(spark, tables_dir))

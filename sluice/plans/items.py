@@ -126,8 +126,13 @@ def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_items_by_day(df: DataFrame, path: str) -> None:
-    """Store refined items in one folder per event day, replacing only the days present."""
+    """Store refined items in one folder per event day, replacing only the days present.
+
+    Rows are rebalanced on the day before writing, so each day is written by few tasks (few,
+    large files); adaptive execution splits a day too large for one task and packs small ones.
+    """
     (df.withColumn("event_day", F.to_date("created_at"))
+       .hint("rebalance", "event_day")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_day").parquet(path))
 
