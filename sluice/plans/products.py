@@ -137,23 +137,25 @@ def dim_products_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def root_category_model(labelled: DataFrame):
-    """Multinomial naive Bayes over the words of product name and brand (lower-cased, trimmed),
-    trained with Spark ML; returns the fitted pipeline."""
+    """Multinomial logistic regression over the words of the product name (letters only,
+    lower-cased, so case, padding and model numbers do not matter), trained with Spark ML's
+    distributed L-BFGS; returns the fitted pipeline. Regularisation keeps brand and model words,
+    which occur in every category, from outweighing the category noun."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 
     stages = [
         StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="keep"),
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
 
 def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus: int = 5) -> DataFrame:
-    """Predict each product's root category name from its name and brand.
+    """Predict each product's root category name from its name (the brand is its first word).
 
     Labels are the root names of products whose category exists; products whose id is a
     multiple of ``holdout_modulus`` are held out of training so the prediction can be scored
@@ -162,7 +164,7 @@ def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus:
     from pyspark.ml.feature import IndexToString
 
     named = category_names(cats).select("category_id", F.col("root_category_name").alias("label_name"))
-    text = F.lower(F.trim(F.concat_ws(" ", F.trim("product_name"), F.coalesce(F.trim("brand"), F.lit("")))))
+    text = F.lower(F.trim("product_name"))
     rows = products.join(named, "category_id", "left").select("product_id", "label_name", text.alias("text"))
     train = rows.where(F.col("label_name").isNotNull() & (F.col("product_id") % holdout_modulus != 0))
     model = root_category_model(train)
