@@ -1,58 +1,43 @@
 """Incremental refinement of customer rows as delivery files arrive.
 
-The required check is per row; the unique check spans every file seen so far. Accepted customer
-ids are kept as per-key state (``applyInPandasWithState``): within a micro-batch a key's rows are
-taken in (landing_file, line_no) order, the first passing row is kept unless the key was
-accepted earlier, and every later passing row is a duplicate. Each micro-batch then writes its
-kept rows (cleansed) to silver, its rejects (raw, with reason) to quarantine and its counts per
-delivery day, each replacing that batch's folder, so replays change nothing.
+The required check is per row; the unique check spans every file seen so far. Each micro-batch
+runs the batch checks (required, then the first passing row per exact customer id by
+(landing_file, line_no)); a kept row whose id was accepted by an earlier micro-batch becomes a
+duplicate instead. Accepted ids are recorded per micro-batch epoch, and kept rows (cleansed),
+rejects (raw, with reason) and counts per delivery day are written to that epoch's folders, so a
+batch replayed after a restart reads the same earlier state and rewrites the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sluice.functions.text import is_blank
-from sluice.operators.checks import REQUIRED_REASON, duplicate_reason
+from sluice.operators.checks import duplicate_reason, required_check, unique_check
 from sluice.operators.cleanse import cleanse_chain
 from sluice.plans.datasets import customers_spec
-from sluice.streaming.runner import file_stream, read_epochs, run_until_done, ship_by_value, write_epoch
+from sluice.streaming.runner import file_stream, read_epochs, read_epochs_before, run_until_done, write_epoch
 
 DUPLICATE_REASON = duplicate_reason(["customer_id"])
 REQUIRED_COLUMNS = ["customer_id", "first_name", "email"]
+ORDER = ["landing_file", "line_no"]
 
 
-def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames) if len(frames) > 1 else frames[0]
-    rows = rows.sort_values(["landing_file", "line_no"], kind="stable")
-    ok = rows["_required_ok"].to_numpy(dtype=bool)
-    reason = np.where(ok, DUPLICATE_REASON, REQUIRED_REASON).astype(object)
-    if not state.exists and ok.any():
-        reason[int(np.argmax(ok))] = None
-        state.update((True,))
-    yield rows.drop(columns=["_required_ok"]).assign(validation_reason=reason)
-
-
-def tag_customer_stream(stream: DataFrame) -> DataFrame:
-    """The customer stream with ``validation_reason`` set by the required and unique checks."""
-    ok = F.lit(True)
-    for c in REQUIRED_COLUMNS:
-        ok = ok & ~is_blank(c)
-    flagged = stream.withColumn("_required_ok", ok)
-    out_schema = T.StructType(list(stream.schema.fields) + [T.StructField("validation_reason", T.StringType())])
-    return flagged.groupBy("customer_id").applyInPandasWithState(
-        _decide, out_schema, T.StructType([T.StructField("accepted", T.BooleanType())]), "append",
-        GroupStateTimeout.NoTimeout)
+def tag_customer_batch(spark: SparkSession, batch: DataFrame, accepted_dir: str, epoch_id: int) -> DataFrame:
+    """One micro-batch with ``validation_reason`` set as if all earlier batches came first."""
+    tagged = required_check(batch, REQUIRED_COLUMNS)
+    tagged = unique_check(tagged, ["customer_id"], ORDER, row_id=ORDER)
+    accepted = read_epochs_before(spark, accepted_dir, epoch_id)
+    if accepted is None:
+        return tagged
+    earlier = accepted.select(F.col("customer_id").alias("_accepted"))
+    joined = tagged.join(earlier, tagged["customer_id"] == earlier["_accepted"], "left")
+    reason = F.col("validation_reason")
+    return joined.withColumn(
+        "validation_reason",
+        F.when(reason.isNull() & F.col("_accepted").isNotNull(), F.lit(DUPLICATE_REASON)).otherwise(reason),
+    ).drop("_accepted")
 
 
 def delivery_day(c: str = "landing_file") -> F.Column:
@@ -62,12 +47,14 @@ def delivery_day(c: str = "landing_file") -> F.Column:
 
 def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructType, out_root: str,
                            checkpoint: str, files_per_batch: int = 1, stop_after_batches: int | None = None) -> None:
-    tagged = tag_customer_stream(file_stream(spark, source, schema, files_per_batch))
+    stream = file_stream(spark, source, schema, files_per_batch)
     steps = list(customers_spec().steps)
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+    def apply(raw: DataFrame, epoch_id: int) -> None:
+        batch = tag_customer_batch(spark, raw, f"{out_root}/_accepted", epoch_id).persist()
         try:
+            write_epoch(batch.where(F.col("validation_reason").isNull()).select("customer_id"),
+                        f"{out_root}/_accepted", epoch_id)
             kept = cleanse_chain(batch.where(F.col("validation_reason").isNull()).drop("validation_reason"), steps)
             write_epoch(kept, f"{out_root}/silver", epoch_id)
             write_epoch(batch.where(F.col("validation_reason").isNotNull()), f"{out_root}/quarantine", epoch_id)
@@ -77,7 +64,7 @@ def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructTyp
         finally:
             batch.unpersist()
 
-    run_until_done(lambda: tagged.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint),
+    run_until_done(lambda: stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint),
                    stop_after_batches)
 
 
@@ -98,5 +85,3 @@ def stream_reject_totals(spark: SparkSession, out_root: str) -> DataFrame:
     return rejects.join(per_day, "delivery_day").select("delivery_day", "validation_reason", "rejected_rows",
                                                          "input_rows")
 
-
-ship_by_value(__name__)

@@ -1,25 +1,21 @@
 """Streaming jobs over the order item feed: bronze ingest, deduplication, hourly product sales
 and the late-data quarantine.
 
-Deduplication keeps one flag per order_item_id in Spark's state store (``applyInPandasWithState``),
-so a re-send is recognised however late it comes; within a micro-batch the earliest delivery of
-an id wins. State grows with the number of distinct ids; on large deployments use the RocksDB
-state store provider.
+Deduplication keeps the ids already passed downstream as a seen-id table written per micro-batch
+epoch, so a re-send is recognised however late it comes; within a micro-batch the earliest
+delivery of an id wins. Everything runs as JVM-side aggregations and anti joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.plans.datasets import ORDER_ITEM_SCHEMA
+from sluice.operators.latest import pick_per_key
 from sluice.plans.orders import line_amount
-from sluice.streaming.runner import file_stream, read_epochs, run_until_done, ship_by_value, write_epoch
+from sluice.streaming.runner import file_stream, read_epochs, read_epochs_before, run_until_done, write_epoch
 
 DAY_US = 24 * 3_600_000_000
 LATE_REASON = "late over 24h"
@@ -54,32 +50,44 @@ def read_bronze_items(spark: SparkSession, bronze: str) -> DataFrame:
 # --------------------------------------------------------------------------- deduplication
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of an id the first time the id is seen; nothing afterwards."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames) if len(frames) > 1 else frames[0]
-    state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)
+def new_first_deliveries(spark: SparkSession, batch: DataFrame, seen_dir: str, epoch_id: int) -> DataFrame:
+    """The first deliveries in a micro-batch of ids never seen in earlier batches.
+
+    Within the batch the earliest delivery per id wins (a grouped minimum, combined map-side);
+    ids recorded by earlier batches are removed with an anti join against the seen-id table.
+    """
+    cols = [c for c in batch.columns if c != "order_item_id"]
+    firsts = pick_per_key(batch, ["order_item_id"], [F.col("received_at")], cols, latest=False)
+    seen = read_epochs_before(spark, seen_dir, epoch_id)
+    return firsts if seen is None else firsts.join(seen, "order_item_id", "left_anti")
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each order_item_id once: its earliest delivery, across all micro-batches so far."""
-    schema = stream.schema
-    return stream.groupBy("order_item_id").applyInPandasWithState(
-        _first_delivery, schema, T.StructType([T.StructField("seen", T.BooleanType())]), "append",
-        GroupStateTimeout.NoTimeout)
+def _record_firsts(spark: SparkSession, batch: DataFrame, state: str, epoch_id: int) -> DataFrame:
+    """Compute and persist this batch's new first deliveries and record their ids as seen."""
+    new = new_first_deliveries(spark, batch, state, epoch_id).persist()
+    write_epoch(new.select("order_item_id"), state, epoch_id)
+    return new
 
 
 def dedupe_items(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1,
                  stop_after_batches: int | None = None) -> None:
-    """Pass each order_item_id downstream once (Spark's exactly-once file sink)."""
-    stream = first_deliveries(file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch))
-    run_until_done(
-        lambda: stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode("append"),
-        stop_after_batches)
+    """Pass each order_item_id downstream once: its first delivery, however late a re-send
+    arrives. Output and seen ids are written per micro-batch epoch (replay-safe)."""
+    stream = file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        new = _record_firsts(spark, batch, f"{out}/_seen", epoch_id)
+        try:
+            write_epoch(new, f"{out}/items", epoch_id)
+        finally:
+            new.unpersist()
+
+    run_until_done(lambda: stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint),
+                   stop_after_batches)
+
+
+def read_deduped_items(spark: SparkSession, out: str) -> DataFrame:
+    return read_epochs(spark, f"{out}/items")
 
 
 # --------------------------------------------------------------------------- hourly sales
@@ -93,7 +101,8 @@ HOURLY_SCHEMA = T.StructType([
 
 def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_batch: int = 1,
                  stop_after_batches: int | None = None, max_delay_hours: int = 24) -> None:
-    """Hourly units and revenue per product by event time from first deliveries.
+    """Hourly units and revenue per product by event time from first deliveries (deduplicated
+    as in :func:`dedupe_items`).
 
     Items count when quantity >= 1, price and product are known and they arrived at most
     ``max_delay_hours`` after their event (early arrivals count). Later items go to a
@@ -102,10 +111,11 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
     and :func:`hourly_sales_result` adds the partials up.
     """
     limit = max_delay_hours * 3_600_000_000
-    firsts = first_deliveries(file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch))
+    stream = file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        delayed = batch.withColumn("_delay", _delay_us())
+        firsts = _record_firsts(spark, batch, f"{out_root}/_seen", epoch_id)
+        delayed = firsts.withColumn("_delay", _delay_us())
         late = delayed.where(F.col("_delay") > limit).drop("_delay")
         counted = delayed.where(
             (F.col("_delay") <= limit) & (F.col("quantity") >= 1) & F.col("unit_price").isNotNull()
@@ -114,10 +124,13 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
                                   "product_id").agg(
             F.sum("quantity").cast("bigint").alias("units"), F.sum(line_amount()).alias("revenue"),
             F.count(F.lit(1)).cast("bigint").alias("items"))
-        write_epoch(partial, f"{out_root}/partials", epoch_id)
-        write_epoch(late, f"{out_root}/late", epoch_id)
+        try:
+            write_epoch(partial, f"{out_root}/partials", epoch_id)
+            write_epoch(late, f"{out_root}/late", epoch_id)
+        finally:
+            firsts.unpersist()
 
-    run_until_done(lambda: firsts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint),
+    run_until_done(lambda: stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint),
                    stop_after_batches)
 
 
@@ -144,5 +157,3 @@ def late_item_quarantine(spark: SparkSession, source: str, out: str, checkpoint:
         lambda: flagged.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint),
         stop_after_batches)
 
-
-ship_by_value(__name__)

@@ -35,6 +35,25 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path).drop("epoch")
 
 
+def read_epochs_before(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
+    """Rows written by micro-batches before ``epoch_id`` (partition-pruned), or None if none.
+
+    Keyed state kept this way is replay-safe: a batch that is run again after a crash reads the
+    same earlier epochs and rewrites its own folder, whatever it had written before."""
+    from pyspark.sql import functions as F
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    earlier = [s.getPath().getName() for s in fs.listStatus(hpath)
+               if s.getPath().getName().startswith("epoch=") and int(s.getPath().getName()[6:]) < epoch_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(path).where(F.col("epoch") < epoch_id).drop("epoch")
+
+
 def run_until_done(make_writer: Callable[[], DataStreamWriter], stop_after_batches: int | None = None,
                    timeout_s: float = 3600) -> None:
     """Process everything available. With ``stop_after_batches`` the query is first stopped once
@@ -60,12 +79,3 @@ def _raise_if_failed(query: StreamingQuery) -> None:
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
 
-
-def ship_by_value(module_name: str) -> None:
-    """Send the named module's functions to Python workers by value (cloudpickle), so stateful
-    functions run on executors where this package is not installed."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
