@@ -151,11 +151,12 @@ def unique_check(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
         "_uc_disc", F.when(F.col("_uc_live"), F.lit(0)).otherwise(F.xxhash64(F.col("_uc_rank")).bitwiseOR(F.lit(1)))
     )
     key_alias = [f"_uc_k{i}" for i in range(len(keys))]
+    # The winners' discriminator is an aggregate (always 0 for live rows) rather than a literal,
+    # so it stays an equi-join key instead of being folded into a post-join filter.
     winners = (
         base.where(F.col("_uc_live"))
         .groupBy(*[qcol(k).alias(a) for k, a in zip(keys, key_alias)])
-        .agg(F.min("_uc_rank").alias("_uc_win"))
-        .withColumn("_uc_wdisc", F.lit(0))
+        .agg(F.min("_uc_rank").alias("_uc_win"), F.max("_uc_disc").alias("_uc_wdisc"))
     )
     cond = [base[f"`{k}`"].eqNullSafe(winners[a]) for k, a in zip(keys, key_alias)]
     cond.append(base["_uc_disc"] == winners["_uc_wdisc"])

@@ -166,6 +166,7 @@ def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus:
     named = category_names(cats).select("category_id", F.col("root_category_name").alias("label_name"))
     text = F.lower(F.trim("product_name"))
     rows = products.join(named, "category_id", "left").select("product_id", "label_name", text.alias("text"))
+    rows = rows.persist()
     train = rows.where(F.col("label_name").isNotNull() & (F.col("product_id") % holdout_modulus != 0))
     model = root_category_model(train)
     labels = model.stages[0].labels

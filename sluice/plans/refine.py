@@ -142,21 +142,28 @@ def gate_report(df: DataFrame, spec: DatasetSpec, limit_percent: float) -> DataF
 
 
 def refresh_all(spark: SparkSession, bronze: Mapping[str, DataFrame], specs: list[DatasetSpec], root: str,
-                ) -> tuple[DataFrame, list[str]]:
+                parallelism: int | None = None) -> tuple[DataFrame, list[str]]:
     """Refine every dataset; a failure in one leaves the others' layers alone.
 
-    Returns one report row per dataset (``status`` 'ok' or 'failed' with NULL counts) and the
-    failure messages; callers end with an error when that list is not empty.
+    Datasets are refined concurrently (Spark runs jobs submitted from several threads side by
+    side, so small datasets do not leave the cluster idle while a large one runs). Returns one
+    report row per dataset (``status`` 'ok' or 'failed' with NULL counts) and the failure
+    messages; callers end with an error when that list is not empty.
     """
-    rows, failures = [], []
-    for spec in specs:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(spec: DatasetSpec):
         layers = DatasetLayers.under(root, spec.name)
         try:
             res = refine(bronze[spec.bronze_table], spec, layers)
-            rows.append((spec.name, res.input_rows, res.silver_rows, res.quarantine_rows, "ok"))
+            return (spec.name, res.input_rows, res.silver_rows, res.quarantine_rows, "ok"), None
         except Exception as exc:
-            failures.append(f"{spec.name}: {exc}")
-            rows.append((spec.name, None, None, None, "failed"))
+            return (spec.name, None, None, None, "failed"), f"{spec.name}: {exc}"
+
+    with ThreadPoolExecutor(max_workers=parallelism or max(len(specs), 1)) as pool:
+        outcomes = list(pool.map(run, specs))
+    rows = [row for row, _ in outcomes]
+    failures = [err for _, err in outcomes if err]
     schema = T.StructType([
         T.StructField("dataset", T.StringType()), T.StructField("input_rows", T.LongType()),
         T.StructField("silver_rows", T.LongType()), T.StructField("quarantine_rows", T.LongType()),
