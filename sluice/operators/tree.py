@@ -5,7 +5,8 @@ by a join, and the walk of that node ends at a node with no parent (a root), at
 that does not exist (a dangling parent: the last existing node is the root), or when it comes
 back to a node it has already visited (a cycle). Rounds continue while some walk is unfinished,
 so the number of rounds is the tree's depth plus one; every round is a join of the unfinished
-walks with the node table, and lineage is cut each round with a reliable checkpoint.
+walks with the node table. Each round's state is persisted and lineage is cut with a reliable
+checkpoint every ``checkpoint_every`` rounds.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from sluice.session import checkpoint_dir
 
 
 def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, sep: str = " > ",
-                 max_rounds: int = 1000) -> DataFrame:
+                 max_rounds: int = 1000, checkpoint_every: int = 8) -> DataFrame:
     """For every node: ``root_id``, ``depth`` (steps taken), ``path`` (trimmed names from the
     root down, joined by ``sep``), ``dangling_parent`` and ``ancestors`` (the node and every
     node reached, root included). Nodes on or above a cycle get NULL root, depth and path."""
@@ -28,8 +29,8 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
         F.col(id_col).alias("id"), F.col(id_col).alias("cur"), F.lit(0).alias("depth"),
         F.trim(F.col(name_col)).alias("path"), F.array(F.col(id_col)).alias("ancestors"),
         F.lit(None).cast("string").alias("end"),
-    ).checkpoint()
-    for _ in range(max_rounds):
+    ).persist()
+    for round_no in range(1, max_rounds + 1):
         done = state.where(F.col("end").isNotNull())
         active = state.where(F.col("end").isNull())
         if active.limit(1).count() == 0:
@@ -51,7 +52,14 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
             .alias("ancestors"),
             end.alias("end"),
         )
-        state = done.unionByName(moved).checkpoint()
+        previous = state
+        state = done.unionByName(moved)
+        if round_no % checkpoint_every == 0:
+            state = state.checkpoint()
+        else:
+            state = state.persist()
+            state.count()
+        previous.unpersist()
     else:
         raise RuntimeError(f"hierarchy walk did not finish in {max_rounds} rounds")
     cyc = F.col("end") == "cycle"

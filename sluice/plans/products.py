@@ -149,7 +149,7 @@ def root_category_model(labelled: DataFrame):
         StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=40),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
