@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import checkpoint_dir
+
 
 def _salt_buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -57,7 +59,10 @@ def count_below(df: DataFrame, value: str, out_col: str, descending: bool = Fals
     hist = df.where(v.isNotNull()).groupBy(v.alias("_cb_v")).agg(F.count(F.lit(1)).alias("_cb_n"))
     key = F.col("_cb_v").desc() if descending else F.col("_cb_v").asc()
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
-    ranged = hist.repartitionByRange(parts, key).withColumn("_cb_p", F.spark_partition_id())
+    # Checkpointed so both uses below see the same range boundaries and partition ids, even when
+    # a task is recomputed (range boundaries come from sampling the input).
+    checkpoint_dir(spark)
+    ranged = hist.repartitionByRange(parts, key).withColumn("_cb_p", F.spark_partition_id()).checkpoint()
     # Totals per range partition: at most `parts` rows, the only data that crosses partitions.
     totals = ranged.groupBy("_cb_p").agg(F.sum("_cb_n").alias("_cb_tot"))
     before = Window.orderBy("_cb_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,0 +1,69 @@
+"""The next value within a key in a given order (a ``lead``), without gathering a key in one task.
+
+Rows are range-partitioned on (keys, order) and sorted, so one key may span several partitions.
+Each partition computes the next value of its rows locally; only the last row of a partition
+needs the first row of the following non-empty partition. Those first rows (one per partition,
+a list bounded by the partition count) are collected and shipped with the function. The
+partitioned rows are checkpointed first, so both passes see the same range boundaries even if a
+task is recomputed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sluice.session import checkpoint_dir
+
+
+def next_in_key(df: DataFrame, keys: Sequence[str], order: str, out_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the ``order`` value of the next row of the same key (NULL for the last).
+
+    ``order`` must be a non-NULL number (convert timestamps to microseconds first) and
+    (keys, order) unique, as for versions of a record.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
+    sort_cols = [*keys, order]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint()
+    firsts_df = ranged.withColumn("_p", F.spark_partition_id()).groupBy("_p").agg(
+        F.min(F.struct(*[F.col(c) for c in sort_cols])).alias("_first"))
+    firsts = {r["_p"]: tuple(r["_first"]) for r in firsts_df.collect()}
+    following: dict[int, tuple | None] = {}
+    upcoming = None
+    for p in range(n - 1, -1, -1):
+        following[p] = upcoming
+        if p in firsts:
+            upcoming = firsts[p]
+    key_cols = list(keys)
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField(out_col, T.LongType(), True)])
+
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        same_key = pd.Series(True, index=pdf.index)
+        for k in key_cols:
+            nxt = pdf[k].shift(-1)
+            same_key &= (pdf[k] == nxt) | (pdf[k].isna() & nxt.isna())
+        result = pdf[order].shift(-1).where(same_key).astype("Int64")
+        last = len(pdf) - 1
+        result.iloc[last] = pd.NA
+        after = following.get(TaskContext.get().partitionId())
+        if after is not None:
+            matches = all((pdf[k].iloc[last] == a) or (pd.isna(pdf[k].iloc[last]) and a is None)
+                          for k, a in zip(key_cols, after[:-1]))
+            if matches:
+                result.iloc[last] = after[-1]
+        yield pdf.assign(**{out_col: result})
+
+    return ranged.mapInPandas(compute, out_schema)

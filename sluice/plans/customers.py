@@ -7,7 +7,7 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import is_blank, normalize_email_value, normalize_phone
@@ -16,6 +16,7 @@ from sluice.operators.checks import check_chain, rejected_rows
 from sluice.operators.cleanse import normalize_email, trim_strings
 from sluice.operators.latest import merge_latest, pick_per_key
 from sluice.operators.ranking import top_k_per_group
+from sluice.operators.sequence import next_in_key
 from sluice.plans.datasets import customers_spec
 from sluice.plans.refine import RejectGateError, gate_report, refine
 from sluice.session import use_utc, work_dir
@@ -220,11 +221,14 @@ def customer_history(df: DataFrame) -> DataFrame:
         live, [customer_key().alias("customer_id"), F.col("valid_from")],
         [F.col("landing_file"), F.col("line_no")], ["city", "email", "is_active"], latest=True,
     )
-    nxt = Window.partitionBy("customer_id").orderBy("valid_from")
-    return versions.select(
+    # valid_to is the next version's time within the customer; computed over range partitions so
+    # a customer with very many versions is spread over several tasks.
+    timed = versions.withColumn("_from_us", F.unix_micros("valid_from"))
+    chained = next_in_key(timed, ["customer_id"], "_from_us", "_to_us")
+    return chained.select(
         "customer_id", "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-        F.lead("valid_from").over(nxt).isNull().alias("is_current"),
+        F.timestamp_micros("_to_us").alias("valid_to"),
+        F.col("_to_us").isNull().alias("is_current"),
         "city", normalize_email_value("email").alias("email"), F.trim("is_active").alias("is_active"),
     )
 
