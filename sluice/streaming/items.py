@@ -105,10 +105,12 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
     as in :func:`dedupe_items`).
 
     Items count when quantity >= 1, price and product are known and they arrived at most
-    ``max_delay_hours`` after their event (early arrivals count). Later items go to a
-    late-data folder. Each micro-batch writes its partial sums per (hour, product); a window
-    is final once the arrival time of the stream has passed its end by ``max_delay_hours``,
-    and :func:`hourly_sales_result` adds the partials up.
+    ``max_delay_hours`` after their event (early arrivals count); later items go to a late-data
+    folder. Each micro-batch writes its partial sums per (hour, product). Items arrive in
+    arrival-time order, so once the latest arrival seen is more than ``max_delay_hours`` past a
+    window's end, no countable item can still fall into it: each micro-batch emits the totals of
+    the windows that became final with it to ``closed``. :func:`hourly_sales_result` adds all
+    partials up (the final result once the stream has ended).
     """
     limit = max_delay_hours * 3_600_000_000
     stream = file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch)
@@ -127,6 +129,8 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
         try:
             write_epoch(partial, f"{out_root}/partials", epoch_id)
             write_epoch(late, f"{out_root}/late", epoch_id)
+            write_epoch(batch.agg(F.max("received_at").alias("max_received")), f"{out_root}/_progress", epoch_id)
+            _emit_closed_windows(spark, out_root, epoch_id, max_delay_hours)
         finally:
             firsts.unpersist()
 
@@ -134,6 +138,33 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
                    stop_after_batches)
 
 
+def _emit_closed_windows(spark: SparkSession, out_root: str, epoch_id: int, max_delay_hours: int) -> None:
+    """Write the totals of the windows that became final with this micro-batch."""
+    progress = read_epochs_before(spark, f"{out_root}/_progress", epoch_id + 1)
+    before = read_epochs_before(spark, f"{out_root}/_progress", epoch_id)
+    now = progress.agg(F.max("max_received")).collect()[0][0] if progress is not None else None
+    earlier = before.agg(F.max("max_received")).collect()[0][0] if before is not None else None
+    if now is None:
+        return
+    lag = F.expr(f"INTERVAL {max_delay_hours} HOURS")
+    window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    final = window_end <= F.lit(now) - lag
+    if earlier is not None:
+        final = final & (window_end > F.lit(earlier) - lag)
+    partials = read_epochs_before(spark, f"{out_root}/partials", epoch_id + 1)
+    if partials is None:
+        return
+    closed = partials.where(final).groupBy("window_start", "product_id").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("revenue").alias("revenue"),
+        F.sum("items").cast("bigint").alias("items"))
+    write_epoch(closed, f"{out_root}/closed", epoch_id)
+
+
+def read_closed_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Windows emitted as final while the stream ran (each exactly once)."""
+    return read_epochs(spark, f"{out_root}/closed", HOURLY_SCHEMA)
+
+
 def hourly_sales_result(spark: SparkSession, out_root: str) -> DataFrame:
     partials = read_epochs(spark, f"{out_root}/partials", HOURLY_SCHEMA)
     return partials.groupBy("window_start", "product_id").agg(
