@@ -509,3 +509,42 @@ SELECT order_id, {ts('order_date')} AS order_date, trim(customer_id, ' ') AS cus
        trim(order_value, ' ') AS order_value, {ts('last_modified_date')} AS last_modified_date,
        trim(landing_file, ' ') AS landing_file, line_no
 FROM t WHERE r IS NULL"""
+
+_SHOPPER_COLUMNS = ["customer_id", "first_name", "last_name", "city", "state", "address", "address_type",
+                    "signup_datetime", "email", "phone_number", "gender", "date_of_birth", "last_modified_date",
+                    "is_active", "postal_code", "country", "landing_file", "line_no"]
+
+
+def _shoppers_with(replacements: dict[str, str]) -> str:
+    cols = [f"{replacements[c]} AS {c}" if c in replacements else c for c in _SHOPPER_COLUMNS]
+    return "SELECT " + ", ".join(cols) + " FROM shoppers"
+
+
+_GENDER = ("CASE lower(trim({c}, ' ')) WHEN 'm' THEN 'Male' WHEN 'male' THEN 'Male' WHEN 'f' THEN 'Female' "
+           "WHEN 'female' THEN 'Female' ELSE {c} END")
+
+SHOPPERS_TRIMMED_SQL = _shoppers_with({c: f"trim({c}, ' ')" for c in _SHOPPER_COLUMNS if c != "line_no"})
+SHOPPERS_EMAIL_NORMALIZED_SQL = _shoppers_with({"email": "lower(trim(email, ' '))"})
+SHOPPERS_DATES_PARSED_SQL = _shoppers_with({c: ts(c) for c in ("signup_datetime", "date_of_birth",
+                                                                 "last_modified_date")})
+SHOPPERS_GENDER_STANDARDIZED_SQL = _shoppers_with({"gender": _GENDER.format(c="gender")})
+SHOPPERS_CLEANSED_SQL = _shoppers_with({
+    **{c: f"trim({c}, ' ')" for c in _SHOPPER_COLUMNS if c != "line_no"},
+    "email": "lower(trim(email, ' '))",
+    **{c: ts(c) for c in ("signup_datetime", "date_of_birth", "last_modified_date")},
+    "gender": _GENDER.format(c="trim(gender, ' ')"),
+})
+SHOPPERS_REQUIRED_TAGGED_SQL = (
+    "SELECT *, CASE WHEN " + CUSTOMER_REQUIRED + f" THEN '{REQUIRED_TEXT}' END AS validation_reason FROM shoppers")
+SHOPPERS_UNIQUE_TAGGED_SQL = """
+SELECT *, CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY landing_file, line_no) > 1
+               THEN 'Duplicate record based on key(s): customer_id' END AS validation_reason
+FROM shoppers"""
+SHOPPERS_CHECK_CHAIN_SQL = f"WITH {CUSTOMER_TAGGED_CTE} SELECT {', '.join(_SHOPPER_COLUMNS)}, validation_reason FROM tagged"
+SHOPPERS_REJECT_COUNTS_SQL = f"""
+WITH {CUSTOMER_TAGGED_CTE},
+per AS (SELECT validation_reason, count(*) AS rejected_rows FROM tagged
+        WHERE validation_reason IS NOT NULL GROUP BY validation_reason)
+SELECT validation_reason, rejected_rows FROM per
+UNION ALL SELECT 'TOTAL', coalesce(sum(rejected_rows), 0) FROM per"""
+PRODUCTS_LAYER_SCAN_SQL = "SELECT * FROM catalog_products WHERE is_active = 'true'"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import customers, expected_sql as X, integrity, items, landing, orders, products, sales
+from sluice.plans import customers, expected_sql as X, integrity, items, landing, operators, orders, products, sales
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -55,6 +55,17 @@ CASES = [
     (landing.malformed_landing_lines, X.MALFORMED_LANDING_LINES_SQL),
     (landing.landing_file_audit, X.LANDING_FILE_AUDIT_SQL),
     (integrity.orphan_references, X.ORPHAN_REFERENCES_SQL),
+    (operators.shoppers_trimmed, X.SHOPPERS_TRIMMED_SQL),
+    (operators.shoppers_email_normalized, X.SHOPPERS_EMAIL_NORMALIZED_SQL),
+    (operators.shoppers_dates_parsed, X.SHOPPERS_DATES_PARSED_SQL),
+    (operators.shoppers_gender_standardized, X.SHOPPERS_GENDER_STANDARDIZED_SQL),
+    (operators.shoppers_cleansed, X.SHOPPERS_CLEANSED_SQL),
+    (operators.shoppers_required_tagged, X.SHOPPERS_REQUIRED_TAGGED_SQL),
+    (operators.shoppers_unique_tagged, X.SHOPPERS_UNIQUE_TAGGED_SQL),
+    (operators.shoppers_check_chain, X.SHOPPERS_CHECK_CHAIN_SQL),
+    (operators.shoppers_reject_counts, X.SHOPPERS_REJECT_COUNTS_SQL),
+    (operators.products_layer_scan, X.PRODUCTS_LAYER_SCAN_SQL),
+    (products.layer_overwrite_roundtrip, X.PRODUCTS_LAYER_SCAN_SQL),
 ]
 
 
