@@ -30,11 +30,12 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
         F.trim(F.col(name_col)).alias("path"), F.array(F.col(id_col)).alias("ancestors"),
         F.lit(None).cast("string").alias("end"),
     ).persist()
+    remaining = state.count()
     for round_no in range(1, max_rounds + 1):
+        if remaining == 0:
+            break
         done = state.where(F.col("end").isNotNull())
         active = state.where(F.col("end").isNull())
-        if active.limit(1).count() == 0:
-            break
         step = active.join(info, active["cur"] == info["_nid"], "left").drop("_nid", "_nname")
         parent = info.select(F.col("_nid").alias("_pid"), F.col("_nname").alias("_pname"))
         step = step.join(parent, step["_npar"] == parent["_pid"], "left")
@@ -54,11 +55,9 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
         )
         previous = state
         state = done.unionByName(moved)
-        if round_no % checkpoint_every == 0:
-            state = state.checkpoint()
-        else:
-            state = state.persist()
-            state.count()
+        state = state.checkpoint() if round_no % checkpoint_every == 0 else state.persist()
+        # One job per round: it materialises the round and counts the walks still unfinished.
+        remaining = state.where(F.col("end").isNull()).count()
         previous.unpersist()
     else:
         raise RuntimeError(f"hierarchy walk did not finish in {max_rounds} rounds")

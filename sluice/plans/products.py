@@ -148,8 +148,8 @@ def root_category_model(labelled: DataFrame):
     stages = [
         StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=40),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 12, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=20),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
