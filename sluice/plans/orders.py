@@ -232,36 +232,75 @@ def order_value_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+ROBUST_Z = 3.5
+MAD_SCALE = 1.4826
+
+
+def _robust_z(x: Column, median: Column, mad: Column) -> Column:
+    """(x - median) / (1.4826 * MAD); NULL when the spread is zero or unknown."""
+    return F.when(mad > 0, (x - median) / (F.lit(MAD_SCALE) * mad))
+
+
+def _median_mad(df: DataFrame, value: str, groups: list[str], prefix: str, min_rows: int = 1) -> DataFrame:
+    """Approximate median and median absolute deviation of ``value`` per group (two mergeable
+    quantile sketches, so a group with millions of rows is combined map-side)."""
+    med = df.groupBy(*groups).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{prefix}_med"),
+                                  F.count(F.lit(1)).alias(f"{prefix}_n")).where(F.col(f"{prefix}_n") >= min_rows)
+    mad = df.join(med, groups).groupBy(*groups).agg(
+        F.percentile_approx(F.abs(F.col(value) - F.col(f"{prefix}_med")), 0.5, 1000).alias(f"{prefix}_mad"))
+    return med.join(mad, groups)
+
+
+def _overall_median_mad(df: DataFrame, value: str) -> tuple[float | None, float | None]:
+    """Median and median absolute deviation over the whole table, as two numbers."""
+    med = df.agg(F.percentile_approx(value, 0.5, 10000)).collect()[0][0]
+    if med is None:
+        return None, None
+    mad = df.agg(F.percentile_approx(F.abs(F.col(value) - F.lit(med)), 0.5, 10000)).collect()[0][0]
+    return med, mad
+
+
 def order_value_anomalies(spark: SparkSession, tables_dir: str, min_history: int = 5) -> DataFrame:
-    """Orders whose value is unusual for their items or their customer, with the reasons.
+    """Orders whose reported value is unusual for their customer or their items, with reasons.
+
+    Signals per current order (robust z-scores on log values: distance from the median in units
+    of the median absolute deviation, so a few extreme orders do not hide each other):
+
+    * ``unreadable value`` / ``negative value`` / ``no items``: the value cannot be read, is
+      below zero, or the order has no readable item although it reports a value;
+    * ``unusual for customer``: |z| > 3.5 against the customer's own orders (customers with at
+      least ``min_history`` orders; the shared guest account is combined map-side like any other);
+    * ``unusual for all orders``: |z| > 3.5 against every order's value;
+    * ``unusual for its items``: |z| > 3.5 for the ratio of reported value to item value.
 
-    Signals per current order: the reported value is unreadable or negative; it differs from the
-    sum of its items by more than 10% (and 1.00); or, for customers with at least
-    ``min_history`` orders, it lies outside [median / 5, median * 5] of that customer's values
-    (approximate median per customer, a mergeable sketch, so the shared guest account is not one
-    task's work). ``score`` counts the signals; only orders with a signal are returned.
+    ``score`` counts the signals; only orders with at least one are returned.
     """
     use_utc(spark)
     checked = order_value_check(order_headers(spark, tables_dir), read_table(spark, tables_dir, "order_lines"))
     value = F.col("reported_value").cast("double")
-    history = (
-        checked.where(value.isNotNull() & (value > 0) & F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.percentile_approx(value, 0.5, 1000).alias("customer_median"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_history)
-    )
-    scored = checked.join(history, "customer_id", "left")
+    logs = checked.withColumn("_lv", F.when(value > 0, F.log(value))).withColumn(
+        "_lr", F.when((value > 0) & (F.col("items_value") > 0), F.log(value / F.col("items_value"))))
+
+    positive = logs.where(F.col("_lv").isNotNull())
+    per_customer = _median_mad(positive.where(F.col("customer_id").isNotNull()), "_lv", ["customer_id"], "_c",
+                               min_rows=min_history)
+    g_med, g_mad = _overall_median_mad(positive, "_lv")
+    r_med, r_mad = _overall_median_mad(logs.where(F.col("_lr").isNotNull()), "_lr")
+    scored = logs.join(per_customer, "customer_id", "left")
+    z_customer = _robust_z(F.col("_lv"), F.col("_c_med"), F.col("_c_mad"))
+    z_all = _robust_z(F.col("_lv"), F.lit(g_med), F.lit(g_mad))
+    z_items = _robust_z(F.col("_lr"), F.lit(r_med), F.lit(r_mad))
     reasons = F.filter(F.array(
         F.when(F.col("reported_value").isNull(), F.lit("unreadable value")),
         F.when(value < 0, F.lit("negative value")),
-        F.when((F.abs(F.col("difference")) > 1.0) & (F.abs(F.col("difference")) > 0.1 * F.col("items_value")),
-               F.lit("differs from items")),
-        F.when((value > 5 * F.col("customer_median")) | (value * 5 < F.col("customer_median")),
-               F.lit("unusual for customer")),
+        F.when((value > 0) & (F.col("item_count") == 0), F.lit("no items")),
+        F.when(F.abs(z_customer) > ROBUST_Z, F.lit("unusual for customer")),
+        F.when(F.abs(z_all) > ROBUST_Z, F.lit("unusual for all orders")),
+        F.when(F.abs(z_items) > ROBUST_Z, F.lit("unusual for its items")),
     ), lambda x: x.isNotNull())
     return scored.select(
-        "order_id", "customer_id", "reported_value", "items_value", "item_count", "customer_median",
+        "order_id", "customer_id", "reported_value", "items_value", "item_count",
+        F.exp(F.col("_c_med")).alias("customer_median"),
+        z_customer.alias("customer_z"), z_items.alias("items_z"),
         F.size(reasons).alias("score"), F.array_join(reasons, "; ").alias("reasons"),
     ).where(F.col("score") > 0)
-
-
