@@ -7,6 +7,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from sluice.functions.text import is_blank, normalize_email_value, normalize_pho
 from sluice.functions.time import parse_timestamp
 from sluice.operators.checks import check_chain, rejected_rows
 from sluice.operators.cleanse import normalize_email, trim_strings
-from sluice.operators.latest import merge_latest, pick_per_key
+from sluice.operators.latest import pick_per_key
 from sluice.operators.ranking import top_k_per_group
 from sluice.operators.sequence import next_in_key
 from sluice.plans.datasets import customers_spec
 from sluice.plans.refine import RejectGateError, gate_report, refine
 from sluice.session import use_utc, work_dir
-from sluice.sources.layers import DatasetLayers, layer_exists, layer_meta, read_layer, write_layer
+from sluice.sources.layers import DatasetLayers, read_layer, write_layer
+from sluice.sources.merged import UpsertRule, add_delta, compact, delta_meta, read_merged
 from sluice.sources.tables import read_table
 
 REQUIRED = ["customer_id", "first_name", "email"]
@@ -162,38 +165,33 @@ def customer_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, path)
 
 
-def merge_customer_files(spark: SparkSession, rows: DataFrame, path: str, files_per_merge: int = 250,
+# Upsert rule of the current-customer table: newest version wins, ties to the later line.
+CUSTOMER_UPSERT = UpsertRule(keys=["customer_id"], order=["modified_at", "_tie_file", "_tie_line"])
+
+
+def merge_customer_files(spark: SparkSession, rows: DataFrame, table: str, files_per_merge: int = 250,
                          stop_after_merges: int | None = None) -> int:
-    """Merge delivery files into the stored current-customer table at ``path``, in file order.
+    """Merge delivery files into the stored current-customer table, in file order.
 
-    Files already recorded in the table's commit are skipped, so a stopped run resumes where it
-    left off. Each merge takes the next ``files_per_merge`` pending files: the newest version
-    per key wins, exactly as if the files were merged one by one (the merge is associative).
-    The table and its list of merged files commit together. Returns the number of merges run.
+    Each merge takes the next ``files_per_merge`` files not merged yet, reduces them to one row
+    per customer and commits that as a delta that records its files (merge on read, see
+    :mod:`sluice.sources.merged`), so a stopped run resumes with the files not yet recorded.
+    The newest version per key wins exactly as if the files were merged one by one (the merge is
+    associative). The run ends with a compaction. Returns the number of merges run.
     """
-    merged: list[str] = []
-    if layer_exists(spark, path):
-        merged = list((layer_meta(spark, path) or {}).get("files", []))
-    done = set(merged)
+    done = {f for meta in delta_meta(spark, table).values() for f in meta.get("files", [])}
     names = [r[0] for r in rows.select("landing_file").distinct().orderBy("landing_file").collect()]
     pending = [n for n in names if n not in done]
     runs = 0
     for start in range(0, len(pending), files_per_merge):
         if stop_after_merges is not None and runs >= stop_after_merges:
-            break
+            return runs
         chunk = pending[start:start + files_per_merge]
         incoming = current_customers(rows.where(F.col("landing_file").isin(chunk)), keep_tiebreak=True)
-        incoming = incoming.drop("version_count")
-        if layer_exists(spark, path):
-            stored = read_layer(spark, path)
-            cols = [c for c in incoming.columns if c != "customer_id"]
-            table = merge_latest(stored, incoming, ["customer_id"], ["modified_at", "_tie_file", "_tie_line"], cols)
-            table = table.select(*incoming.columns)
-        else:
-            table = incoming
-        merged += chunk
-        write_layer(table, path, {"files": merged})
+        name = "files-" + hashlib.sha1("\n".join(chunk).encode("utf-8")).hexdigest()[:16]
+        add_delta(incoming.drop("version_count"), table, name, {"files": chunk})
         runs += 1
+    compact(spark, table, CUSTOMER_UPSERT)
     return runs
 
 
@@ -205,7 +203,7 @@ def customer_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = shoppers(spark, tables_dir)
     merge_customer_files(spark, rows, path, stop_after_merges=1)
     merge_customer_files(spark, rows, path)
-    return read_layer(spark, path).select(*CUSTOMER_COLUMNS)
+    return read_merged(spark, path, CUSTOMER_UPSERT).select(*CUSTOMER_COLUMNS)
 
 
 def customer_history(df: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from sluice.functions.time import parse_timestamp
 from sluice.functions.values import ORDER_STATUS_VALUES, map_values
 from sluice.operators.checks import required_check
 from sluice.operators.cleanse import parse_timestamps, standardize_values
-from sluice.operators.latest import merge_latest, pick_per_key
+from sluice.operators.latest import pick_per_key
 from sluice.plans.datasets import orders_spec
 from sluice.plans.refine import refine
 from sluice.session import use_utc, work_dir
-from sluice.sources.layers import DatasetLayers, layer_exists, layer_meta, read_layer, write_layer
+from sluice.sources.layers import DatasetLayers, read_layer, write_layer
+from sluice.sources.merged import UpsertRule, add_delta, compact, read_merged
 from sluice.sources.tables import read_table
 
 STATUSES = ["Placed", "Shipped", "Delivered", "Cancelled", "Returned"]
@@ -106,47 +107,34 @@ def order_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, path)
 
 
-def upsert_orders(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of change records into a stored current-orders table (with its hidden
-    tie-break columns); change counts add up. Equals a rebuild over all rows."""
-    incoming = current_orders(batch, keep_tiebreak=True)
-    if stored is None:
-        return incoming
-    cols = [c for c in incoming.columns if c not in ("order_id", "change_count")]
-    merged = merge_latest(stored, incoming, ["order_id"], ["modified_at", "_tie_file", "_tie_line"], cols,
-                          sum_cols=["change_count"])
-    return merged.select(*incoming.columns)
-
-
-def merge_order_batch(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> bool:
-    """Merge one named batch into the stored table at ``path``; a batch already merged is
-    skipped. The list of merged batches commits atomically with the table. Returns whether the
-    batch was merged now."""
-    merged_ids: list[str] = []
-    stored = None
-    if layer_exists(spark, path):
-        merged_ids = list((layer_meta(spark, path) or {}).get("batches", []))
-        if batch_id in merged_ids:
-            return False
-        stored = read_layer(spark, path)
-    write_layer(upsert_orders(stored, batch), path, {"batches": merged_ids + [batch_id]})
-    return True
+# Upsert rule of the current-orders table: newest change wins, ties to the later delivered line.
+ORDER_UPSERT = UpsertRule(keys=["order_id"], order=["modified_at", "_tie_file", "_tie_line"], sums=["change_count"])
+
+
+def merge_order_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str) -> bool:
+    """Merge one named batch of change records into the stored current-orders table (merge on
+    read: the batch, reduced to one row per order, is committed as a delta). A batch already
+    merged is skipped. Returns whether the batch was merged now."""
+    return add_delta(current_orders(batch, keep_tiebreak=True), table, batch_id)
 
 
 def silver_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the current-orders table from the files below the median file name, then merge the
-    rest as a second batch (twice: the replay is skipped); the result equals a full rebuild."""
+    rest as a second batch (twice: the replay is skipped) and compact; the result equals a full
+    rebuild."""
     use_utc(spark)
     df = order_headers(spark, tables_dir)
     files = df.select("landing_file").distinct()
     n = files.count()
     median = files.orderBy("landing_file").offset((n - 1) // 2).limit(1).collect()[0][0] if n else ""
-    path = f"{work_dir(spark, 'silver_orders_upsert')}/silver/current_orders"
-    merge_order_batch(spark, path, df.where(F.col("landing_file") < median), "first")
+    table = f"{work_dir(spark, 'silver_orders_upsert')}/silver/current_orders"
+    merge_order_batch(spark, table, df.where(F.col("landing_file") < median), "first")
+    compact(spark, table, ORDER_UPSERT)
     second = df.where(F.col("landing_file") >= median)
-    merge_order_batch(spark, path, second, "second")
-    merge_order_batch(spark, path, second, "second")
-    return read_layer(spark, path).select(*CURRENT_COLUMNS)
+    merge_order_batch(spark, table, second, "second")
+    merge_order_batch(spark, table, second, "second")
+    compact(spark, table, ORDER_UPSERT)
+    return read_merged(spark, table, ORDER_UPSERT).select(*CURRENT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- status reports

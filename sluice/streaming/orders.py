@@ -1,91 +1,30 @@
 """Change-data-capture merge of the order change stream into the current-orders table.
 
-The merge rule of the current-status table (newest parsed change wins, ties to the later
-delivered line; change counts add up) is associative, so the table is kept merge-on-read: each
-micro-batch writes only its own rows, already reduced to one per order, as a delta folder of its
-epoch (a replayed batch rewrites the same delta), and readers fold the base table and the newer
-deltas with one grouped aggregation. Every ``compact_every`` batches the deltas are folded into a
-new version of the base, committed together with the last epoch it covers, so later readers and
-compactions skip those deltas. A micro-batch therefore costs work in proportion to its own size,
-not to the table's; late records with older times never overwrite newer ones.
+Each micro-batch is reduced to one row per order with the rule of the current-status table
+(newest parsed change wins, ties to the later delivered line; change counts add up) and
+committed as a delta named after its epoch; a replayed micro-batch finds its delta committed and
+changes nothing. The table is merge-on-read (:mod:`sluice.sources.merged`): readers fold the
+base with newer deltas, and every ``compact_every`` deltas are folded into a new base, so a batch
+costs work in proportion to its own size. Late records with older times never win.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.latest import merge_latest
-from sluice.plans.orders import CURRENT_COLUMNS, current_orders
-from sluice.sources.layers import layer_exists, layer_meta, read_layer, write_layer
-from sluice.streaming.runner import file_stream, run_until_done, write_epoch
-
-ORDER_KEY = ["modified_at", "_tie_file", "_tie_line"]
-
-
-def _fold(parts: list[DataFrame]) -> DataFrame:
-    table = parts[0]
-    cols = [c for c in table.columns if c not in ("order_id", "change_count")]
-    for part in parts[1:]:
-        table = merge_latest(table, part, ["order_id"], ORDER_KEY, cols, sum_cols=["change_count"])
-        table = table.select(*parts[0].columns)
-    return table
-
-
-def _deltas_after(spark: SparkSession, deltas: str, after_epoch: int, up_to: int | None = None) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(deltas)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    epochs = [int(s.getPath().getName()[6:]) for s in fs.listStatus(path) if s.getPath().getName().startswith("epoch=")]
-    wanted = [e for e in epochs if e > after_epoch and (up_to is None or e <= up_to)]
-    if not wanted:
-        return None
-    df = spark.read.parquet(deltas).where(F.col("epoch") > after_epoch)
-    if up_to is not None:
-        df = df.where(F.col("epoch") <= up_to)
-    return df.drop("epoch")
-
-
-def current_orders_view(spark: SparkSession, table: str, up_to: int | None = None) -> DataFrame | None:
-    """The current-orders table: the compacted base folded with the deltas not in it yet."""
-    base, covered = None, -1
-    if layer_exists(spark, f"{table}/base"):
-        base = read_layer(spark, f"{table}/base")
-        covered = (layer_meta(spark, f"{table}/base") or {}).get("through_epoch", -1)
-    delta = _deltas_after(spark, f"{table}/deltas", covered, up_to)
-    parts = [p for p in (base, delta) if p is not None]
-    if not parts:
-        return None
-    if len(parts) == 1 and base is None:
-        # Deltas of different epochs can hold the same order: fold them with themselves.
-        cols = [c for c in delta.columns if c not in ("order_id", "change_count")]
-        empty = delta.limit(0)
-        return merge_latest(empty, delta, ["order_id"], ORDER_KEY, cols, sum_cols=["change_count"]).select(
-            *delta.columns)
-    return _fold(parts) if len(parts) > 1 else parts[0]
+from sluice.plans.orders import CURRENT_COLUMNS, ORDER_UPSERT, current_orders
+from sluice.sources.merged import add_delta, compact, pending_deltas, read_merged
+from sluice.streaming.runner import file_stream, run_until_done
 
 
 def merge_order_epoch(spark: SparkSession, table: str, batch: DataFrame, epoch_id: int,
-                      compact_every: int = 4) -> None:
-    """Write one micro-batch's reduced rows as its delta; compact every ``compact_every`` epochs."""
-    write_epoch(current_orders(batch, keep_tiebreak=True), f"{table}/deltas", epoch_id)
-    if (epoch_id + 1) % compact_every == 0:
-        compact(spark, table, epoch_id)
-
-
-def compact(spark: SparkSession, table: str, through_epoch: int) -> None:
-    """Fold every delta up to ``through_epoch`` into a new committed base version."""
-    covered = -1
-    if layer_exists(spark, f"{table}/base"):
-        covered = (layer_meta(spark, f"{table}/base") or {}).get("through_epoch", -1)
-    if through_epoch <= covered:
-        return
-    view = current_orders_view(spark, table, up_to=through_epoch)
-    if view is not None:
-        write_layer(view, f"{table}/base", {"through_epoch": through_epoch})
+                      compact_every: int = 4) -> bool:
+    """Commit one micro-batch as a delta (skipped when already committed); compact when due."""
+    merged = add_delta(current_orders(batch, keep_tiebreak=True), table, f"epoch-{epoch_id:012d}")
+    if pending_deltas(spark, table) >= compact_every:
+        compact(spark, table, ORDER_UPSERT)
+    return merged
 
 
 def merge_order_stream(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
@@ -100,7 +39,7 @@ def merge_order_stream(spark: SparkSession, source: str, schema: T.StructType, t
 
 
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame:
-    view = current_orders_view(spark, table)
+    view = read_merged(spark, table, ORDER_UPSERT)
     if view is None:
         raise FileNotFoundError(f"no order changes merged into {table}")
     return view.select(*CURRENT_COLUMNS)

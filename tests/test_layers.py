@@ -73,3 +73,22 @@ def test_refine_refuses_output_over_input(spark, tmp_path):
     df = spark.read.parquet(src + "/v_in")
     with pytest.raises(ValueError):
         refine(df, customers_spec(), DatasetLayers.under(str(tmp_path), "customers"))
+
+
+def test_merge_on_read_upserts(spark, tmp_path):
+    from sluice.sources.merged import UpsertRule, add_delta, compact, pending_deltas, read_merged
+
+    rule = UpsertRule(keys=["k"], order=["t"], sums=["n"])
+    table = str(tmp_path / "t")
+    schema = "k string, t int, v string, n bigint"
+    assert add_delta(spark.createDataFrame([("a", 1, "a1", 1), ("b", 5, "b5", 1)], schema), table, "one")
+    assert add_delta(spark.createDataFrame([("a", 3, "a3", 2), ("b", 2, "b2", 1)], schema), table, "two")
+    assert not add_delta(spark.createDataFrame([("a", 9, "x", 9)], schema), table, "one")
+    before = sorted(map(tuple, read_merged(spark, table, rule).collect()))
+    assert before == [("a", 3, "a3", 3), ("b", 5, "b5", 2)]
+    compact(spark, table, rule)
+    assert pending_deltas(spark, table) == 0
+    assert sorted(map(tuple, read_merged(spark, table, rule).collect())) == before
+    assert not add_delta(spark.createDataFrame([("a", 9, "x", 9)], schema), table, "two")
+    assert add_delta(spark.createDataFrame([("c", 1, "c1", 1)], schema), table, "three")
+    assert sorted(map(tuple, read_merged(spark, table, rule).collect())) == before + [("c", 1, "c1", 1)]
