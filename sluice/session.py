@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,20 +57,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/sluice-work/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the local file API."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri
-
-
-def ensure_parent(path: str) -> None:
-    if is_local(path):
-        os.makedirs(os.path.dirname(local_path(path).rstrip("/")) or ".", exist_ok=True)
