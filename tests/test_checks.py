@@ -103,3 +103,13 @@ def test_empty_chain_and_no_rejects_keep_schema(spark):
     tagged = check_chain(df, [])
     assert "validation_reason" in rejected_rows(tagged).columns
     assert reject_counts(tagged).collect()[0].validation_reason == "TOTAL"
+
+
+def test_dotted_and_spaced_column_names(spark):
+    from sluice.operators.cleanse import standardize_values, trim_strings
+
+    df = spark.createDataFrame([(1, " a ", "x"), (2, "a", " "), (3, " a ", "y")], "seq int, `cust.id` string, `first name` string")
+    tagged = check_chain(df, [required(["first name"]), unique(["cust.id"], ["seq"])])
+    assert reasons(tagged) == [None, REQUIRED_REASON, DUP.replace("customer_id", "cust.id")]
+    cleaned = standardize_values(trim_strings(df), {"first name": {"x": "ex"}})
+    assert [tuple(r) for r in cleaned.orderBy("seq").collect()] == [(1, "a", "ex"), (2, "a", ""), (3, "a", "y")]
