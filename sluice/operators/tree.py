@@ -5,8 +5,8 @@ by a join, and the walk of that node ends at a node with no parent (a root), at
 that does not exist (a dangling parent: the last existing node is the root), or when it comes
 back to a node it has already visited (a cycle). Rounds continue while some walk is unfinished,
 so the number of rounds is the tree's depth plus one; every round is a join of the unfinished
-walks with the node table. Each round's state is persisted and lineage is cut with a reliable
-checkpoint every ``checkpoint_every`` rounds.
+walks with the node table. Each round's state is persisted, lineage is cut with a reliable
+checkpoint every ``checkpoint_every`` rounds and once more at the end.
 """
 
 from __future__ import annotations
@@ -61,6 +61,11 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
         previous.unpersist()
     else:
         raise RuntimeError(f"hierarchy walk did not finish in {max_rounds} rounds")
+    # Cut the lineage of the rounds (each refers to the previous one twice), so a lost cached
+    # block is never recomputed through every round.
+    walked = state.checkpoint()
+    state.unpersist()
+    state = walked
     cyc = F.col("end") == "cycle"
     return state.select(
         F.col("id"),

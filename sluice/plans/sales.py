@@ -285,7 +285,8 @@ def wishlist_conversion(spark: SparkSession, tables_dir: str, window_days: int =
     earliest and latest time. A save at time ``a`` in bucket ``b`` converts exactly when bucket
     ``b`` has a purchase at or after ``a`` (its latest time >= a) or bucket ``b + 1`` has one at
     or before ``a + window`` (its earliest time <= a + window). So each save meets at most two
-    summary rows, however many purchases a popular pair has.
+    summary rows (shifted onto one bucket key, so it is a single join), however many purchases a
+    popular pair has.
     """
     width = window_days * 24 * 3_600_000_000
     bought = (
@@ -300,12 +301,15 @@ def wishlist_conversion(spark: SparkSession, tables_dir: str, window_days: int =
         "wishlist_id", customer_key().alias("_sc"), F.col("product_id").alias("_sp"),
         _epoch_micros("added_at").alias("_a"),
     ).withColumn("_sb", F.floor(F.col("_a") / width))
-    same = bought.select("_c", "_p", "_b", F.col("_hi").alias("_hi_same"))
-    nxt = bought.select(F.col("_c").alias("_c2"), F.col("_p").alias("_p2"), F.col("_b").alias("_b2"),
-                        F.col("_lo").alias("_lo_next"))
-    j = saves.join(same, (saves["_sc"] == same["_c"]) & (saves["_sp"] == same["_p"]) & (saves["_sb"] == same["_b"]),
+    # Each bucket summary also serves the bucket before it, so one join per save suffices.
+    both = (
+        bought.select("_c", "_p", "_b", F.col("_hi").alias("_hi_same"), F.lit(None).cast("long").alias("_lo_next"))
+        .unionByName(bought.select("_c", "_p", (F.col("_b") - 1).alias("_b"),
+                                   F.lit(None).cast("long").alias("_hi_same"), F.col("_lo").alias("_lo_next")))
+        .groupBy("_c", "_p", "_b").agg(F.max("_hi_same").alias("_hi_same"), F.min("_lo_next").alias("_lo_next"))
+    )
+    j = saves.join(both, (saves["_sc"] == both["_c"]) & (saves["_sp"] == both["_p"]) & (saves["_sb"] == both["_b"]),
                    "left")
-    j = j.join(nxt, (j["_sc"] == nxt["_c2"]) & (j["_sp"] == nxt["_p2"]) & (j["_sb"] + 1 == nxt["_b2"]), "left")
     converted = (F.col("_hi_same") >= F.col("_a")) | (F.col("_lo_next") <= F.col("_a") + width)
     return j.groupBy(F.col("_sp").alias("product_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("saves"),
