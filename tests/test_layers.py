@@ -92,3 +92,32 @@ def test_merge_on_read_upserts(spark, tmp_path):
     assert not add_delta(spark.createDataFrame([("a", 9, "x", 9)], schema), table, "two")
     assert add_delta(spark.createDataFrame([("c", 1, "c1", 1)], schema), table, "three")
     assert sorted(map(tuple, read_merged(spark, table, rule).collect())) == before + [("c", 1, "c1", 1)]
+
+
+def test_refresh_all_isolates_a_failing_dataset(spark, tmp_path):
+    from dataclasses import replace
+
+    from sluice.plans.datasets import categories_spec
+    from sluice.plans.refine import refresh_all
+
+    good = customers_spec()
+    broken = replace(categories_spec(), checks=({"type": "required", "columns": ["no_such_column"]},))
+    bronze = {
+        "shoppers": _customers(spark, [("1", "A", "a@x", "2024-01-01", "f1", 2), ("1", "B", "b@x", "2024-01-01", "f1", 3)]),
+        "product_categories": spark.createDataFrame([(1, "Root")], "category_id bigint, category_name string"),
+    }
+    report, failures = refresh_all(spark, bronze, [good, broken], str(tmp_path))
+    rows = {r.dataset: r for r in report.collect()}
+    assert rows["customers"].status == "ok" and (rows["customers"].silver_rows, rows["customers"].quarantine_rows) == (1, 1)
+    assert rows["categories"].status == "failed" and rows["categories"].input_rows is None
+    assert len(failures) == 1 and failures[0].startswith("categories")
+    assert read_layer(spark, str(tmp_path / "silver" / "customers")).count() == 1
+    assert not (tmp_path / "silver" / "categories").exists()
+
+
+def test_daily_run_names_the_dataset_on_failure(spark, tmp_path):
+    from sluice.plans.refine import DatasetJobError, daily_run
+
+    layers = DatasetLayers.under(str(tmp_path), "customers")
+    with pytest.raises(DatasetJobError, match="customers"):
+        daily_run(spark, str(tmp_path / "no_such_folder"), customers_spec(), layers)
