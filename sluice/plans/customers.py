@@ -20,7 +20,7 @@ from sluice.operators.latest import pick_per_key
 from sluice.operators.ranking import top_k_per_group
 from sluice.operators.sequence import next_in_key
 from sluice.plans.datasets import customers_spec
-from sluice.plans.refine import RejectGateError, gate_report, refine
+from sluice.plans.refine import RejectGateError, gate_row, refine
 from sluice.session import use_utc, work_dir
 from sluice.sources.layers import DatasetLayers, read_layer, write_layer
 from sluice.sources.merged import UpsertRule, add_delta, compact, delta_meta, read_merged
@@ -102,17 +102,17 @@ def bad_record_gate_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     """Refine customers behind a 5% reject gate; returns the gate's report row.
 
     The quarantine is written in every case and silver only when the gate passes. The report
-    row is returned either way; a failed gate is also recorded in the run's error.
+    row comes from the run's own counts; a failed gate is the job's error, caught here so the
+    row can be returned.
     """
     use_utc(spark)
     layers = _customers_root(spark, "bad_record_gate_customers")
-    df = shoppers(spark, tables_dir)
-    report = gate_report(df, customers_spec(), 5.0)
+    spec = customers_spec()
     try:
-        refine(df, customers_spec(), layers, gate_percent=5.0)
-    except RejectGateError:
-        pass
-    return report
+        result = refine(shoppers(spark, tables_dir), spec, layers, gate_percent=5.0)
+    except RejectGateError as failed:
+        result = failed.result
+    return gate_row(spark, result, spec)
 
 
 def silver_restart_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,12 @@ from sluice.sources.lineage import lineage_columns, new_batch_id
 
 
 class RejectGateError(RuntimeError):
-    """Raised when a refine run rejects more rows than the dataset allows."""
+    """Raised when a refine run rejects more rows than the dataset allows; ``result`` holds the
+    run's counts (the quarantine was written, silver was left as it was)."""
+
+    def __init__(self, message: str, result: RefineResult | None = None):
+        super().__init__(message)
+        self.result = result
 
 
 class DatasetJobError(RuntimeError):
@@ -111,7 +116,7 @@ def refine(df: DataFrame, spec: DatasetSpec, layers: DatasetLayers, *, stop_afte
                               quarantine_version=q_version)
         if not passed:
             raise RejectGateError(
-                f"dataset {spec.name!r}: {rejected} of {total} rows rejected, above the limit of {limit}%"
+                f"dataset {spec.name!r}: {rejected} of {total} rows rejected, above the limit of {limit}%", result
             )
         silver = cleanse_chain(valid_rows(tagged), list(spec.steps))
         result.silver_version = write_layer(silver, silver_path)
@@ -120,6 +125,23 @@ def refine(df: DataFrame, spec: DatasetSpec, layers: DatasetLayers, *, stop_afte
         tagged.unpersist()
 
 
+GATE_SCHEMA = T.StructType([
+    T.StructField("total_rows", T.LongType()), T.StructField("required_rejects", T.LongType()),
+    T.StructField("duplicate_rejects", T.LongType()), T.StructField("rejected_rows", T.LongType()),
+    T.StructField("rejected_pct", T.DoubleType()), T.StructField("passed", T.BooleanType()),
+])
+
+
+def gate_row(spark: SparkSession, result: RefineResult, spec: DatasetSpec) -> DataFrame:
+    """The gate report of a finished refine run, from the counts the run already made."""
+    checks = [c if not isinstance(c, Mapping) else check_from_dict(c) for c in spec.checks]
+    required_n = sum(result.rejects_by_check.get(c.reason, 0) for c in checks if c.name == "required")
+    duplicate_n = sum(result.rejects_by_check.get(c.reason, 0) for c in checks if c.name == "unique")
+    total, rejected = result.input_rows, result.quarantine_rows
+    pct = 0.0 if total == 0 else rejected * 100.0 / total
+    return spark.createDataFrame([(total, required_n, duplicate_n, rejected, pct, result.passed)], GATE_SCHEMA)
+
+
 def gate_report(df: DataFrame, spec: DatasetSpec, limit_percent: float) -> DataFrame:
     """One row: total, rejects per check, their sum, the reject percentage and whether the gate
     passes (``100 * rejected <= limit * total``; empty input passes). One aggregation pass."""
