@@ -126,6 +126,7 @@ def unique_check(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     it back; adaptive execution broadcasts the winners when they are small and splits a skewed
     key's partition otherwise. Without one, a ``row_number`` window ranks each key's live rows.
     """
+    any_rejected = reason_col in df.columns
     df = with_reason_column(df, reason_col)
     if not keys:
         return df
@@ -150,23 +151,55 @@ def unique_check(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     base = base.withColumn(
         "_uc_disc", F.when(F.col("_uc_live"), F.lit(0)).otherwise(F.xxhash64(F.col("_uc_rank")).bitwiseOR(F.lit(1)))
     )
-    key_alias = [f"_uc_k{i}" for i in range(len(keys))]
-    # The winners' discriminator is an aggregate (always 0 for live rows) rather than a literal,
-    # so it stays an equi-join key instead of being folded into a post-join filter.
-    winners = (
-        base.where(F.col("_uc_live"))
-        .groupBy(*[qcol(k).alias(a) for k, a in zip(keys, key_alias)])
-        .agg(F.min("_uc_rank").alias("_uc_win"), F.max("_uc_disc").alias("_uc_wdisc"))
-    )
-    cond = [base[f"`{k}`"].eqNullSafe(winners[a]) for k, a in zip(keys, key_alias)]
-    cond.append(base["_uc_disc"] == winners["_uc_wdisc"])
-    joined = base.join(winners, cond, "left")
+    normalized = _null_safe_keys(df, keys)
+    if normalized is not None:
+        # Keys as (is NULL, value or a typed default): plain equality on them matches NULL keys
+        # with each other, and grouping the winners by exactly the join keys (the discriminator
+        # included, always 0 for live rows) keeps their partitioning, so only the input shuffles.
+        base = base.withColumns(normalized)
+        # Without an earlier check every row is live and the discriminator is constant 0.
+        join_keys = [*normalized, "_uc_disc"] if any_rejected else list(normalized)
+        winners = base.where(F.col("_uc_live")).groupBy(*join_keys).agg(F.min("_uc_rank").alias("_uc_win"))
+        joined = base.join(winners, join_keys, "left")
+    else:
+        key_alias = [f"_uc_k{i}" for i in range(len(keys))]
+        # The winners' discriminator is an aggregate (always 0 for live rows) rather than a
+        # literal, so it stays an equi-join key instead of being folded into a post-join filter.
+        winners = (
+            base.where(F.col("_uc_live"))
+            .groupBy(*[qcol(k).alias(a) for k, a in zip(keys, key_alias)])
+            .agg(F.min("_uc_rank").alias("_uc_win"), F.max("_uc_disc").alias("_uc_wdisc"))
+        )
+        cond = [base[f"`{k}`"].eqNullSafe(winners[a]) for k, a in zip(keys, key_alias)]
+        cond.append(base["_uc_disc"] == winners["_uc_wdisc"])
+        joined = base.join(winners, cond, "left")
     loser = F.col("_uc_live") & F.col("_uc_win").isNotNull() & (F.col("_uc_rank") != F.col("_uc_win"))
     current = qcol(reason_col)
     out = joined.withColumn(reason_col, F.when(current.isNull() & loser, F.lit(text)).otherwise(current))
     return out.select(*[qcol(c) for c in cols])
 
 
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> dict[str, Column] | None:
+    """Null-safe join columns for keys of simple types, or None when a key type has no default."""
+    from pyspark.sql import types as T
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out: dict[str, Column] = {}
+    for i, k in enumerate(keys):
+        dtype = types[k]
+        if dtype.simpleString() == "string":
+            default = F.lit("")
+        elif isinstance(dtype, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+            default = F.lit(0).cast(dtype) if not isinstance(dtype, (T.DateType, T.TimestampType,
+                                                                       T.TimestampNTZType)) \
+                else F.lit("1970-01-01").cast(dtype)
+        else:
+            return None
+        out[f"_uc_n{i}"] = qcol(k).isNull()
+        out[f"_uc_v{i}"] = F.coalesce(qcol(k), default)
+    return out
+
+
 def _unique_by_window(df: DataFrame, keys: Sequence[str], order_cols: list[Column], live: Column, text: str,
                       reason_col: str) -> DataFrame:
     from pyspark.sql import Window
