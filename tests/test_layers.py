@@ -121,3 +121,19 @@ def test_daily_run_names_the_dataset_on_failure(spark, tmp_path):
     layers = DatasetLayers.under(str(tmp_path), "customers")
     with pytest.raises(DatasetJobError, match="customers"):
         daily_run(spark, str(tmp_path / "no_such_folder"), customers_spec(), layers)
+
+
+def test_day_partitioned_items_replace_only_present_days(spark, tmp_path):
+    import datetime as dt
+
+    from sluice.plans.items import read_items_days, write_items_by_day
+
+    schema = "order_item_id bigint, created_at timestamp_ntz"
+    day1, day2 = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10)
+    path = str(tmp_path / "items")
+    write_items_by_day(spark.createDataFrame([(1, day1), (2, day1), (3, day2)], schema), path)
+    write_items_by_day(spark.createDataFrame([(4, day2)], schema), path)
+    assert sorted(r.order_item_id for r in read_items_days(spark, path).collect()) == [1, 2, 4]
+    assert sorted(r.order_item_id for r in read_items_days(spark, path, ["2024-01-01"]).collect()) == [1, 2]
+    assert sorted(p.name for p in (tmp_path / "items").iterdir() if p.name.startswith("event_day=")) == [
+        "event_day=2024-01-01", "event_day=2024-01-02"]
