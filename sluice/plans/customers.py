@@ -35,6 +35,7 @@ def customer_key(c: Column | str = "customer_id") -> Column:
 
 
 def passes_required(columns=REQUIRED) -> Column:
+    """True when none of the required customer columns is blank."""
     ok = F.lit(True)
     for c in columns:
         ok = ok & ~is_blank(c)
@@ -42,6 +43,7 @@ def passes_required(columns=REQUIRED) -> Column:
 
 
 def shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer rows as delivered."""
     return read_table(spark, tables_dir, "shoppers")
 
 
@@ -232,6 +234,7 @@ def customer_history(df: DataFrame) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every customer with its validity interval."""
     use_utc(spark)
     return customer_history(shoppers(spark, tables_dir))
 
@@ -260,6 +263,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def column_profile_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the customer rows: NULLs, blanks, distinct values and lengths."""
     return column_profile(shoppers(spark, tables_dir))
 
 
@@ -295,6 +299,7 @@ def email_status(df: DataFrame) -> DataFrame:
 
 
 def email_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer row's normalized email classified as valid, malformed, blank or shared."""
     return email_status(shoppers(spark, tables_dir))
 
 
@@ -314,6 +319,7 @@ def review_sample(rejected: DataFrame, per_reason: int = 100, seed: int = 17,
 
 
 def quarantine_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 100 randomly chosen rejected customer rows per reason, for manual review."""
     df = shoppers(spark, tables_dir)
     rejected = rejected_rows(check_chain(df, list(customers_spec().checks)))
     return review_sample(rejected).select(
@@ -430,4 +436,5 @@ def duplicate_candidates(df: DataFrame) -> DataFrame:
 
 
 def customer_duplicate_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored candidate pairs of customer records that may be the same person."""
     return duplicate_candidates(shoppers(spark, tables_dir))

@@ -24,6 +24,7 @@ ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_pri
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order item feed as delivered, repeats included."""
     return read_table(spark, tables_dir, "order_lines")
 
 
@@ -36,6 +37,7 @@ def delay_micros() -> Column:
 
 
 def silver_refine_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine the item feed into the silver order_items layer; returns it as written."""
     layers = DatasetLayers.under(work_dir(spark, "silver_refine_order_items"), "order_items")
     refine(order_lines(spark, tables_dir), order_items_spec(), layers)
     return read_layer(spark, layers.path("silver"))
@@ -146,6 +148,7 @@ def read_items_days(spark: SparkSession, path: str, days: list[str] | None = Non
 
 
 def silver_order_items_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refined items written one folder per event day, read back with their day."""
     tagged = check_chain(order_lines(spark, tables_dir), list(order_items_spec().checks))
     kept = tagged.where(F.col("validation_reason").isNull()).drop("validation_reason")
     path = f"{work_dir(spark, 'silver_order_items_by_day')}/silver/order_items_by_day"
@@ -172,6 +175,7 @@ FACT_COLUMNS = ["order_item_id", "order_id", "product_id", "customer_id", "order
 
 
 def fact_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold order item fact (one row per distinct item of a known order)."""
     use_utc(spark)
     return sold_items_fact(order_headers(spark, tables_dir), order_lines(spark, tables_dir)).select(*FACT_COLUMNS)
 

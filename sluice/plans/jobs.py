@@ -32,4 +32,5 @@ def refresh_datasets(spark: SparkSession, tables_dir: str, root: str) -> DataFra
 
 
 def refresh_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine all six datasets below a fresh work folder and report rows per layer."""
     return refresh_datasets(spark, tables_dir, work_dir(spark, "refresh_all_datasets"))

@@ -26,10 +26,12 @@ def field_count(line: Column) -> Column:
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer export files as delivered, one row per line."""
     return read_table(spark, tables_dir, "landing_lines")
 
 
 def malformed_lines(lines: DataFrame, expected: int = EXPECTED_FIELDS) -> DataFrame:
+    """Non-header lines that do not have the expected number of fields, with the reason."""
     counted = lines.where(F.col("line_no") != 1).withColumn("field_count", field_count(F.col("line")))
     reason = (
         F.when(F.col("line") == "", "blank line")

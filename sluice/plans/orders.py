@@ -26,6 +26,7 @@ STATUSES = ["Placed", "Shipped", "Delivered", "Cancelled", "Returned"]
 
 
 def order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order change records as delivered."""
     return read_table(spark, tables_dir, "order_headers")
 
 
@@ -44,17 +45,20 @@ def required_check_order_headers(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def standardize_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order status spellings mapped to canonical values, unmapped values kept as delivered."""
     df = standardize_values(order_headers(spark, tables_dir), {"order_status": ORDER_STATUS_VALUES})
     return df.select("landing_file", "line_no", "order_status")
 
 
 def parse_timestamps_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order and last-modified dates of every change record as UTC timestamps."""
     use_utc(spark)
     df = parse_timestamps(order_headers(spark, tables_dir), ["order_date", "last_modified_date"])
     return df.select("landing_file", "line_no", "order_date", "last_modified_date")
 
 
 def silver_refine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine order change records into the silver orders layer; returns it as written."""
     use_utc(spark)
     layers = DatasetLayers.under(work_dir(spark, "silver_refine_orders"), "orders")
     refine(order_headers(spark, tables_dir), orders_spec(), layers)

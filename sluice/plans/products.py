@@ -18,14 +18,17 @@ from sluice.sources.tables import read_table
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product catalogue as delivered."""
     return read_table(spark, tables_dir, "catalog_products")
 
 
 def categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category list as delivered."""
     return read_table(spark, tables_dir, "product_categories")
 
 
 def silver_refine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine the catalogue into the silver products layer; returns it as written."""
     use_utc(spark)
     layers = DatasetLayers.under(work_dir(spark, "silver_refine_products"), "products")
     refine(catalog(spark, tables_dir), products_spec(), layers)
@@ -33,6 +36,7 @@ def silver_refine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_refine_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine the category list into the silver categories layer; returns it as written."""
     use_utc(spark)
     layers = DatasetLayers.under(work_dir(spark, "silver_refine_categories"), "categories")
     refine(categories(spark, tables_dir), categories_spec(), layers)
@@ -94,6 +98,7 @@ def category_tree(cats: DataFrame) -> DataFrame:
 
 
 def category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root, depth, name path and dangling-parent flag of every category."""
     tree = category_tree(categories(spark, tables_dir))
     return tree.select(F.col("id").alias("category_id"), "root_id", "depth", "path", "dangling_parent")
 
@@ -123,6 +128,7 @@ def products_dimension(products: DataFrame, cats: DataFrame) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension (see :func:`products_dimension`) over the delivered tables."""
     return products_dimension(catalog(spark, tables_dir), categories(spark, tables_dir))
 
 
@@ -179,4 +185,5 @@ def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus:
 
 
 def product_category_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted root category of every product, with whether it has a known one."""
     return impute_root_category(catalog(spark, tables_dir), categories(spark, tables_dir))

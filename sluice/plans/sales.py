@@ -27,6 +27,7 @@ GUEST_ACCOUNT = "100000"
 
 
 def sold_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items of the gold fact whose order is not Cancelled or Returned."""
     use_utc(spark)
     fact = sold_items_fact(order_headers(spark, tables_dir), order_lines(spark, tables_dir))
     return fact.where(~F.col("order_status").isin(UNSOLD_STATUSES))
@@ -48,6 +49,7 @@ def _month(c: str) -> Column:
 
 
 def daily_revenue_by_root_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders of sold items per order day and root category."""
     items = with_root_category(sold_items(spark, tables_dir), spark, tables_dir)
     return items.groupBy("order_day", "root_category").agg(
         F.sum("line_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
@@ -56,6 +58,7 @@ def daily_revenue_by_root_category(spark: SparkSession, tables_dir: str) -> Data
 
 
 def product_revenue(items: DataFrame) -> DataFrame:
+    """Revenue and units of sold items per product (items without a product left out)."""
     return items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum("line_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
@@ -137,6 +140,7 @@ def category_rollup_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lifetime_value(items: DataFrame) -> DataFrame:
+    """Orders, revenue, first and last order day and average order value per customer."""
     per = items.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum("line_amount").alias("revenue"),
@@ -147,6 +151,7 @@ def lifetime_value(items: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value of every customer with sold items."""
     return lifetime_value(sold_items(spark, tables_dir))
 
 
@@ -252,10 +257,12 @@ def repeat_purchase_rate(spark: SparkSession, tables_dir: str, window_days: int
 
 
 def wishlist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved-product entries as delivered."""
     return read_table(spark, tables_dir, "wishlist_entries")
 
 
 def silver_refine_wishlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine saved-product entries into the silver wishlist layer; returns it as written."""
     layers = DatasetLayers.under(work_dir(spark, "silver_refine_wishlist"), "wishlist")
     refine(wishlist_entries(spark, tables_dir), wishlist_spec(), layers)
     return read_layer(spark, layers.path("silver"))

@@ -22,6 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers of every sold product (HyperLogLog++ per product)."""
     items = sold_items(spark, tables_dir).where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
     return items.groupBy("product_id").agg(
         F.greatest(F.approx_count_distinct("customer_id", DISTINCT_RSD), F.lit(1)).cast("bigint")
@@ -29,6 +30,7 @@ def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_daily_active_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per order day."""
     day = F.to_date(parse_timestamp("order_date"))
     rows = order_headers(spark, tables_dir).select(day.alias("order_day"), F.trim("customer_id").alias("_c"))
     rows = rows.where(F.col("order_day").isNotNull() & F.col("_c").isNotNull())
@@ -64,4 +66,5 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
 
 
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least 1% of all item rows, with their counts and shares."""
     return heavy_hitters(order_lines(spark, tables_dir), "product_id", 0.01)

@@ -47,6 +47,7 @@ def delivery_day(c: str = "landing_file") -> F.Column:
 
 def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructType, out_root: str,
                            checkpoint: str, files_per_batch: int = 1, stop_after_batches: int | None = None) -> None:
+    """Refine customer rows file by file as they arrive (checks across all files so far)."""
     stream = file_stream(spark, source, schema, files_per_batch)
     steps = list(customers_spec().steps)
 
@@ -69,10 +70,12 @@ def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructTyp
 
 
 def stream_silver(spark: SparkSession, out_root: str) -> DataFrame:
+    """Kept, cleansed customer rows of every micro-batch so far."""
     return read_epochs(spark, f"{out_root}/silver")
 
 
 def stream_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rejected customer rows of every micro-batch so far, with reasons."""
     return read_epochs(spark, f"{out_root}/quarantine")
 
 

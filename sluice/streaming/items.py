@@ -44,6 +44,7 @@ def ingest_items(spark: SparkSession, source: str, bronze: str, checkpoint: str,
 
 
 def read_bronze_items(spark: SparkSession, bronze: str) -> DataFrame:
+    """The item bronze layer written by :func:`ingest_items`."""
     return read_epochs(spark, bronze)
 
 
@@ -87,6 +88,7 @@ def dedupe_items(spark: SparkSession, source: str, out: str, checkpoint: str, fi
 
 
 def read_deduped_items(spark: SparkSession, out: str) -> DataFrame:
+    """First deliveries passed on by :func:`dedupe_items`."""
     return read_epochs(spark, f"{out}/items")
 
 
@@ -166,6 +168,7 @@ def read_closed_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def hourly_sales_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Hourly totals per product: the partial sums of all micro-batches added up."""
     partials = read_epochs(spark, f"{out_root}/partials", HOURLY_SCHEMA)
     return partials.groupBy("window_start", "product_id").agg(
         F.sum("units").cast("bigint").alias("units"), F.sum("revenue").alias("revenue"),

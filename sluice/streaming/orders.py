@@ -30,6 +30,7 @@ def merge_order_epoch(spark: SparkSession, table: str, batch: DataFrame, epoch_i
 def merge_order_stream(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
                        files_per_batch: int = 1, stop_after_batches: int | None = None,
                        compact_every: int = 4) -> None:
+    """Merge every arriving file of order change records into the current-orders table."""
     stream = file_stream(spark, source, schema, files_per_batch)
     run_until_done(
         lambda: stream.writeStream.foreachBatch(
@@ -39,6 +40,7 @@ def merge_order_stream(spark: SparkSession, source: str, schema: T.StructType, t
 
 
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current-orders table as of the last merged micro-batch."""
     view = read_merged(spark, table, ORDER_UPSERT)
     if view is None:
         raise FileNotFoundError(f"no order changes merged into {table}")
