@@ -14,6 +14,7 @@ from sluice.functions.time import parse_timestamp
 from sluice.plans.items import order_lines
 from sluice.plans.orders import distinct_items, order_headers
 from sluice.plans.sales import sold_items, with_root_category
+from sluice.session import checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
@@ -53,18 +54,23 @@ def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values appearing on at least ``min_share`` of all rows (NULL is not a value).
 
-    Counts are exact: a grouped count is combined map-side, so every task keeps one counter per
-    distinct value it sees and only those counters are shuffled - a single pass whose memory is
-    bounded by the number of distinct values, not rows.
+    One pass over the rows: a grouped count, combined map-side, so every task keeps one counter
+    per distinct value it sees and only those counters are shuffled. The row total is the sum of
+    the (small) grouped counts, the NULL group included, so the rows are not read twice.
     """
-    total = df.count()
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count_estimate"))
-    return counts.where(F.col("count_estimate") >= F.lit(min_share * total)).select(
-        column, F.col("count_estimate").cast("bigint"),
-        (F.col("count_estimate") / F.lit(float(max(total, 1)))).alias("share_estimate"),
-    )
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count_estimate")).persist()
+    try:
+        total = counts.agg(F.sum("count_estimate")).collect()[0][0] or 0
+        hitters = counts.where(F.col(column).isNotNull() & (F.col("count_estimate") >= F.lit(min_share * total)))
+        return hitters.select(
+            column, F.col("count_estimate").cast("bigint"),
+            (F.col("count_estimate") / F.lit(float(max(total, 1)))).alias("share_estimate"),
+        ).checkpoint()
+    finally:
+        counts.unpersist()
 
 
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products on at least 1% of all item rows, with their counts and shares."""
+    checkpoint_dir(spark)
     return heavy_hitters(order_lines(spark, tables_dir), "product_id", 0.01)
