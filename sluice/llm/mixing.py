@@ -122,8 +122,27 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
         "n_words", "start")
 
 
+def words_taken(pieces: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """How many words of each document the pieces of a mixture take, repeats counted."""
+    # The place on the source's line tells rows apart that repeat an id.
+    return pieces.groupBy(source_col, "start", id_col, "size", "source_size", "target").agg(
+        F.sum("n_words").alias("taken")).select(id_col, "size", "source_size", "target", "taken")
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **mix) -> DataFrame:
+    """The mixture as whole documents: each row as often as the mixture takes its words, rounded.
+
+    Rows that repeat an id are repeated equally often. Documents without words, which weigh nothing, stay once.
+    """
+    taken = words_taken(mix_sources(docs, id_col=id_col, **mix), id_col).groupBy(id_col).agg(
+        F.sum("taken").alias("taken"), F.sum("size").alias("words"))
+    times = taken.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), F.when(
+        F.col("words") > 0, F.round(F.col("taken") / F.col("words"))).otherwise(1).cast("int").alias("_times"))
+    keyed = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("string"), F.lit("")))
+    return (keyed.join(times.where("_times > 0"), "_id").withColumn("_copy", F.explode(F.expr("sequence(1, _times)")))
+            .select(*[f"`{c}`" for c in docs.columns]))
+
+
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture with the weights 5, 2 and 1 takes, for planning a training run."""
-    pieces = mix_sources(read_table(spark, tables_dir, "documents"))
-    return pieces.groupBy("source", "start", "doc_id", "size", "source_size", "target").agg(
-        F.sum("n_words").alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
+    return words_taken(mix_sources(read_table(spark, tables_dir, "documents")))

@@ -120,6 +120,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, i
         F.col("id").alias(id_col), "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of each group, unchanged.
+
+    Rows that repeat an id are one document and stay or go together; rows with a NULL id stay.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits, id_col, text_col)
+    later = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    return docs.join(later, id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies of one another but for a few words, so that a corpus keeps one of each group."""
     groups = simhash_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)

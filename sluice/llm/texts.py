@@ -57,3 +57,19 @@ def _arrow_schema(docs: DataFrame, schema: str) -> pa.Schema:
     from pyspark.sql.types import StructType
 
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def keep_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], Iterable[bool]]],
+               text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, for whose whole text ``start()(texts)`` is true; no join, no shuffle."""
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(at, ROWS_AT_A_TIME)
+                texts = [t or "" for t in part.column(place).to_pylist()]
+                yield part.filter(pa.array([bool(k) for k in keep(texts)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import alnum_words, map_texts
+from sluice.llm.texts import alnum_words, keep_texts, map_texts
 from sluice.sources.tables import read_table
 
 
@@ -33,12 +33,18 @@ class ToxicityModel:
     prior: float
     k: float = 0.1
 
+    def segments(self, words: list[bytes]) -> list[tuple[int, int, float, float]]:
+        """Maximal segments of a text as (first word, end word, score, chance)."""
+        scored = [(i, s) for i, s in enumerate(map(self.scores.get, words)) if s is not None]
+        return [(a, b, s, self.chance(s, len(words))) for a, b, s in maximal_segments(scored, self.gap_cost)]
+
     def chance(self, score: float, n_words: int) -> float:
         """Probability that clean text of ``n_words`` holds a segment of this score or more."""
         return -math.expm1(-self.k * n_words * math.exp(-self.rate * score))
 
-    def probability(self, chance: float) -> float:
-        return self.prior / (self.prior + (1 - self.prior) * chance)
+    def probability(self, segments: list[tuple[int, int, float, float]]) -> float:
+        """Probability that a text with these segments is toxic."""
+        return self.prior / (self.prior + (1 - self.prior) * min((s[3] for s in segments), default=1.0))
 
 
 def maximal_segments(scored: list[tuple[int, float]], gap_cost: float) -> list[tuple[int, int, float]]:
@@ -164,14 +170,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
     """
 
     def start():
-        score_of = model.scores.get
-
         def work(ids, texts):
             for doc, text in zip(ids, texts):
-                words = alnum_words(text)
-                scored = [(i, s) for i, s in enumerate(map(score_of, words)) if s is not None]
-                found = [(a, b, s, model.chance(s, len(words))) for a, b, s in maximal_segments(scored, model.gap_cost)]
-                yield {"id": doc, "score": model.probability(min((f[3] for f in found), default=1.0)),
+                found = model.segments(alnum_words(text))
+                yield {"id": doc, "score": model.probability(found),
                        "passages": [dict(zip(("first_word", "end_word", "score", "chance"), f)) for f in found
                                     if f[3] <= max_chance]}
         return work
@@ -182,6 +184,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
     return map_texts(docs, start, schema, id_col, text_col).withColumnRenamed("id", id_col)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, cut: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The documents whose probability of being toxic is below ``cut``, unchanged."""
+    return keep_texts(docs, lambda: lambda texts: (model.probability(model.segments(alnum_words(t))) < cut for t in texts),
+                      text_col)
+
+
 def held_out_share(id_col: str, parts: int, part: int) -> Column:
     """Whether a row is in the given part of ``parts``, dealt by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
