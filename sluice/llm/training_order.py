@@ -114,7 +114,8 @@ def write_training_order(docs: DataFrame, path: str, ranks: bytes, length: int =
     arrow, staged = _arrow_schema(docs, schema), work_dir(spark, "token-sequences")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     # Written once: numbering needs every task's count, and a second run of a task could pack in another order.
-    texts.mapInArrow(lambda b: _pack(b, ranks, length, arrow), schema).write.option("compression", "zstd").parquet(staged)
+    texts.mapInArrow(lambda b: _pack(b, ranks, length, arrow), schema).write.option("compression", "zstd").option(
+        "parquet.compression.codec.zstd.level", "9").parquet(staged)
     sequences = spark.read.parquet(staged)
     n = sequences.count()
 
