@@ -98,13 +98,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
                                       F.first("prefix").alias("prefix"))
     words = places.where("size(prefix) > 0").select("first", "size", "mark", F.posexplode("prefix").alias("at", "word"))
     a, b = words.alias("a"), words.alias("b")
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * similarity / (1 + similarity) - 1e-9)
+    sizes = F.col("a.size") + F.col("b.size")
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first"))
-                   & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-                   & (left >= needed)
-                   & (F.bit_count(F.col("a.mark").bitwiseXOR(F.col("b.mark"))) <= F.col("a.size") + F.col("b.size") - 2 * needed)
-                   ).select(F.col("a.first").alias("a"), F.col("b.first").alias("b")).distinct()
+    # The mark comes first: it is cheap and drops nearly all pairs that meet by chance.
+    may_match = ((F.bit_count(F.col("a.mark").bitwiseXOR(F.col("b.mark")))
+                  <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
+                 & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
+                 & (left >= sizes * (similarity / (1 + similarity)) - 1e-9)
+                 & (F.col("a.first") < F.col("b.first")))
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & may_match).select(
+        F.col("a.first").alias("a"), F.col("b.first").alias("b")).distinct()
     pair_path = work_dir(spark, "line-pairs")
     pairs.write.parquet(pair_path)
     pairs = spark.read.parquet(pair_path)
