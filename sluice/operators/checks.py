@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sluice.functions.text import is_blank
+from sluice.operators.skew import own_shuffle
 
 REASON_COLUMN = "validation_reason"
 REQUIRED_REASON = "Mandatory field is null or empty"
@@ -121,10 +122,10 @@ def unique_check(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
       input; rows still tied are exact copies and exactly one of them is kept.
     * Rows already rejected by an earlier check take no part and keep their reason.
 
-    With a row identity the plan pre-aggregates the winning sort key per key (partial
-    aggregation, so a key holding a third of the rows costs one small map-side buffer) and joins
-    it back; adaptive execution broadcasts the winners when they are small and splits a skewed
-    key's partition otherwise. Without one, a ``row_number`` window ranks each key's live rows.
+    With a row identity the plan finds the keys that repeat and the first row of each (combined
+    map-side) and joins only those back. Adaptive execution broadcasts them when they are small, and
+    otherwise splits a key that holds a large part of the rows. Without one, a ``row_number`` window
+    ranks each key's live rows.
     """
     any_rejected = reason_col in df.columns
     df = with_reason_column(df, reason_col)
@@ -154,13 +155,13 @@ def unique_check(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     normalized = _null_safe_keys(df, keys)
     if normalized is not None:
         # Keys as (is NULL, value or a typed default): plain equality on them matches NULL keys
-        # with each other, and grouping the winners by exactly the join keys (the discriminator
-        # included, always 0 for live rows) keeps their partitioning, so only the input shuffles.
+        # with each other. The discriminator is 0 for every live row.
         base = base.withColumns(normalized)
         # Without an earlier check every row is live and the discriminator is constant 0.
         join_keys = [*normalized, "_uc_disc"] if any_rejected else list(normalized)
-        winners = base.where(F.col("_uc_live")).groupBy(*join_keys).agg(F.min("_uc_rank").alias("_uc_win"))
-        joined = base.join(winners, join_keys, "left")
+        winners = base.where(F.col("_uc_live")).groupBy(*join_keys).agg(
+            F.min("_uc_rank").alias("_uc_win"), F.count("*").alias("_uc_n"))
+        joined = base.join(own_shuffle(winners.where("_uc_n > 1").drop("_uc_n")), join_keys, "left")
     else:
         key_alias = [f"_uc_k{i}" for i in range(len(keys))]
         # The winners' discriminator is an aggregate (always 0 for live rows) rather than a
@@ -168,8 +169,9 @@ def unique_check(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
         winners = (
             base.where(F.col("_uc_live"))
             .groupBy(*[qcol(k).alias(a) for k, a in zip(keys, key_alias)])
-            .agg(F.min("_uc_rank").alias("_uc_win"), F.max("_uc_disc").alias("_uc_wdisc"))
+            .agg(F.min("_uc_rank").alias("_uc_win"), F.max("_uc_disc").alias("_uc_wdisc"), F.count("*").alias("_uc_n"))
         )
+        winners = own_shuffle(winners.where("_uc_n > 1").drop("_uc_n"))
         cond = [base[f"`{k}`"].eqNullSafe(winners[a]) for k, a in zip(keys, key_alias)]
         cond.append(base["_uc_disc"] == winners["_uc_wdisc"])
         joined = base.join(winners, cond, "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sluice.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)`` and ``edges(src, dst)`` -> ``(id, component)`` where ``component`` is the
     smallest id of the node's component. Isolated nodes are their own component; edge ends that
     are not in ``nodes`` are added."""
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ).checkpoint()
     ids = nodes.select(F.col("id")).unionByName(both.select(F.col("a").alias("id"))).distinct()
     labels = ids.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # ends by itself: labels only fall
         neighbour_min = (
             both.join(labels, both["b"] == labels["id"])
             .groupBy(both["a"].alias("id"))
@@ -51,4 +51,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -18,7 +18,7 @@ from sluice.session import checkpoint_dir
 
 
 def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, sep: str = " > ",
-                 max_rounds: int = 1000, checkpoint_every: int = 8) -> DataFrame:
+                 checkpoint_every: int = 8) -> DataFrame:
     """For every node: ``root_id``, ``depth`` (steps taken), ``path`` (trimmed names from the
     root down, joined by ``sep``), ``dangling_parent`` and ``ancestors`` (the node and every
     node reached, root included). Nodes on or above a cycle get NULL root, depth and path."""
@@ -31,9 +31,9 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
         F.lit(None).cast("string").alias("end"),
     ).persist()
     remaining = state.count()
-    for round_no in range(1, max_rounds + 1):
-        if remaining == 0:
-            break
+    round_no = 0
+    while remaining:  # ends by itself: every walk reaches a root, a missing parent or a node it has visited
+        round_no += 1
         done = state.where(F.col("end").isNotNull())
         active = state.where(F.col("end").isNull())
         step = active.join(info, active["cur"] == info["_nid"], "left").drop("_nid", "_nname")
@@ -59,8 +59,6 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, name_col: str,
         # One job per round: it materialises the round and counts the walks still unfinished.
         remaining = state.where(F.col("end").isNull()).count()
         previous.unpersist()
-    else:
-        raise RuntimeError(f"hierarchy walk did not finish in {max_rounds} rounds")
     # Cut the lineage of the rounds (each refers to the previous one twice), so a lost cached
     # block is never recomputed through every round.
     walked = state.checkpoint()

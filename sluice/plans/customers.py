@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import is_blank, normalize_email_value, normalize_phone
@@ -19,7 +19,7 @@ from sluice.operators.graph import connected_components
 from sluice.operators.cleanse import normalize_email, trim_strings
 from sluice.operators.latest import pick_per_key
 from sluice.operators.ranking import top_k_per_group
-from sluice.operators.sequence import next_in_key
+from sluice.operators.skew import own_shuffle
 from sluice.plans.datasets import customers_spec
 from sluice.plans.refine import RejectGateError, gate_row, refine
 from sluice.session import use_utc, work_dir
@@ -222,14 +222,9 @@ def customer_history(df: DataFrame) -> DataFrame:
         live, [customer_key().alias("customer_id"), F.col("valid_from")],
         [F.col("landing_file"), F.col("line_no")], ["city", "email", "is_active"], latest=True,
     )
-    # valid_to is the next version's time within the customer; computed over range partitions so
-    # a customer with very many versions is spread over several tasks.
-    timed = versions.withColumn("_from_us", F.unix_micros("valid_from"))
-    chained = next_in_key(timed, ["customer_id"], "_from_us", "_to_us")
-    return chained.select(
-        "customer_id", "valid_from",
-        F.timestamp_micros("_to_us").alias("valid_to"),
-        F.col("_to_us").isNull().alias("is_current"),
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", following).select(
+        "customer_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
         "city", normalize_email_value("email").alias("email"), F.trim("is_active").alias("is_active"),
     )
 
@@ -275,7 +270,7 @@ DOMAIN_SHAPE = r"^.+\..+$"
 def email_status(df: DataFrame) -> DataFrame:
     """Classify each row's normalized email: blank, malformed, shared (valid, and used by two or
     more customer keys) or valid. Sharing counts distinct keys per email in one aggregation and
-    joins the counts back (broadcast when small, skew-split otherwise)."""
+    joins the shared ones back. Blank and malformed rows, which may be many, take no part in the join."""
     email = normalize_email_value("email")
     domain = F.substring_index(email, "@", -1)
     blank = email.isNull() | (email == "")
@@ -291,7 +286,9 @@ def email_status(df: DataFrame) -> DataFrame:
         .agg(F.count_distinct("_key").alias("_owners"))
         .where(F.col("_owners") >= 2)
     )
-    joined = rows.join(owners, rows["email"] == owners["_e"], "left")
+    valid = rows.where(F.col("_status") == "valid")
+    joined = valid.join(own_shuffle(owners), valid["email"] == F.col("_e"), "left").unionByName(
+        rows.where(F.col("_status") != "valid"), allowMissingColumns=True)
     return joined.select(
         "landing_file", "line_no", "customer_id", "email",
         F.when((F.col("_status") == "valid") & F.col("_owners").isNotNull(), "shared")
@@ -352,7 +349,7 @@ def identity_links(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     anchors = values.groupBy("value").agg(F.min("key").alias("anchor"))
     edges = (
-        values.join(anchors, "value")
+        values.join(own_shuffle(anchors), "value")
         .where(F.col("key") != F.col("anchor"))
         .select(F.col("key").alias("src"), F.col("anchor").alias("dst"))
         .distinct()
@@ -365,7 +362,7 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     nodes, edges = identity_links(shoppers(spark, tables_dir))
     labels = connected_components(nodes.withColumnRenamed("key", "id"), edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return labels.join(own_shuffle(sizes), "component").select(
         F.col("id").alias("customer_id"), F.col("component").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )
@@ -381,31 +378,31 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein(la, lb) / longest)
 
 
-MATCH_THRESHOLD = 0.75
+MATCH_THRESHOLD = 0.7
 
 
 def duplicate_candidates(df: DataFrame) -> DataFrame:
     """Score pairs of customer records (newest version per key) that may be one person.
 
     Candidates come from blocking keys: the normalized email, the normalized phone, the sound of
-    the last name with the first initial and postal code, and the full name with the city. In
-    each block every record is paired with the block's smallest key only (a star), so a block of
-    n records yields n - 1 pairs, not n squared; records linked through a chain of blocks are
-    grouped by :func:`customer_identity_clusters`. Pairs are scored by name and address edit
-    similarity and exact email and phone agreement.
+    the last name with the first initial and postal code, and the full name with the date of birth.
+    All pairs of a block are scored: by name and address edit similarity and by equal date of birth,
+    email and phone. Equal name, address and date of birth are enough for a match, so a person who has
+    changed email and phone is found.
     """
     live = df.where(passes_required()).withColumn("modified_at", parse_timestamp("last_modified_date"))
-    cols = ["first_name", "last_name", "address", "city", "postal_code", "email", "phone_number"]
+    cols = ["first_name", "last_name", "address", "city", "postal_code", "email", "phone_number", "date_of_birth"]
     records = pick_per_key(live, [customer_key().alias("key")],
                            [F.col("modified_at"), F.col("landing_file"), F.col("line_no")], cols, latest=True)
     records = records.select(
         "key", F.lower(F.trim(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))).alias("name"),
         F.lower(F.trim("address")).alias("address"), normalize_email_value("email").alias("email"),
         normalize_phone("phone_number").alias("phone"),
+        F.to_date(parse_timestamp("date_of_birth")).alias("born"),
         F.concat_ws("|", F.soundex(F.trim("last_name")), F.lower(F.substring(F.trim("first_name"), 1, 1)),
                     F.trim("postal_code")).alias("_b3"),
         F.concat_ws("|", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
-                    F.lower(F.trim("city"))).alias("_b4"),
+                    F.trim("date_of_birth")).alias("_b4"),
     ).checkpoint()
     blocks = (
         records.select("key", F.concat(F.lit("e|"), "email").alias("block")).where(F.col("email") != "")
@@ -414,19 +411,19 @@ def duplicate_candidates(df: DataFrame) -> DataFrame:
         .unionByName(records.select("key", F.concat(F.lit("n|"), "_b4").alias("block")))
         .where(F.col("block").isNotNull())
     )
-    anchors = blocks.groupBy("block").agg(F.min("key").alias("anchor"))
-    pairs = (
-        blocks.join(anchors, "block").where(F.col("key") != F.col("anchor"))
-        .select(F.col("anchor").alias("customer_id_a"), F.col("key").alias("customer_id_b")).distinct()
-    )
-    a = records.select(*[F.col(c).alias(f"a_{c}") for c in ("key", "name", "address", "email", "phone")])
-    b = records.select(*[F.col(c).alias(f"b_{c}") for c in ("key", "name", "address", "email", "phone")])
+    one, other = blocks.alias("one"), blocks.alias("other")
+    pairs = one.join(other, (F.col("one.block") == F.col("other.block")) & (F.col("one.key") < F.col("other.key"))).select(
+        F.col("one.key").alias("customer_id_a"), F.col("other.key").alias("customer_id_b")).distinct()
+    a = records.select(*[F.col(c).alias(f"a_{c}") for c in ("key", "name", "address", "email", "phone", "born")])
+    b = records.select(*[F.col(c).alias(f"b_{c}") for c in ("key", "name", "address", "email", "phone", "born")])
     scored = pairs.join(a, F.col("customer_id_a") == F.col("a_key")).join(b, F.col("customer_id_b") == F.col("b_key"))
     name_sim = F.coalesce(_similarity(F.col("a_name"), F.col("b_name")), F.lit(0.0))
     addr_sim = F.coalesce(_similarity(F.col("a_address"), F.col("b_address")), F.lit(0.0))
     email_eq = F.coalesce((F.col("a_email") == F.col("b_email")) & (F.col("a_email") != ""), F.lit(False))
     phone_eq = F.coalesce((F.col("a_phone") == F.col("b_phone")) & (F.length("a_phone") == 10), F.lit(False))
-    score = 0.35 * name_sim + 0.25 * addr_sim + 0.2 * email_eq.cast("double") + 0.2 * phone_eq.cast("double")
+    born_eq = F.coalesce(F.col("a_born") == F.col("b_born"), F.lit(False))
+    score = F.round(0.35 * name_sim + 0.25 * addr_sim + 0.2 * born_eq.cast("double") + 0.1 * email_eq.cast("double")
+                    + 0.1 * phone_eq.cast("double"), 6)
     return scored.select(
         "customer_id_a", "customer_id_b", name_sim.alias("name_similarity"), addr_sim.alias("address_similarity"),
         email_eq.alias("email_match"), phone_eq.alias("phone_match"), score.alias("score"),

@@ -24,8 +24,7 @@ def refresh_datasets(spark: SparkSession, tables_dir: str, root: str) -> DataFra
     same report) when any dataset failed, after the others have been refreshed."""
     use_utc(spark)
     specs = all_specs()
-    bronze = {s.bronze_table: read_table(spark, tables_dir, s.bronze_table) for s in specs}
-    report, failures = refresh_all(spark, bronze, specs, root)
+    report, failures = refresh_all(spark, lambda table: read_table(spark, tables_dir, table), specs, root)
     if failures:
         raise RefreshError("refresh failed for: " + "; ".join(failures), report)
     return report

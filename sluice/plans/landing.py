@@ -19,8 +19,8 @@ EXPECTED_FIELDS = 16
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields outside double quotes; 0 for an empty line."""
-    bare = F.regexp_replace(line, r'"[^"]*"', "")
+    """Number of comma-separated fields outside double quotes; 0 for an empty line. An unclosed quote goes on to the end."""
+    bare = F.regexp_replace(line, r'"[^"]*("|$)', "")
     commas = F.length(bare) - F.length(F.regexp_replace(bare, ",", ""))
     return F.when(line == "", F.lit(0)).otherwise(commas + 1).cast("int")
 
@@ -57,7 +57,7 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = lines.select(
         "file_path", data.alias("_data"),
         (data & (field_count(F.col("line")) == EXPECTED_FIELDS)).alias("_ok"),
-        F.substring_index(F.col("line"), ",", 1).alias("_id"),
+        F.regexp_extract("line", r'^(?:[^",]|"[^"]*(?:"|$))*+', 0).alias("_id"),
     )
     per_id = tagged.where("_ok").groupBy("file_path", "_id").agg(F.count(F.lit(1)).alias("_n"))
     repeats = per_id.groupBy("file_path").agg(F.sum(F.col("_n") - 1).alias("repeated_ids"))

@@ -15,6 +15,7 @@ from sluice.functions.values import ORDER_STATUS_VALUES, map_values
 from sluice.operators.checks import required_check
 from sluice.operators.cleanse import parse_timestamps, standardize_values
 from sluice.operators.latest import pick_per_key
+from sluice.operators.skew import own_shuffle
 from sluice.plans.datasets import orders_spec
 from sluice.plans.refine import refine
 from sluice.session import use_utc, work_dir
@@ -233,12 +234,12 @@ def _robust_z(x: Column, median: Column, mad: Column) -> Column:
     return F.when(mad > 0, (x - median) / (F.lit(MAD_SCALE) * mad))
 
 
-def _median_mad(df: DataFrame, value: str, groups: list[str], prefix: str, min_rows: int = 1) -> DataFrame:
+def _median_mad(df: DataFrame, value: str, groups: list[str], prefix: str) -> DataFrame:
     """Approximate median and median absolute deviation of ``value`` per group (two mergeable
     quantile sketches, so a group with millions of rows is combined map-side)."""
     med = df.groupBy(*groups).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{prefix}_med"),
-                                  F.count(F.lit(1)).alias(f"{prefix}_n")).where(F.col(f"{prefix}_n") >= min_rows)
-    mad = df.join(med, groups).groupBy(*groups).agg(
+                                  F.count(F.lit(1)).alias(f"{prefix}_n"))
+    mad = df.join(own_shuffle(med), groups).groupBy(*groups).agg(
         F.percentile_approx(F.abs(F.col(value) - F.col(f"{prefix}_med")), 0.5, 1000).alias(f"{prefix}_mad"))
     return med.join(mad, groups)
 
@@ -252,7 +253,7 @@ def _overall_median_mad(df: DataFrame, value: str) -> tuple[float | None, float
     return med, mad
 
 
-def order_value_anomalies(spark: SparkSession, tables_dir: str, min_history: int = 5) -> DataFrame:
+def order_value_anomalies(spark: SparkSession, tables_dir: str, prior_orders: int = 5) -> DataFrame:
     """Orders whose reported value is unusual for their customer or their items, with reasons.
 
     Signals per current order (robust z-scores on log values: distance from the median in units
@@ -260,8 +261,9 @@ def order_value_anomalies(spark: SparkSession, tables_dir: str, min_history: int
 
     * ``unreadable value`` / ``negative value`` / ``no items``: the value cannot be read, is
       below zero, or the order has no readable item although it reports a value;
-    * ``unusual for customer``: |z| > 3.5 against the customer's own orders (customers with at
-      least ``min_history`` orders; the shared guest account is combined map-side like any other);
+    * ``unusual for customer``: |z| > 3.5 against the customer's own orders ; their median
+      and spread are blended with those of all orders, which weigh as much as ``prior_orders`` orders,
+      so a customer's few first orders are judged mostly by what is usual for everyone;
     * ``unusual for all orders``: |z| > 3.5 against every order's value;
     * ``unusual for its items``: |z| > 3.5 for the ratio of reported value to item value.
 
@@ -274,12 +276,15 @@ def order_value_anomalies(spark: SparkSession, tables_dir: str, min_history: int
         "_lr", F.when((value > 0) & (F.col("items_value") > 0), F.log(value / F.col("items_value"))))
 
     positive = logs.where(F.col("_lv").isNotNull())
-    per_customer = _median_mad(positive.where(F.col("customer_id").isNotNull()), "_lv", ["customer_id"], "_c",
-                               min_rows=min_history)
+    per_customer = _median_mad(positive.where(F.col("customer_id").isNotNull()), "_lv", ["customer_id"], "_c")
     g_med, g_mad = _overall_median_mad(positive, "_lv")
     r_med, r_mad = _overall_median_mad(logs.where(F.col("_lr").isNotNull()), "_lr")
-    scored = logs.join(per_customer, "customer_id", "left")
-    z_customer = _robust_z(F.col("_lv"), F.col("_c_med"), F.col("_c_mad"))
+    scored = logs.join(own_shuffle(per_customer), "customer_id", "left")
+
+    def blended(own: str, overall: float | None) -> Column:
+        return (F.col("_c_n") * F.col(own) + prior_orders * F.lit(overall)) / (F.col("_c_n") + prior_orders)
+
+    z_customer = _robust_z(F.col("_lv"), blended("_c_med", g_med), blended("_c_mad", g_mad))
     z_all = _robust_z(F.col("_lv"), F.lit(g_med), F.lit(g_mad))
     z_items = _robust_z(F.col("_lr"), F.lit(r_med), F.lit(r_mad))
     reasons = F.filter(F.array(

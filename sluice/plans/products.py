@@ -103,6 +103,22 @@ def category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree.select(F.col("id").alias("category_id"), "root_id", "depth", "path", "dangling_parent")
 
 
+def dim_categories(cats: DataFrame) -> DataFrame:
+    """The category dimension: trimmed name, parent as delivered, root, depth and path of every category."""
+    tree = category_tree(cats).select(F.col("id").alias("category_id"), F.col("root_id").alias("root_category_id"), "depth", "path")
+    names = cats.select(F.col("category_id").alias("root_category_id"), F.trim("category_name").alias("root_category_name"))
+    own = cats.select("category_id", F.trim("category_name").alias("category_name"), "parent_category_id")
+    return own.join(tree, "category_id", "left").join(names, "root_category_id", "left").select(
+        "category_id", "category_name", "parent_category_id", "root_category_id", "root_category_name", "depth", "path")
+
+
+def dim_categories_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold category dimension: replaced as a whole, returned as written."""
+    path = f"{work_dir(spark, 'dim_categories_gold')}/gold/dim_categories"
+    write_layer(dim_categories(categories(spark, tables_dir)), path)
+    return read_layer(spark, path)
+
+
 def category_names(cats: DataFrame) -> DataFrame:
     """category_id with its trimmed name and its root's trimmed name."""
     tree = category_tree(cats)
@@ -154,8 +170,8 @@ def root_category_model(labelled: DataFrame):
     stages = [
         StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 12, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=20),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
@@ -172,7 +188,6 @@ def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus:
     named = category_names(cats).select("category_id", F.col("root_category_name").alias("label_name"))
     text = F.lower(F.trim("product_name"))
     rows = products.join(named, "category_id", "left").select("product_id", "label_name", text.alias("text"))
-    rows = rows.persist()
     train = rows.where(F.col("label_name").isNotNull() & (F.col("product_id") % holdout_modulus != 0))
     model = root_category_model(train)
     labels = model.stages[0].labels

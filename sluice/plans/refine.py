@@ -10,7 +10,7 @@ land in both outputs or in neither.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -142,30 +142,11 @@ def gate_row(spark: SparkSession, result: RefineResult, spec: DatasetSpec) -> Da
     return spark.createDataFrame([(total, required_n, duplicate_n, rejected, pct, result.passed)], GATE_SCHEMA)
 
 
-def gate_report(df: DataFrame, spec: DatasetSpec, limit_percent: float) -> DataFrame:
-    """One row: total, rejects per check, their sum, the reject percentage and whether the gate
-    passes (``100 * rejected <= limit * total``; empty input passes). One aggregation pass."""
-    checks = [c if not isinstance(c, Mapping) else check_from_dict(c) for c in spec.checks]
-    tagged = check_chain(df, checks)
-    dup = [c.reason for c in checks if c.name == "unique"]
-    counts = tagged.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("validation_reason") == REQUIRED_REASON).alias("required_rejects"),
-        F.count_if(F.col("validation_reason").isin(dup) if dup else F.lit(False)).alias("duplicate_rejects"),
-        F.count_if(F.col("validation_reason").isNotNull()).alias("rejected_rows"),
-    )
-    return counts.select(
-        F.col("total_rows").cast("bigint"), F.col("required_rejects").cast("bigint"),
-        F.col("duplicate_rejects").cast("bigint"), F.col("rejected_rows").cast("bigint"),
-        F.when(F.col("total_rows") == 0, F.lit(0.0))
-        .otherwise(F.col("rejected_rows") * 100.0 / F.col("total_rows")).alias("rejected_pct"),
-        (F.col("rejected_rows") * 100 <= F.col("total_rows") * F.lit(limit_percent)).alias("passed"),
-    )
-
-
-def refresh_all(spark: SparkSession, bronze: Mapping[str, DataFrame], specs: list[DatasetSpec], root: str,
+def refresh_all(spark: SparkSession, bronze: Callable[[str], DataFrame], specs: list[DatasetSpec], root: str,
                 parallelism: int | None = None) -> tuple[DataFrame, list[str]]:
-    """Refine every dataset; a failure in one leaves the others' layers alone.
+    """Refine every dataset; a failure in one, also a missing table, leaves the others' layers alone.
+
+    ``bronze`` opens a bronze table by its name.
 
     Datasets are refined concurrently (Spark runs jobs submitted from several threads side by
     side, so small datasets do not leave the cluster idle while a large one runs). Returns one
@@ -177,7 +158,7 @@ def refresh_all(spark: SparkSession, bronze: Mapping[str, DataFrame], specs: lis
     def run(spec: DatasetSpec):
         layers = DatasetLayers.under(root, spec.name)
         try:
-            res = refine(bronze[spec.bronze_table], spec, layers)
+            res = refine(bronze(spec.bronze_table), spec, layers)
             return (spec.name, res.input_rows, res.silver_rows, res.quarantine_rows, "ok"), None
         except Exception as exc:
             return (spec.name, None, None, None, "failed"), f"{spec.name}: {exc}"

@@ -76,8 +76,8 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str, top: int = 20)
 
 def top_products_per_category(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     """The best products by revenue within each root category; equal revenue, equal rank."""
-    items = with_root_category(sold_items(spark, tables_dir), spark, tables_dir).where(F.col("product_id").isNotNull())
-    per = items.groupBy("root_category", "product_id").agg(F.sum("line_amount").alias("revenue"))
+    per = with_root_category(product_revenue(sold_items(spark, tables_dir)), spark, tables_dir).select(
+        "root_category", "product_id", "revenue")
     ranked = top_k_per_group(per, ["root_category"], [F.col("revenue").desc()], top, with_ties=True,
                              salt=F.xxhash64("product_id"))
     return ranked.select("root_category", "product_id", "revenue", F.col("rank").cast("int"))
@@ -86,41 +86,47 @@ def top_products_per_category(spark: SparkSession, tables_dir: str, top: int = 5
 def brand_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per month and unified brand (trimmed, upper-cased; 'UNKNOWN' when missing)."""
     brands = catalog(spark, tables_dir).select("product_id", F.upper(F.trim("brand")).alias("_brand"))
-    items = sold_items(spark, tables_dir).join(brands, "product_id", "left")
-    per = items.groupBy(_month("order_day").alias("month"),
-                        F.coalesce(F.col("_brand"), F.lit("UNKNOWN")).alias("brand")).agg(
+    per_product = sold_items(spark, tables_dir).groupBy(_month("order_day").alias("month"), "product_id").agg(
         F.sum("line_amount").alias("revenue"))
+    per = per_product.join(brands, "product_id", "left").groupBy(
+        "month", F.coalesce(F.col("_brand"), F.lit("UNKNOWN")).alias("brand")).agg(F.sum("revenue").alias("revenue"))
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
     return per.select("month", "brand", "revenue", (F.col("revenue") / month_total).alias("share"))
 
 
 def guest_vs_registered_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly revenue and orders of the guest account, registered customers and unknown ids."""
+    """Monthly revenue and orders of the guest account, registered customers and unknown ids.
+
+    Summed per month and customer before the join; an order has one customer, so its count stays exact.
+    """
     keys = shoppers(spark, tables_dir).select(customer_key().alias("_key")).distinct()
-    items = sold_items(spark, tables_dir)
-    joined = items.join(keys, items["customer_id"] == keys["_key"], "left")
+    per = sold_items(spark, tables_dir).groupBy(_month("order_day").alias("month"), "customer_id").agg(
+        F.sum("line_amount").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    joined = per.join(keys, per["customer_id"] == keys["_key"], "left")
     segment = (
         F.when(F.col("customer_id") == GUEST_ACCOUNT, "guest")
         .when(F.col("_key").isNotNull(), "registered").otherwise("unknown")
     )
-    return joined.groupBy(_month("order_day").alias("month"), segment.alias("segment")).agg(
-        F.sum("line_amount").alias("revenue"), F.count_distinct("order_id").cast("bigint").alias("orders")
+    return joined.groupBy("month", segment.alias("segment")).agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
     )
 
 
 def category_rollup_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, units and items of every category including all its descendants.
 
-    Items are first summed per product category (one pre-aggregation), then each category's
+    Items are first summed per product, then per product category, then each category's
     totals are credited to the category and each ancestor from the tree walk.
     """
     cats = categories(spark, tables_dir)
     products = catalog(spark, tables_dir).select("product_id", "category_id")
+    per_product = sold_items(spark, tables_dir).groupBy("product_id").agg(
+        F.sum("line_amount").alias("_rev"), F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_items"))
     per_cat = (
-        sold_items(spark, tables_dir).join(products, "product_id")
+        per_product.join(products, "product_id")
         .where(F.col("category_id").isNotNull())
         .groupBy("category_id").agg(
-            F.sum("line_amount").alias("_rev"), F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_items")
+            F.sum("_rev").alias("_rev"), F.sum("_units").alias("_units"), F.sum("_items").alias("_items")
         )
     )
     ancestors = category_tree(cats).select(F.col("id").alias("category_id"),
@@ -228,24 +234,20 @@ def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str, window_days: int = 90) -> DataFrame:
     """Share of customers ordering again within ``window_days`` of their first order.
 
-    Two grouped minimums: the first order date per customer, then the earliest later date; no
-    pairing of a customer's orders, so the shared guest account costs nothing extra.
+    Only the two earliest different order times of each customer count. They are picked in two steps,
+    so the orders of the shared guest account are ranked by many tasks.
     """
     use_utc(spark)
     orders = (
         current_orders(order_headers(spark, tables_dir))
         .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
                & (F.col("order_status") != "Cancelled"))
-        .select("customer_id", "order_date")
-    )
-    first = orders.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
-    later = (
-        orders.join(first, "customer_id")
-        .where(F.col("order_date") > F.col("_first"))
-        .groupBy("customer_id").agg(F.min("order_date").alias("_next"))
+        .select("customer_id", "order_date").distinct()
     )
+    earliest = top_k_per_group(orders, ["customer_id"], [F.col("order_date")], 2)
     limit_us = window_days * 24 * 3_600_000_000
-    per = first.join(later, "customer_id", "left").withColumn(
+    per = earliest.groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"), F.min(F.when(F.col("rank") == 2, F.col("order_date"))).alias("_next")).withColumn(
         "_repeat", F.coalesce((F.unix_micros("_next") - F.unix_micros("_first")) <= limit_us, F.lit(False)))
     return per.groupBy(F.trunc(F.to_date("_first"), "month").alias("first_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),

@@ -16,8 +16,10 @@ from sluice.plans.orders import distinct_items, order_headers
 from sluice.plans.sales import sold_items, with_root_category
 from sluice.session import checkpoint_dir
 
-# Relative standard deviation of the distinct-count sketches (about 1%).
+# Relative standard deviation of the distinct-count sketches: about 1% per day, and 3% per product, of
+# which there are many.
 DISTINCT_RSD = 0.01
+PRODUCT_RSD = 0.03
 # Quantile accuracy: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,7 +28,7 @@ def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) ->
     """Estimated distinct buyers of every sold product (HyperLogLog++ per product)."""
     items = sold_items(spark, tables_dir).where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
     return items.groupBy("product_id").agg(
-        F.greatest(F.approx_count_distinct("customer_id", DISTINCT_RSD), F.lit(1)).cast("bigint")
+        F.greatest(F.approx_count_distinct("customer_id", PRODUCT_RSD), F.lit(1)).cast("bigint")
         .alias("buyers_estimate"))
 
 

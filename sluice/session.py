@@ -46,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="sluice-ckpt-")
     sc.setCheckpointDir(configured)

@@ -41,8 +41,8 @@ def tag_customer_batch(spark: SparkSession, batch: DataFrame, accepted_dir: str,
 
 
 def delivery_day(c: str = "landing_file") -> F.Column:
-    """The yyyyMMdd date after 'customers_' in a delivery file name."""
-    return F.to_date(F.regexp_extract(F.col(c), r"customers_([0-9]{8})", 1), "yyyyMMdd")
+    """The yyyyMMdd date after 'customers_' in a delivery file name; NULL if there is none."""
+    return F.to_date(F.try_to_timestamp(F.regexp_extract(F.col(c), r"customers_([0-9]{8})", 1), F.lit("yyyyMMdd")))
 
 
 def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructType, out_root: str,
@@ -82,9 +82,9 @@ def stream_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_reject_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """Rejected rows per (delivery day, reason) with the day's input rows, over all batches."""
     counts = read_epochs(spark, f"{out_root}/counts")
-    per_day = counts.groupBy("delivery_day").agg(F.sum("rows").cast("bigint").alias("input_rows"))
+    per_day = counts.groupBy(F.col("delivery_day").alias("_day")).agg(F.sum("rows").cast("bigint").alias("input_rows"))
     rejects = counts.where(F.col("validation_reason").isNotNull()).groupBy("delivery_day", "validation_reason").agg(
         F.sum("rows").cast("bigint").alias("rejected_rows"))
-    return rejects.join(per_day, "delivery_day").select("delivery_day", "validation_reason", "rejected_rows",
+    return rejects.join(per_day, F.col("delivery_day").eqNullSafe(F.col("_day"))).select("delivery_day", "validation_reason", "rejected_rows",
                                                          "input_rows")
 

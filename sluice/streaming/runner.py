@@ -54,24 +54,19 @@ def read_epochs_before(spark: SparkSession, path: str, epoch_id: int) -> DataFra
     return spark.read.parquet(path).where(F.col("epoch") < epoch_id).drop("epoch")
 
 
-def run_until_done(make_writer: Callable[[], DataStreamWriter], stop_after_batches: int | None = None,
-                   timeout_s: float = 3600) -> None:
+def run_until_done(make_writer: Callable[[], DataStreamWriter], stop_after_batches: int | None = None) -> None:
     """Process everything available. With ``stop_after_batches`` the query is first stopped once
     that many micro-batches completed and then restarted from its checkpoint, as after a crash
     or a redeploy; the final output must be the same as for one uninterrupted run."""
     if stop_after_batches:
         query = make_writer().trigger(availableNow=True).start()
-        deadline = time.time() + timeout_s
-        while query.isActive and len(query.recentProgress) < stop_after_batches and time.time() < deadline:
+        while query.isActive and len(query.recentProgress) < stop_after_batches:
             time.sleep(0.05)
         query.stop()
         _raise_if_failed(query)
     query = make_writer().trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     _raise_if_failed(query)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
 
 
 def _raise_if_failed(query: StreamingQuery) -> None:

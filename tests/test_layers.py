@@ -106,7 +106,7 @@ def test_refresh_all_isolates_a_failing_dataset(spark, tmp_path):
         "shoppers": _customers(spark, [("1", "A", "a@x", "2024-01-01", "f1", 2), ("1", "B", "b@x", "2024-01-01", "f1", 3)]),
         "product_categories": spark.createDataFrame([(1, "Root")], "category_id bigint, category_name string"),
     }
-    report, failures = refresh_all(spark, bronze, [good, broken], str(tmp_path))
+    report, failures = refresh_all(spark, bronze.__getitem__, [good, broken], str(tmp_path))
     rows = {r.dataset: r for r in report.collect()}
     assert rows["customers"].status == "ok" and (rows["customers"].silver_rows, rows["customers"].quarantine_rows) == (1, 1)
     assert rows["categories"].status == "failed" and rows["categories"].input_rows is None

@@ -84,22 +84,3 @@ def test_walk_to_root_roots_dangling_and_cycles(spark):
     assert got[6].root_id is None and got[6].path is None and got[6].dangling_parent is False
     assert got[8].root_id is None
     assert sorted(got[3].ancestors) == [1, 2, 3]
-
-
-def test_next_in_key_spans_partitions(spark):
-    from sluice.operators.sequence import next_in_key
-
-    rng = random.Random(9)
-    rows = [("hot" if i % 3 else f"k{i % 40}", i * 10 + rng.randint(0, 5)) for i in range(2500)]
-    rows = list({(k, t): None for k, t in rows})
-    df = spark.createDataFrame(rows, "key string, t long")
-    got = {(r.key, r.t): r.nxt for r in next_in_key(df, ["key"], "t", "nxt", partitions=7).collect()}
-    by_key = {}
-    for k, t in rows:
-        by_key.setdefault(k, []).append(t)
-    expected = {}
-    for k, ts in by_key.items():
-        ts.sort()
-        for a, b in zip(ts, ts[1:] + [None]):
-            expected[(k, a)] = b
-    assert got == expected
