@@ -385,7 +385,7 @@ def duplicate_candidates(df: DataFrame) -> DataFrame:
     """Score pairs of customer records (newest version per key) that may be one person.
 
     Candidates come from blocking keys: the normalized email, the normalized phone, the sound of
-    the last name with the first initial and postal code, and the full name with the date of birth.
+    the last name with the first initial and postal code, and the full name with the city or the date of birth.
     All pairs of a block are scored: by name and address edit similarity and by equal date of birth,
     email and phone. Equal name, address and date of birth are enough for a match, so a person who has
     changed email and phone is found.
@@ -402,13 +402,16 @@ def duplicate_candidates(df: DataFrame) -> DataFrame:
         F.concat_ws("|", F.soundex(F.trim("last_name")), F.lower(F.substring(F.trim("first_name"), 1, 1)),
                     F.trim("postal_code")).alias("_b3"),
         F.concat_ws("|", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
-                    F.trim("date_of_birth")).alias("_b4"),
+                    F.lower(F.trim("city"))).alias("_b4"),
+        F.concat_ws("|", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
+                    F.to_date(parse_timestamp("date_of_birth"))).alias("_b5"),
     ).checkpoint()
     blocks = (
         records.select("key", F.concat(F.lit("e|"), "email").alias("block")).where(F.col("email") != "")
         .unionByName(records.where(F.length("phone") == 10).select("key", F.concat(F.lit("p|"), "phone").alias("block")))
         .unionByName(records.select("key", F.concat(F.lit("s|"), "_b3").alias("block")))
         .unionByName(records.select("key", F.concat(F.lit("n|"), "_b4").alias("block")))
+        .unionByName(records.select("key", F.concat(F.lit("d|"), "_b5").alias("block")))
         .where(F.col("block").isNotNull())
     )
     one, other = blocks.alias("one"), blocks.alias("other")
