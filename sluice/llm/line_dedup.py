@@ -9,138 +9,219 @@ A line is the set of its words. Two lines match when the Jaccard similarity of t
 3. The **length filter** drops pairs whose sizes differ too much, the **positional filter** those that
    have too few words left after the shared one. A 64-bit mark of each set (bit ``h % 64`` toggled for every
    word hash ``h``) drops most chance meetings: two marks differ in no more bits than the sets in words.
-4. The similarity of the remaining pairs is computed from their whole sets.
+4. Each set is compared, by its whole words, with the earliest set that passes the filters. Only sets for
+   which that one is no match are compared with all others that pass.
 
-Word counts only choose the order, which every line shares, so their precision affects speed, not results.
+Words are 64-bit hashes whose order is the order of rarity (:func:`rarity_order`).
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.texts import alnum_words, map_texts
+from sluice.llm.texts import words_and_lines
 from sluice.session import work_dir
 from sluice.sources.tables import read_table
 
-#: Words below this many uses in a few hundred documents count as rare.
-COMMON_USES = 8
+#: Words are counted in 2 ** 20 groups, so the counts take the same few megabytes for any corpus.
+GROUP_BITS = 20
+#: Texts and bytes handled at a time.
+TEXTS_AT_A_TIME, WINDOW = 32, 1 << 18
 
+_BASE = 0x9E3779B97F4A7C15
 
-def common_words(texts: DataFrame, most: int = 100_000) -> dict[bytes, int]:
-    """Uses of the most common words; all others are rarer than these."""
 
-    def start():
-        def work(ids, texts):
-            uses = Counter(w for t in texts for w in alnum_words(t))
-            return ({"word": w, "n": n} for w, n in uses.items() if n >= COMMON_USES)
-        return work
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n - 1 of an odd number and of its inverse, modulo 2 ** 64."""
+    both = []
+    for base in (_BASE, pow(_BASE, -1, 2 ** 64)):
+        factors = np.full(n, base, np.uint64)
+        factors[0] = 1
+        both.append(np.cumprod(factors, dtype=np.uint64))
+    return both[0], both[1]
 
-    counts = map_texts(texts, start, "word binary, n long", "id").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()}
 
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, and the line it stands in, counted through all texts.
 
-class LineSets:
-    """Lines as hashes of their distinct words, rarest first."""
-
-    def __init__(self, common: dict[bytes, int]):
-        self.common, self.ranks = common, {}
-
-    def __call__(self, line: str) -> list[int]:
-        ranks, out = self.ranks, []
-        for word in set(alnum_words(line)):
-            rank = ranks.get(word)
-            if rank is None:
-                if len(ranks) > 300_000:  # a cache only
-                    ranks.clear()
-                rank = ranks[word] = (self.common.get(word, 0), xxhash.xxh64_intdigest(word) - 2 ** 63)
-            out.append(rank)
-        return [h for _, h in sorted(out)]
-
-
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line that matches an earlier one: ``(id, line, first_id, first_line)``.
-
-    Lines count from 0 and are ordered by id, then by line; ``first_id`` and ``first_line`` name the earliest
-    line that it matches. Lines without words, and so NULL and empty texts, match nothing. Rows with a
-    NULL id take no part. In rows that repeat an id, lines with the same number are one line. An empty
-    table gives no rows. Columns besides the two named play no part.
+    A hash is a polynomial of the word's bytes, computed for all words at once.
     """
-    spark = docs.sparkSession
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    common, id_type = common_words(texts), docs.schema[id_col].dataType.simpleString()
-
-    def start():
-        word_set = LineSets(common)
-
-        def work(ids, texts):
-            for doc, text in zip(ids, texts):
-                for at, line in enumerate(text.split("\n")):
-                    if words := word_set(line):
-                        n = len(words)
-                        key = xxhash.xxh128_digest(b"".join(w.to_bytes(8, "little", signed=True) for w in words))
-                        # Sets of other words need at least the size at which one word in five may differ.
-                        prefix = words[:n - math.ceil(similarity * n - 1e-9) + 1] if n + 1 >= 1 / (1 - similarity) - 1e-9 else []
-                        mark = reduce(lambda m, w: m ^ (1 << (w & 63)), words, 0) - 2 ** 63 if prefix else 0
-                        yield {"id": doc, "line": at, "key": key, "size": n, "mark": mark, "prefix": prefix}
-        return work
-
-    path = work_dir(spark, "line-sets")
-    map_texts(texts, start, f"id {id_type}, line int, key binary, size int, mark long, prefix array<long>", "id").write.parquet(path)
-    lines = spark.read.parquet(path)
-
-    places = lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.first("size").alias("size"), F.first("mark").alias("mark"),
-                                      F.first("prefix").alias("prefix"))
-    words = places.where("size(prefix) > 0").select("first", "size", "mark", F.posexplode("prefix").alias("at", "word"))
-    a, b = words.alias("a"), words.alias("b")
+    data = np.frombuffer(words_and_lines(texts), np.uint8)
+    in_word = data > 32
+    starts = np.flatnonzero(in_word[1:] & ~in_word[:-1]) + 1
+    if len(data) and in_word[0]:
+        starts = np.concatenate(([0], starts))
+    lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+    letters, out, at = data * in_word, np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        end = max(int(np.searchsorted(starts, starts[at] + WINDOW)), at + 1)
+        part = letters[starts[at]:starts[end] if end < len(starts) else len(data)]
+        up, down = _powers(1 << max(len(part), 2 * WINDOW).bit_length())
+        places = starts[at:end] - starts[at]
+        out[at:end] = np.add.reduceat(part * up[:len(part)], places) * down[places]
+        at = end
+    for shift, factor in ((32, 0xD6E8FEB86659FD93), (32, 0xD6E8FEB86659FD93)):
+        out = (out ^ (out >> np.uint64(shift))) * np.uint64(factor)
+    return out ^ (out >> np.uint64(32)), lines
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+            yield batch.slice(at, TEXTS_AT_A_TIME)
+
+
+def rarity_order(texts: DataFrame) -> np.ndarray:
+    """The place of each group of words (the first bits of their hashes) when the rarest group comes first."""
+
+    def count(batches):
+        uses = np.zeros(1 << GROUP_BITS, np.int64)
+        for part in _parts(batches):
+            groups = (word_hashes(part.column("text").to_pylist())[0] >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+            np.add.at(uses, groups, 1)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(uses[used])], ["word_group", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "word_group int, n long").groupBy("word_group").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(1 << GROUP_BITS, np.int64)
+    uses[counts["word_group"].to_numpy()] = counts["n"].to_numpy()
+    order = np.empty(1 << GROUP_BITS, np.uint32)
+    order[np.argsort(uses, kind="stable")] = np.arange(1 << GROUP_BITS)
+    return order
+
+
+def line_sets(texts: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines that have words, the number of their distinct words, and these words, rarest first."""
+    words, lines = word_hashes(texts)
+    rest = np.uint64(64 - GROUP_BITS)
+    words = (order[(words >> rest).astype(np.int64)].astype(np.uint64) << rest) | (words & np.uint64((1 << (64 - GROUP_BITS)) - 1))
+    new_line = np.ones(len(lines), bool)
+    new_line[1:] = lines[1:] != lines[:-1]
+    cuts = [*np.flatnonzero(new_line).tolist(), len(lines)]
+    for start, end in zip(cuts, cuts[1:]):
+        words[start:end].sort()
+    distinct = new_line.copy()
+    distinct[1:] |= words[1:] != words[:-1]
+    numbers, sizes = np.unique(lines[distinct], return_counts=True)
+    return numbers, sizes, words[distinct]
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values))
+
+
+def _write(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
+    """Every line that has words, with a key of its set, the set's size and mark, and the words of its prefix."""
+
+    def work(batches):
+        for part in _parts(batches):
+            own = part.column("text").to_pylist()
+            numbers, sizes, words = line_sets(own, order)
+            if not len(numbers):
+                continue
+            ends = np.cumsum([t.count("\n") + 1 for t in own])
+            docs = np.searchsorted(ends, numbers, "right")
+            starts, raw = np.cumsum(sizes) - sizes, words.tobytes()
+            keys = [xxhash.xxh128_digest(raw[a:z]) for a, z in zip((starts * 8).tolist(), ((starts + sizes) * 8).tolist())]
+            marks = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts)
+            # A set too small to differ in a word and still match has no other set to meet.
+            prefixes = np.where(sizes + 1 >= 1 / (1 - similarity) - 1e-9 if similarity < 1 else False,
+                                sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
+            in_prefix = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(prefixes, sizes)
+            # Half of the hash is enough to meet by: whole words are compared later.
+            short = (words[in_prefix] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(docs)), pa.array((numbers - np.concatenate(([0], ends))[docs]).astype(np.int32)),
+                 pa.array(keys, pa.binary()), pa.array(sizes.astype(np.int32)), pa.array(marks.view(np.int64)), _lists(short, prefixes)],
+                ["id", "line", "key", "size", "mark", "prefix"])
+
+    return texts.mapInArrow(work, f"id {id_type}, line int, key binary, size int, mark long, prefix array<int>")
+
+
+def _candidates(words: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a set ``a`` and a later set ``b`` that share a word of their prefixes and pass the filters."""
+    a, b = words.alias("a"), later.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
     # The mark comes first: it is cheap and drops nearly all pairs that meet by chance.
-    may_match = ((F.bit_count(F.col("a.mark").bitwiseXOR(F.col("b.mark")))
-                  <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
+    may_match = ((F.bit_count(F.col("a.mark").bitwiseXOR(F.col("b.mark"))) <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
                  & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
                  & (left >= sizes * (similarity / (1 + similarity)) - 1e-9)
                  & (F.col("a.first") < F.col("b.first")))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & may_match).select(
-        F.col("a.first").alias("a"), F.col("b.first").alias("b")).distinct()
-    pair_path = work_dir(spark, "line-pairs")
-    pairs.write.parquet(pair_path)
-    pairs = spark.read.parquet(pair_path)
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & may_match).select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
 
+
+def _compared(pairs: DataFrame, texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
+    """The pairs with ``same``: whether the whole sets of the two lines are similar enough."""
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct()
-              .groupBy("at.id").agg(F.collect_list("at.line").alias("lines")))
+              .groupBy("at.id").agg(F.sort_array(F.collect_list("at.line")).alias("lines")))
+
+    def work(batches):
+        for part in _parts(batches):
+            docs, numbers, own = [], [], []
+            for doc, (text, lines) in enumerate(zip(part.column("text").to_pylist(), part.column("lines").to_pylist())):
+                split = text.split("\n")
+                for at in lines:
+                    if at < len(split):  # rows that repeat an id can have fewer lines
+                        docs.append(doc)
+                        numbers.append(at)
+                        own.append(split[at])
+            found, sizes, words = line_sets(own, order)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(np.array(docs, np.int64)[found])), pa.array(np.array(numbers, np.int32)[found]),
+                 _lists(words.view(np.int64), sizes)], ["id", "line", "words"])
+
+    sets = texts.join(wanted, "id").select("id", "text", "lines").mapInArrow(work, f"id {id_type}, line int, words array<long>")
+    sets = sets.select(F.struct("id", "line").alias("at"), "words")
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    return (pairs.join(sets.withColumnsRenamed({"at": "a", "words": "a_words"}), "a")
+            .join(sets.withColumnsRenamed({"at": "b", "words": "b_words"}), "b")
+            .select("a", "b", (shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9).alias("same"))
+            .groupBy("a", "b").agg(F.max("same").alias("same")))
 
-    def start_sets():
-        word_set = LineSets({})
 
-        def work(ids, texts, wanted):
-            for doc, text, numbers in zip(ids, texts, wanted):
-                own = text.split("\n")
-                for at in numbers:
-                    if at < len(own):
-                        yield {"id": doc, "line": at, "words": word_set(own[at])}
-        return work
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every line that matches an earlier one: ``(id, line, first_id, first_line)``.
 
-    sets = map_texts(texts.join(wanted, "id"), start_sets, f"id {id_type}, line int, words array<long>", "id",
-                     extra=("lines",)).select(F.struct("id", "line").alias("at"), "words")
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    matches = (pairs.join(sets.withColumnsRenamed({"at": "a", "words": "a_words"}), "a")
-               .join(sets.withColumnsRenamed({"at": "b", "words": "b_words"}), "b")
-               .where(shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9)
+    Lines count from 0 and are ordered by id, then by line; ``first_id`` and ``first_line`` name the earliest
+    line that it matches. Lines without words, and so NULL and empty texts, match nothing. Rows with a
+    NULL id take no part. In rows that repeat an id, lines with the same number are one line. An empty
+    table gives no rows. Columns besides the two named play no part.
+    """
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    order, id_type = rarity_order(texts), docs.schema[id_col].dataType.simpleString()
+    lines = _write(_all_lines(texts, order, similarity, id_type), "line-sets")
+    sets = _write(lines.groupBy("key").agg(
+        F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"),
+        *[F.first(c).alias(c) for c in ("size", "mark", "prefix")]), "distinct-line-sets")
+
+    words = sets.where("size(prefix) > 0").select("first", "size", "mark", F.posexplode("prefix").alias("at", "word"))
+    earliest = _write(_candidates(words, words, similarity).groupBy("b").agg(F.min("a").alias("a")), "line-pairs")
+    compared = _write(_compared(earliest, texts, order, similarity, id_type), "compared-line-pairs")
+    open_sets = compared.where("NOT same").select(F.col("b").alias("first"))
+    others = _write(_candidates(words, words.join(open_sets, "first", "left_semi"), similarity).distinct(), "other-line-pairs")
+    matches = (compared.unionByName(_compared(others, texts, order, similarity, id_type)).where("same")
                .groupBy(F.col("b").alias("first")).agg(F.min("a").alias("earlier")))
+
     # A set's first line goes if an earlier set matches; its other lines go in any case.
-    decided = places.select("key", "first").join(matches, "first", "left").select(
-        "key", "first", F.coalesce("earlier", "first").alias("match"))
-    decided_path = work_dir(spark, "line-matches")
-    lines.groupBy("key").agg(F.count("*").alias("n")).join(decided, "key").where("n > 1 OR match < first").drop(
-        "n").write.parquet(decided_path)
-    return (lines.select("id", "line", "key").join(spark.read.parquet(decided_path), "key")
-            .where(F.struct("id", "line") > F.col("match"))
+    decided = _write(sets.select("key", "first", "n").join(matches, "first", "left").where("n > 1 OR earlier IS NOT NULL")
+                     .select("key", F.coalesce("earlier", "first").alias("match")), "line-matches")
+    return (lines.select("id", "line", "key").join(decided, "key").where(F.struct("id", "line") > F.col("match"))
             .select(F.col("id").alias(id_col), "line", F.col("match.id").alias("first_id"), F.col("match.line").alias("first_line"))
             .distinct())
 

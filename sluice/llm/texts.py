@@ -16,6 +16,7 @@ _ALNUM = bytes(range(ord("0"), ord("9") + 1)) + bytes(range(ord("a"), ord("z") +
 _WORD_BYTES = bytes(
     b + 32 if b in _UPPER else b if b in _ALNUM or b >= 0x80 else 0x20 for b in range(256)
 )
+_WORD_AND_LINE_BYTES = _WORD_BYTES[:10] + b"\n" + _WORD_BYTES[11:]
 _LOWER_BYTES = bytes(b + 32 if b in _UPPER else b for b in range(256))
 
 
@@ -24,6 +25,11 @@ def alnum_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+def words_and_lines(texts: list[str]) -> bytes:
+    """The texts below each other, with the words of :func:`alnum_words`, newlines, and spaces for all else."""
+    return "\n".join(texts).encode("utf-8", "surrogatepass").translate(_WORD_AND_LINE_BYTES)
+
+
 def lower_ascii(text: str) -> str:
     """The text with A-Z in lower case and every other character, and so every position, unchanged."""
     return text.encode("utf-8", "surrogatepass").translate(_LOWER_BYTES).decode("utf-8", "surrogatepass")
