@@ -9,8 +9,9 @@ A line is the set of its words. Two lines match when the Jaccard similarity of t
 3. The **length filter** drops pairs whose sizes differ too much, the **positional filter** those that
    have too few words left after the shared one. A 64-bit mark of each set (bit ``h % 64`` toggled for every
    word hash ``h``) drops most chance meetings: two marks differ in no more bits than the sets in words.
-4. Each set is compared, by its whole words, with the earliest set that passes the filters. Only sets for
-   which that one is no match are compared with all others that pass.
+4. The sets that pass the filters with a later set are dealt into 64 classes, and the later set is compared, by
+   its whole words, with the earliest of each class. So a large group of near copies makes at most 64 pairs a
+   line. Sets whose earliest match this leaves open are compared with all that pass.
 
 Words are 64-bit hashes whose order is the order of rarity (:func:`rarity_order`).
 """
@@ -35,6 +36,8 @@ from sluice.sources.tables import read_table
 GROUP_BITS = 20
 #: Texts and bytes handled at a time.
 TEXTS_AT_A_TIME, WINDOW = 32, 1 << 18
+#: Earlier lines that a line is compared with at first.
+CLASSES = 64
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -168,8 +171,9 @@ def _candidates(words: DataFrame, later: DataFrame, similarity: float) -> DataFr
 
 def _compared(pairs: DataFrame, texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
     """The pairs with ``same``: whether the whole sets of the two lines are similar enough."""
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct()
-              .groupBy("at.id").agg(F.sort_array(F.collect_list("at.line")).alias("lines")))
+    # Written first, so that Spark knows its size: while it is small, the texts need no shuffle.
+    wanted = _write(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct()
+                    .groupBy("at.id").agg(F.sort_array(F.collect_list("at.line")).alias("lines")), "lines-to-compare")
 
     def work(batches):
         for part in _parts(batches):
@@ -191,8 +195,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, order: np.ndarray, similarity:
     shared = F.size(F.array_intersect("a_words", "b_words"))
     return (pairs.join(sets.withColumnsRenamed({"at": "a", "words": "a_words"}), "a")
             .join(sets.withColumnsRenamed({"at": "b", "words": "b_words"}), "b")
-            .select("a", "b", (shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9).alias("same"))
-            .groupBy("a", "b").agg(F.max("same").alias("same")))
+            .select(*pairs.columns, (shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9).alias("same"))
+            .groupBy(*pairs.columns).agg(F.max("same").alias("same")))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,11 +215,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
         *[F.first(c).alias(c) for c in ("size", "mark", "prefix")]), "distinct-line-sets")
 
     words = sets.where("size(prefix) > 0").select("first", "size", "mark", F.posexplode("prefix").alias("at", "word"))
-    earliest = _write(_candidates(words, words, similarity).groupBy("b").agg(F.min("a").alias("a")), "line-pairs")
-    compared = _write(_compared(earliest, texts, order, similarity, id_type), "compared-line-pairs")
-    open_sets = compared.where("NOT same").select(F.col("b").alias("first"))
-    others = _write(_candidates(words, words.join(open_sets, "first", "left_semi"), similarity).distinct(), "other-line-pairs")
-    matches = (compared.unionByName(_compared(others, texts, order, similarity, id_type)).where("same")
+    near = _write(_candidates(words, words, similarity).groupBy("b", F.pmod(F.xxhash64("a"), F.lit(CLASSES)).alias("class")).agg(
+        F.min("a").alias("a"), F.max("a").alias("last")).drop("class"), "line-pairs")
+    compared = _write(_compared(near, texts, order, similarity, id_type), "compared-line-pairs")
+    # Open: an earlier match than the one found may stand behind the first of a class.
+    open_sets = (compared.groupBy(F.col("b").alias("first"))
+                 .agg(F.min(F.when(F.col("same"), F.col("a"))).alias("found"),
+                      F.min(F.when(~F.col("same") & (F.col("a") < F.col("last")), F.col("a"))).alias("behind"))
+                 .where("behind IS NOT NULL AND (found IS NULL OR behind < found)").select("first"))
+    open_words = _write(words.join(_write(open_sets, "open-lines"), "first", "left_semi"), "open-line-words")
+    others = _write(_candidates(words, open_words, similarity).distinct(), "other-line-pairs")
+    matches = (compared.drop("last").unionByName(_compared(others, texts, order, similarity, id_type)).where("same")
                .groupBy(F.col("b").alias("first")).agg(F.min("a").alias("earlier")))
 
     # A set's first line goes if an earlier set matches; its other lines go in any case.

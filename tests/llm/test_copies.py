@@ -60,6 +60,18 @@ def test_benchmark_copies(spark):
     assert decontamination.find_benchmark_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_lines_behind_the_first_of_a_class_are_found(spark, monkeypatch):
+    """With one class, a line's earliest match often stands behind an earlier line that is only nearly similar."""
+    monkeypatch.setattr(line_dedup, "CLASSES", 1)
+    words = [f"word{i}" for i in range(20)]
+    r = np.random.default_rng(4)
+    lines = [" ".join(w if i not in r.choice(20, 2, replace=False) else f"other{n}x{i}" for i, w in enumerate(words)) for n in range(40)]
+    got = {r["doc_id"]: r["first_id"] for r in line_dedup.repeated_lines(documents(spark, [(i, x, "s") for i, x in enumerate(lines)])).collect()}
+    sets = [set(x.split()) for x in lines]
+    expected = {n: next((m for m in range(n) if len(sets[m] & s) >= 0.8 * len(sets[m] | s)), None) for n, s in enumerate(sets)}
+    assert got == {n: m for n, m in expected.items() if m is not None} and len(set(got.values())) > 1
+
+
 def test_repeated_lines_match_all_pairs(spark):
     lines = [prose(i, 12) for i in range(12)]
     lines += [edited(x, 3) for x in lines[:6]] + [edited(x, 3, 4, 5, 6) for x in lines[6:]] + ["home about", "", "a b c d", "a b c d e"]
