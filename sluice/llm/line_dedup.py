@@ -36,6 +36,8 @@ from sluice.sources.tables import read_table
 GROUP_BITS = 20
 #: Texts and bytes handled at a time.
 TEXTS_AT_A_TIME, WINDOW = 32, 1 << 18
+#: Spark's setting to remove shuffle files when a query ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Earlier lines that a line is compared with at first.
 CLASSES = 64
 
@@ -123,9 +125,15 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a table and read it again. The shuffle files behind it go as soon as it is written."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.parquet(path)
 
 
 def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
