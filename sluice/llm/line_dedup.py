@@ -9,8 +9,8 @@ A line is the set of its words. Two lines match when the Jaccard similarity of t
 3. The **length filter** drops pairs whose sizes differ too much, the **positional filter** those that
    have too few words left after the shared one. A 64-bit mark of each set (bit ``h % 64`` toggled for every
    word hash ``h``) drops most chance meetings: two marks differ in no more bits than the sets in words.
-4. The sets that pass the filters with a later set are dealt into 64 classes, and the later set is compared, by
-   its whole words, with the earliest of each class. So a large group of near copies makes at most 64 pairs a
+4. The sets that pass the filters with a later set are dealt into 4 classes, and the later set is compared, by
+   its whole words, with the earliest of each class. So a large group of near copies makes at most 4 pairs a
    line. Sets whose earliest match this leaves open are compared with all that pass.
 
 Words are 64-bit hashes whose order is the order of rarity (:func:`rarity_order`).
@@ -39,7 +39,7 @@ TEXTS_AT_A_TIME, WINDOW = 32, 1 << 18
 #: Spark's setting to remove shuffle files when a query ends.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Earlier lines that a line is compared with at first.
-CLASSES = 64
+CLASSES = 4
 
 _BASE = 0x9E3779B97F4A7C15
 
