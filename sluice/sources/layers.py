@@ -112,9 +112,23 @@ def write_layer(df: DataFrame, path: str, meta: Mapping | None = None, partition
     return version
 
 
+def _is_plain_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet data lies at the path itself: a file, part files, or ``column=value`` folders."""
+    fs, folder, _ = _fs(spark, path)
+    if not fs.exists(folder):
+        return False
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return any(n.endswith(".parquet") or ("=" in n and not n.startswith(("_", "."))) for n in names)
+
+
 def read_layer(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
-    """Read the newest committed version of a layer (or a named one)."""
+    """Read the newest committed version of a layer (or a named one).
+
+    A folder without commits that holds ordinary Parquet data, written by any other tool, is read as it is.
+    """
     chosen = version or current_version(spark, path)
+    if chosen is None and _is_plain_parquet(spark, path):
+        return spark.read.parquet(path)
     if chosen is None:
         raise FileNotFoundError(f"layer has no committed version: {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{chosen}")

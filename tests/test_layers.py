@@ -137,3 +137,17 @@ def test_day_partitioned_items_replace_only_present_days(spark, tmp_path):
     assert sorted(r.order_item_id for r in read_items_days(spark, path, ["2024-01-01"]).collect()) == [1, 2]
     assert sorted(p.name for p in (tmp_path / "items").iterdir() if p.name.startswith("event_day=")) == [
         "event_day=2024-01-01", "event_day=2024-01-02"]
+
+
+def test_ordinary_parquet_folders_are_layers(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, kind string")
+    rows.write.parquet(str(tmp_path / "bronze" / "plain"))
+    rows.write.partitionBy("kind").parquet(str(tmp_path / "bronze" / "by_kind"))
+    for name in ("plain", "by_kind"):
+        found = layer_scan(spark, DatasetLayers.under(str(tmp_path), name), "bronze")
+        assert sorted(tuple(r) for r in found.select("id", "kind").collect()) == [(1, "a"), (2, "b")]
+    # A first write that never committed stays invisible.
+    with pytest.raises(InterruptedError):
+        write_layer(rows, str(tmp_path / "half"), fail_before_commit=True)
+    with pytest.raises(FileNotFoundError):
+        read_layer(spark, str(tmp_path / "half"))
