@@ -2,8 +2,8 @@
 
 Done as a grouped ``max``/``min`` over a struct that starts with the order columns and carries the
 wanted columns after them. That is a plain aggregation: Spark combines rows map-side before the
-shuffle, so a key holding a third of all rows costs one buffer per task, not one giant task,
-and no window sort is needed.
+shuffle, so a key holding a third of all rows costs one buffer per task, not one giant task.
+Spark sorts by key where the carried columns have no fixed width, such as text.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """The ingestion jobs: bronze ingest, silver refine (with quarantine and reject gate), refresh-all.
 
-Silver refine plan: one scan of bronze, the checks as one tagged table (one shuffle for the
-unique check, partially aggregated), persisted once; the reject counts, the quarantine write and
-the silver write all read that one table. Tagging is deterministic (explicit order plus the
+Silver refine plan: the checks give one tagged table, persisted once; the reject counts, the
+quarantine write and the silver write all read it. The unique check scans bronze a second time
+to find repeated keys. Tagging is deterministic (explicit order plus the
 scan's row identity), so a lost cached partition is recomputed to the same rows and no row can
 land in both outputs or in neither.
 """
