@@ -21,6 +21,10 @@ ORDER_STATUS_VALUES = {
 # Canonical gender for the short and long spellings of the customer export.
 GENDER_VALUES = {"m": "Male", "male": "Male", "f": "Female", "female": "Female"}
 
+# Canonical address type and country code for each accepted spelling.
+ADDRESS_TYPES = {"home": "Home", "office": "Office", "other": "Others", "others": "Others"}
+COUNTRY_CODES = {"norvania": "NV", "nv": "NV", "estmark": "EM", "em": "EM", "sudrelle": "SR", "sr": "SR"}
+
 # Yes/no spellings of flag columns, mapped to the words 'true' and 'false'.
 BOOLEAN_WORDS = {
     "true": "true", "yes": "true", "1": "true", "y": "true",

@@ -54,8 +54,8 @@ def normalize_email(df: DataFrame, column: str = "email") -> DataFrame:
     return _replace_columns(df, {column: normalize_email_value(qcol(column))})
 
 
-def parse_timestamps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the listed text columns into UTC timestamps (strict ISO shapes, else NULL).
+def parse_timestamps(df: DataFrame, columns: Sequence[str], formats: Sequence[str] = ()) -> DataFrame:
+    """Turn the listed text columns into UTC timestamps (strict ISO shapes or a declared format, else NULL).
 
     Missing columns are skipped; columns that already hold timestamps are left as they are.
     """
@@ -66,7 +66,7 @@ def parse_timestamps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             continue
         if isinstance(types[name], (T.TimestampType, T.TimestampNTZType)):
             continue
-        targets[name] = parse_timestamp(qcol(name))
+        targets[name] = parse_timestamp(qcol(name), formats)
     return _replace_columns(df, targets)
 
 
@@ -97,7 +97,7 @@ def step_from_dict(spec: Mapping) -> Step:
     """Build a step from a declarative dict; ``type`` selects it, the other keys are its arguments.
 
     ``{"type": "trim"}``, ``{"type": "email_normalizer", "column": "email"}``,
-    ``{"type": "date_normalizer", "columns": [...]}``,
+    ``{"type": "date_normalizer", "columns": [...], "formats": ["dd/MM/yyyy HH:mm"]}`` (formats are optional),
     ``{"type": "standardization", "mappings": {column: {spelling: value}}}``.
     """
     if "type" not in spec:
@@ -112,7 +112,8 @@ def step_from_dict(spec: Mapping) -> Step:
         return lambda df: normalize_email(df, column)
     if kind == "date_normalizer":
         columns = list(args.get("columns", []))
-        return lambda df: parse_timestamps(df, columns)
+        formats = list(args.get("formats", []))
+        return lambda df: parse_timestamps(df, columns, formats)
     if kind == "standardization":
         mappings = args.get("mappings", {})
         return lambda df: standardize_values(df, mappings)

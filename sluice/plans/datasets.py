@@ -8,7 +8,7 @@ unique check and only become equal in silver; callers who want cleaned keys trim
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -46,6 +46,43 @@ ORDER_ITEM_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+# The other exports, in delivered column order. Prices stay text: they are parsed where they are used.
+CATEGORY_SCHEMA = T.StructType([
+    T.StructField("category_id", T.LongType()),
+    T.StructField("category_name", T.StringType()),
+    T.StructField("parent_category_id", T.LongType()),
+    T.StructField("created_date", T.TimestampType()),
+    T.StructField("last_modified_date", T.TimestampType()),
+    T.StructField("is_active", T.BooleanType()),
+])
+PRODUCT_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("category_id", T.LongType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("price", T.StringType()),
+    T.StructField("listing_date", T.TimestampType()),
+    T.StructField("last_modified_date", T.TimestampType()),
+    T.StructField("is_active", T.BooleanType()),
+])
+ORDER_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_date", T.TimestampType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("order_value", T.StringType()),
+    T.StructField("last_modified_date", T.TimestampType()),
+])
+WISHLIST_SCHEMA = T.StructType([
+    T.StructField("wishlist_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("added_at", T.TimestampType()),
+    T.StructField("removed_at", T.TimestampType()),
+    T.StructField("is_active", T.BooleanType()),
+    T.StructField("note", T.StringType()),
+])
+
 CUSTOMER_DATES = ["signup_datetime", "date_of_birth", "last_modified_date"]
 
 
@@ -63,6 +100,8 @@ class DatasetSpec:
     steps: Sequence[Mapping] = field(default_factory=tuple)
     schema: T.StructType | None = None
     max_bad_records_percent: float | None = None
+    sep: str = ","
+    header: bool = True
 
 
 def customers_spec(order_by: Sequence[str] = ("landing_file", "line_no"),
@@ -99,6 +138,7 @@ def orders_spec() -> DatasetSpec:
             {"type": "date_normalizer", "columns": ["order_date", "last_modified_date"]},
             {"type": "standardization", "mappings": {"order_status": ORDER_STATUS_VALUES}},
         ),
+        schema=ORDER_SCHEMA,
     )
 
 
@@ -127,6 +167,7 @@ def products_spec() -> DatasetSpec:
             {"type": "trim"},
             {"type": "date_normalizer", "columns": ["listing_date", "last_modified_date"]},
         ),
+        schema=PRODUCT_SCHEMA,
     )
 
 
@@ -143,6 +184,7 @@ def categories_spec() -> DatasetSpec:
             {"type": "date_normalizer", "columns": ["created_date", "last_modified_date"]},
             {"type": "standardization", "mappings": {"is_active": {"true": "TRUE", "false": "FALSE"}}},
         ),
+        schema=CATEGORY_SCHEMA,
     )
 
 
@@ -155,6 +197,7 @@ def wishlist_spec() -> DatasetSpec:
             {"type": "unique", "keys": ["wishlist_id"], "order_by": []},
         ),
         steps=({"type": "trim", "columns": ["customer_id", "note"]},),
+        schema=WISHLIST_SCHEMA,
     )
 
 
@@ -162,3 +205,15 @@ def all_specs() -> list[DatasetSpec]:
     """Every configured dataset, in refresh order."""
     return [customers_spec(), categories_spec(), products_spec(), orders_spec(), order_items_spec(),
             wishlist_spec()]
+
+
+def delivered_spec(spec: DatasetSpec) -> DatasetSpec:
+    """The dataset as its export files bring it: of repeated keys the first line by file and line stays.
+
+    Value maps of columns that the schema already types are left out.
+    """
+    typed = {f.name for f in spec.schema.fields if not isinstance(f.dataType, T.StringType)}
+    checks = [{**c, "order_by": ["source_file", "line_no"]} if c["type"] == "unique" else c for c in spec.checks]
+    steps = [{**s, "mappings": {c: m for c, m in s["mappings"].items() if c not in typed}}
+             if s["type"] == "standardization" else s for s in spec.steps]
+    return replace(spec, checks=tuple(checks), steps=tuple(steps))

@@ -548,3 +548,53 @@ per AS (SELECT validation_reason, count(*) AS rejected_rows FROM tagged
 SELECT validation_reason, rejected_rows FROM per
 UNION ALL SELECT 'TOTAL', coalesce(sum(rejected_rows), 0) FROM per"""
 PRODUCTS_LAYER_SCAN_SQL = "SELECT * FROM catalog_products WHERE is_active = 'true'"
+
+# Every sold item meets the versions of its customer by their validity intervals.
+SALES_BY_CITY_SQL = f"""
+WITH {FACT_CTE}, history AS ({CUSTOMER_HISTORY_SQL})
+SELECT CAST(date_trunc('month', s.order_day) AS DATE) AS month, nullif(trim(h.city, ' '), '') AS city,
+       sum(s.line_amount) AS revenue, count(DISTINCT s.order_id) AS orders
+FROM sold s LEFT JOIN history h ON h.customer_id = s.customer_id AND h.valid_from <= s.created_at
+     AND (s.created_at < h.valid_to OR h.valid_to IS NULL)
+GROUP BY 1, 2"""
+
+# The first view keeps only rows known by the end of each item's day, then picks items and statuses anew.
+REVENUE_RESTATEMENT_SQL = f"""
+WITH {FACT_CTE},
+early AS (SELECT *, CAST(created_at AS DATE) AS day FROM order_lines
+          WHERE received_at < CAST(created_at AS DATE) + INTERVAL 1 DAY
+          QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY received_at) = 1),
+seen AS (SELECT e.*, oh.st FROM early e JOIN oh ON oh.order_id = e.order_id AND oh.st IS NOT NULL
+              AND (oh.modified_at IS NULL OR oh.modified_at < e.day + INTERVAL 1 DAY)
+         WHERE e.quantity >= 1 AND e.unit_price IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY order_item_id
+                                    ORDER BY modified_at DESC NULLS LAST, landing_file DESC, line_no DESC) = 1),
+both_views AS (
+  SELECT day AS order_day, CAST(quantity AS DOUBLE) * CAST(unit_price AS DOUBLE) * (1.0 - coalesce(discount_pct, 0.0) / 100.0)
+           AS first_amount, 0.0 AS final_amount, 1 AS first_item, 0 AS final_item
+  FROM seen WHERE st NOT IN ('Cancelled', 'Returned')
+  UNION ALL SELECT order_day, 0.0, line_amount, 0, 1 FROM sold)
+SELECT order_day, sum(first_amount) AS first_revenue, sum(final_amount) AS final_revenue,
+       sum(first_item) AS first_items, sum(final_item) AS final_items
+FROM both_views GROUP BY 1"""
+
+PUBLISH_GOLD_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS gold_layer, (SELECT count(*) FROM ({sql})) AS gold_rows" for layer, sql in {
+        "dim_categories": CATEGORY_PATHS_SQL, "dim_customers": CUSTOMER_CURRENT_UPSERT_SQL,
+        "dim_order_items": FACT_ORDER_ITEMS_SQL, "fact_orders": ORDER_CURRENT_STATUS_SQL,
+        "dim_products": DIM_PRODUCTS_SQL, "dim_wishlist": WISHLIST_CURRENT_SQL}.items())
+
+_ADDRESS_TYPE = ("CASE lower(trim(address_type, ' ')) WHEN 'home' THEN 'Home' WHEN 'office' THEN 'Office' "
+                 "WHEN 'other' THEN 'Others' WHEN 'others' THEN 'Others' END")
+_COUNTRY = ("CASE lower(trim(country, ' ')) WHEN 'norvania' THEN 'NV' WHEN 'nv' THEN 'NV' WHEN 'estmark' THEN 'EM' "
+            "WHEN 'em' THEN 'EM' WHEN 'sudrelle' THEN 'SR' WHEN 'sr' THEN 'SR' END")
+ADDRESS_STANDARDIZATION_SQL = f"""
+WITH a AS (SELECT 'shoppers' AS source_table, landing_file, line_no, customer_id, address_type, country FROM shoppers
+           UNION ALL SELECT 'address_book', landing_file, line_no, customer_id, address_type, country FROM address_book),
+m AS (SELECT *, {_ADDRESS_TYPE} AS t, {_COUNTRY} AS c FROM a)
+SELECT source_table, landing_file, line_no, customer_id, coalesce(t, address_type) AS address_type,
+       coalesce(c, country) AS country,
+       CASE WHEN t IS NULL AND NOT {blank('address_type')} AND c IS NULL AND NOT {blank('country')} THEN 'address_type, country'
+            WHEN t IS NULL AND NOT {blank('address_type')} THEN 'address_type'
+            WHEN c IS NULL AND NOT {blank('country')} THEN 'country' END AS unmapped
+FROM m"""

@@ -109,7 +109,7 @@ def refine(df: DataFrame, spec: DatasetSpec, layers: DatasetLayers, *, stop_afte
         total, rejected = int(row["total_rows"]), int(row["rejected_rows"])
         by_check = {c.reason: int(row[f"c{i}"]) for i, c in enumerate(checks)}
         passed = limit is None or 100 * rejected <= limit * total
-        q_version = write_layer(rejected_rows(tagged), quarantine_path)
+        q_version = layers.write(rejected_rows(tagged), "quarantine")
         if stop_after_quarantine:
             raise InterruptedError(f"stopped after the quarantine write of {spec.name}")
         result = RefineResult(spec.name, total, total - rejected, rejected, by_check, passed,
@@ -119,7 +119,7 @@ def refine(df: DataFrame, spec: DatasetSpec, layers: DatasetLayers, *, stop_afte
                 f"dataset {spec.name!r}: {rejected} of {total} rows rejected, above the limit of {limit}%", result
             )
         silver = cleanse_chain(valid_rows(tagged), list(spec.steps))
-        result.silver_version = write_layer(silver, silver_path)
+        result.silver_version = layers.write(silver, "silver")
         return result
     finally:
         tagged.unpersist()
@@ -181,15 +181,16 @@ def refresh_all(spark: SparkSession, bronze: Callable[[str], DataFrame], specs:
 def bronze_frame(spark: SparkSession, source: str | list[str], schema: T.StructType, *, sep: str = ",",
                  header: bool = True, batch_id: str | None = None, loaded_at: dt.datetime | None = None,
                  line_numbers: bool = False) -> DataFrame:
-    """Typed rows of the delivered files plus lineage columns (lazy; one stage, no shuffle
+    """Typed rows of the delivered files plus lineage columns (lazy; the rows are not shuffled
     unless line numbers are asked for)."""
     if line_numbers:
         df = csv_scan_numbered(spark, source, schema, sep=sep, header=header)
         df = lineage_columns(df, batch_id, loaded_at, source_file=F.col("source_file"))
         return df.select(*[f.name for f in schema.fields], "ingestion_timestamp", "source_file", "batch_id",
                          "line_no")
-    df = csv_scan(spark, source, schema, sep=sep, header=header, source_column=None)
-    return lineage_columns(df, batch_id, loaded_at)
+    df = csv_scan(spark, source, schema, sep=sep, header=header)
+    df = lineage_columns(df, batch_id, loaded_at, source_file=F.col("source_file"))
+    return df.select(*[f.name for f in schema.fields], "ingestion_timestamp", "source_file", "batch_id")
 
 
 def bronze_ingest(spark: SparkSession, source: str | list[str], schema: T.StructType, layers: DatasetLayers, *,

@@ -270,9 +270,8 @@ def silver_refine_wishlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, layers.path("silver"))
 
 
-def wishlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_saves(df: DataFrame) -> DataFrame:
     """Per customer key and product: the latest entry (ties to the larger id), if still open."""
-    df = wishlist_entries(spark, tables_dir)
     picked = pick_per_key(
         df, [customer_key().alias("customer_id"), F.col("product_id")],
         [F.col("added_at"), F.col("wishlist_id")], ["wishlist_id", "added_at", "removed_at"], latest=True,
@@ -282,6 +281,11 @@ def wishlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", "product_id", "wishlist_id", "added_at", F.col("saves").cast("bigint"))
 
 
+def wishlist_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer has saved now (see :func:`current_saves`)."""
+    return current_saves(wishlist_entries(spark, tables_dir))
+
+
 def _epoch_micros(c: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', CAST({c} AS TIMESTAMP_NTZ))")
 

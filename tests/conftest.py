@@ -17,7 +17,7 @@ if ROOT not in sys.path:
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 TABLES = ["shoppers", "landing_lines", "product_categories", "catalog_products", "order_headers", "order_lines",
-          "wishlist_entries"]
+          "wishlist_entries", "address_book", "export_lines"]
 
 
 def data_dir(name: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import types as T
 
 from sluice.plans.refine import bronze_frame
@@ -78,3 +79,26 @@ def test_bronze_frame_lineage(spark, tmp_path):
     assert {r.batch_id for r in rows} == {"b-1"}
     assert {r.ingestion_timestamp for r in rows} == {dt.datetime(2025, 1, 1, 12, 0)}
     assert all(r.source_file.endswith("a.csv") for r in rows)
+
+
+@pytest.mark.parametrize("scan", [csv_scan, csv_scan_numbered])
+def test_line_1_is_the_header_also_when_it_is_blank(spark, tmp_path, scan):
+    folder = write_file(tmp_path, "blank.csv", ["", "1,kept,2024-01-01,true,1", "2,kept,2024-01-01,true,2"])
+    write_file(tmp_path, "named.csv", LINES[:2])
+    write_file(tmp_path, "header_only.csv", LINES[:1])
+    rows = scan(spark, folder, SCHEMA).collect()
+    assert sorted((r.id, r.source_file.rsplit("/", 1)[1]) for r in rows) == [
+        ("1", "blank.csv"), ("1", "named.csv"), ("2", "blank.csv")]
+
+
+def test_numbers_are_read_strictly(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("price", T.DecimalType(12, 2))])
+    folder = write_file(tmp_path, "n.csv", ["id,price", '+12,"1,299.00"', " 7,5", "-3,two", "1.0,", "99999999999999999999,1"])
+    rows = [(r.id, None if r.price is None else float(r.price)) for r in csv_scan(spark, folder, schema).collect()]
+    assert sorted(rows, key=str) == sorted([(12, 1299.0), (None, 5.0), (-3, None), (None, None), (None, 1.0)], key=str)
+
+
+def test_an_empty_folder_gives_no_rows(spark, tmp_path):
+    (tmp_path / "none").mkdir()
+    assert csv_scan(spark, str(tmp_path / "none"), SCHEMA).count() == 0
+    assert csv_scan_numbered(spark, str(tmp_path / "none"), SCHEMA).count() == 0

@@ -151,3 +151,79 @@ def test_ordinary_parquet_folders_are_layers(spark, tmp_path):
         write_layer(rows, str(tmp_path / "half"), fail_before_commit=True)
     with pytest.raises(FileNotFoundError):
         read_layer(spark, str(tmp_path / "half"))
+
+
+def _values(spark, path):
+    return sorted(r[0] for r in read_layer(spark, path).collect())
+
+
+def test_layers_published_together_change_together_or_not_at_all(spark, tmp_path):
+    from sluice.sources.layers import PublishError, publish_together
+
+    folder = str(tmp_path / "gold")
+    write_layer(spark.range(1), f"{folder}/a")
+    publish_together(spark, folder, {"a": lambda: spark.range(2), "b": lambda: spark.range(3)})
+    assert (_values(spark, f"{folder}/a"), _values(spark, f"{folder}/b")) == ([0, 1], [0, 1, 2])
+
+    broken = {"a": lambda: spark.range(9), "b": lambda: spark.range(9).selectExpr("raise_error('no prices') AS id")}
+    with pytest.raises(PublishError, match="b: .*no prices") as failed:
+        publish_together(spark, folder, broken)
+    assert "a:" not in str(failed.value)
+    assert (_values(spark, f"{folder}/a"), _values(spark, f"{folder}/b")) == ([0, 1], [0, 1, 2])
+    assert len(list((tmp_path / "gold" / "a").glob("v_*"))) == 2  # nothing is left of the failed release
+
+    write_layer(spark.range(5), f"{folder}/a")  # a later write of one layer counts from then on
+    assert len(_values(spark, f"{folder}/a")) == 5 and len(_values(spark, f"{folder}/b")) == 3
+
+
+def test_plain_layers_hold_exactly_the_last_rows(spark, tmp_path):
+    layers = DatasetLayers.under(str(tmp_path), "items", plain=("silver",))
+    layers.write(spark.range(4), "silver")
+    own_rows = layer_scan(spark, layers, "silver")
+    layers.write(own_rows.where("id > 0"), "silver")  # may read the folder that it replaces
+    assert sorted(r.id for r in spark.read.parquet(layers.path("silver")).collect()) == [1, 2, 3]
+    # A job that died between the two renames leaves no folder; the next one puts the old rows back first.
+    (tmp_path / "silver" / "items").rename(tmp_path / "silver" / "_items.v_999999999999999_x.old")
+    layers.write(spark.range(1), "silver")
+    assert [r.id for r in spark.read.parquet(layers.path("silver")).collect()] == [0]
+
+
+def test_only_own_superseded_versions_are_removed(spark, tmp_path):
+    from sluice.sources.layers import remove_superseded
+
+    path = str(tmp_path / "layer")
+    foreign = tmp_path / "layer" / "v_000000000000001_other"
+    spark.range(7).write.parquet(str(foreign))
+    write_layer(spark.range(1), path)
+    write_layer(spark.range(2), path)
+    assert remove_superseded(spark, path) == [str(foreign)]
+    assert foreign.exists() and len(list((tmp_path / "layer").glob("v_*"))) == 2 and _values(spark, path) == [0, 1]
+
+
+def test_erasure_leaves_no_file_with_an_erased_customer(spark, tmp_path):
+    from sluice.plans.erasure import ErasureIncompleteError, erase_customers
+
+    (tmp_path / "requests").mkdir()
+    # Made-up requests: padded, repeated, blank and unknown ids.
+    (tmp_path / "requests" / "r.csv").write_text("customer_id,requested_at\n 7 ,2024-01-01\n7,2024-01-02\n ,x\n\n999,\n")
+    rows = spark.createDataFrame([("7", 1), (" 7", 2), ("77", 3), (None, 4), ("", 5)], "customer_id string, n int")
+    paths = {name: str(tmp_path / name) for name in ("customers", "orders", "rejected", "others")}
+    for name in ("customers", "orders", "rejected"):
+        write_layer(rows, paths[name])
+    write_layer(rows.where("n > 2"), paths["others"])
+
+    def erase():
+        return sorted(map(tuple, erase_customers(
+            spark, str(tmp_path / "requests"), {"customers": paths["customers"], "others": paths["others"]},
+            {"orders": paths["orders"]}, {"rejected": paths["rejected"]}).collect()))
+
+    assert erase() == [("customers", 5, 2, 3), ("orders", 5, 2, 5), ("others", 3, 0, 3)]
+    everything = spark.read.option("recursiveFileLookup", "true").parquet(*paths.values())
+    assert everything.where("trim(customer_id) = '7'").count() == 0 and everything.count() == 3 + 5 + 3 + 3
+    assert erase() == [("customers", 3, 0, 3), ("orders", 5, 0, 5), ("others", 3, 0, 3)]
+
+    foreign = f"{paths['customers']}/v_000000000000001_other"
+    rows.write.parquet(foreign)
+    with pytest.raises(ErasureIncompleteError) as left:
+        erase()
+    assert left.value.folders == [foreign] and left.value.report.count() == 3

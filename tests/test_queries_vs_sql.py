@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import customers, expected_sql as X, integrity, items, landing, operators, orders, products, sales
+from sluice.plans import (
+    addresses, customers, expected_sql as X, gold, history, integrity, items, landing, operators, orders, products, sales,
+)
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -66,6 +68,10 @@ CASES = [
     (operators.shoppers_reject_counts, X.SHOPPERS_REJECT_COUNTS_SQL),
     (operators.products_layer_scan, X.PRODUCTS_LAYER_SCAN_SQL),
     (products.layer_overwrite_roundtrip, X.PRODUCTS_LAYER_SCAN_SQL),
+    (history.sales_by_city_at_purchase, X.SALES_BY_CITY_SQL),
+    (history.revenue_restatement_daily, X.REVENUE_RESTATEMENT_SQL),
+    (gold.publish_gold_layers, X.PUBLISH_GOLD_SQL),
+    (addresses.customer_address_standardization, X.ADDRESS_STANDARDIZATION_SQL),
 ]
 
 

@@ -84,3 +84,19 @@ def test_walk_to_root_roots_dangling_and_cycles(spark):
     assert got[6].root_id is None and got[6].path is None and got[6].dangling_parent is False
     assert got[8].root_id is None
     assert sorted(got[3].ancestors) == [1, 2, 3]
+    assert sorted(got[8].ancestors) == [6, 7, 8]
+
+
+def test_walk_to_root_doubles_its_steps_on_a_long_chain(spark, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    rounds, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *a: rounds.append(1) or checkpoint(self, *a))
+    ring = [(2000 + i, 2000 + (i + 1) % 40, "r") for i in range(40)]
+    rows = [(i, i - 1 if i else None, f"n{i}") for i in range(1000)] + ring
+    df = spark.createDataFrame(rows, "id int, parent int, name string")
+    got = {r.id: r for r in walk_to_root(df, "id", "parent", "name", sep="/").collect()}
+    assert len(rounds) <= 12
+    assert all((got[i].root_id, got[i].depth) == (0, i) for i in range(1000))
+    assert got[999].path == "/".join(f"n{i}" for i in range(1000)) and sorted(got[999].ancestors) == list(range(1000))
+    assert got[2007].root_id is None and sorted(got[2007].ancestors) == [2000 + i for i in range(40)]
