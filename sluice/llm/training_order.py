@@ -36,12 +36,15 @@ SEPARATOR = "\0\0"
 ROUNDS = 4
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """The id of each token, by its bytes, from the content of a rank file."""
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+
+
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """A byte-level tokenizer from the content of a rank file."""
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={}, mergeable_ranks=read_ranks(ranks))
 
 
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
