@@ -24,6 +24,12 @@ DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_TIME_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a TIMESTAMP, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col(c) if isinstance(c, str) else c)
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+
+
 def parse_timestamp(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """Parse ISO-shaped text to a TIMESTAMP in UTC; NULL when the text is not such a date.
 

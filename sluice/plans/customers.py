@@ -185,6 +185,8 @@ def merge_customer_files(spark: SparkSession, rows: DataFrame, table: str, files
     done = {f for meta in delta_meta(spark, table).values() for f in meta.get("files", [])}
     names = [r[0] for r in rows.select("landing_file").distinct().orderBy("landing_file").collect()]
     pending = [n for n in names if n not in done]
+    if not names:  # an empty table is a table too
+        add_delta(current_customers(rows, keep_tiebreak=True).drop("version_count"), table, "no-files", {"files": []})
     runs = 0
     for start in range(0, len(pending), files_per_merge):
         if stop_after_merges is not None and runs >= stop_after_merges:
@@ -239,7 +241,7 @@ def customer_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, blanks, distinct values and length range (code points).
+    """Per column: rows, NULLs, blanks, distinct values and length range (code points), also for an empty table.
 
     The table is unpivoted to (column, text value) pairs and aggregated once; distinct counts
     use Spark's two-phase distinct aggregation, combined map-side per (column, value).
@@ -248,7 +250,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value")
     v = F.col("value")
-    return long.groupBy("column_name").agg(
+    profiled = long.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
         F.count_if(v.isNull()).cast("bigint").alias("null_count"),
         F.count_if(v.isNotNull() & (F.trim(v) == "")).cast("bigint").alias("blank_count"),
@@ -256,6 +258,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.min(F.char_length(v)).cast("int").alias("min_length"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
     )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(profiled, "column_name", "left").na.fill(
+        0, ["total_rows", "null_count", "blank_count", "distinct_count"])
 
 
 def column_profile_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,6 +383,11 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein(la, lb) / longest)
 
 
+def _block(*parts: Column) -> Column:
+    """A blocking key of several values, or NULL if any is missing: records don't meet over what neither has."""
+    return F.when(F.array_contains(F.array(*[F.coalesce(p, F.lit("")) for p in parts]), ""), F.lit(None)).otherwise(F.concat_ws("|", *parts))
+
+
 MATCH_THRESHOLD = 0.7
 
 
@@ -399,12 +409,10 @@ def duplicate_candidates(df: DataFrame) -> DataFrame:
         F.lower(F.trim("address")).alias("address"), normalize_email_value("email").alias("email"),
         normalize_phone("phone_number").alias("phone"),
         F.to_date(parse_timestamp("date_of_birth")).alias("born"),
-        F.concat_ws("|", F.soundex(F.trim("last_name")), F.lower(F.substring(F.trim("first_name"), 1, 1)),
-                    F.trim("postal_code")).alias("_b3"),
-        F.concat_ws("|", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
-                    F.lower(F.trim("city"))).alias("_b4"),
-        F.concat_ws("|", F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
-                    F.to_date(parse_timestamp("date_of_birth"))).alias("_b5"),
+        _block(F.soundex(F.trim("last_name")), F.lower(F.substring(F.trim("first_name"), 1, 1)), F.trim("postal_code")).alias("_b3"),
+        _block(F.lower(F.trim("first_name")), F.lower(F.trim("last_name")), F.lower(F.trim("city"))).alias("_b4"),
+        _block(F.lower(F.trim("first_name")), F.lower(F.trim("last_name")),
+               F.to_date(parse_timestamp("date_of_birth")).cast("string")).alias("_b5"),
     ).checkpoint()
     blocks = (
         records.select("key", F.concat(F.lit("e|"), "email").alias("block")).where(F.col("email") != "")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators.checks import (
     check_chain, reject_counts, required, rule, unique_check,
@@ -139,9 +140,12 @@ def write_items_by_day(df: DataFrame, path: str) -> None:
        .partitionBy("event_day").parquet(path))
 
 
-def read_items_days(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
-    """Read the day-partitioned layer; a day filter prunes folders at planning time."""
-    df = spark.read.parquet(path)
+def read_items_days(spark: SparkSession, path: str, days: list[str] | None = None,
+                    schema: T.StructType | None = None) -> DataFrame:
+    """Read the day-partitioned layer; a day filter prunes folders at planning time. A layer that may be empty
+    needs the ``schema`` of its rows."""
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, T.StructField("event_day", T.DateType())]))
+    df = reader.parquet(path)
     if days:
         df = df.where(F.col("event_day").isin([F.lit(d).cast("date") for d in days]))
     return df
@@ -153,7 +157,7 @@ def silver_order_items_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     kept = tagged.where(F.col("validation_reason").isNull()).drop("validation_reason")
     path = f"{work_dir(spark, 'silver_order_items_by_day')}/silver/order_items_by_day"
     write_items_by_day(kept, path)
-    return read_items_days(spark, path).select(*ITEM_COLUMNS, "event_day")
+    return read_items_days(spark, path, schema=kept.schema).select(*ITEM_COLUMNS, "event_day")
 
 
 # --------------------------------------------------------------------------- gold fact

@@ -161,17 +161,17 @@ def dim_products_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def root_category_model(labelled: DataFrame):
     """Multinomial logistic regression over the words of the product name (letters only,
     lower-cased, so case, padding and model numbers do not matter), trained with Spark ML's
-    distributed L-BFGS; returns the fitted pipeline. Regularisation keeps brand and model words,
+    distributed L-BFGS until it converges; returns the fitted pipeline. Regularisation keeps brand and model words,
     which occur in every category, from outweighing the category noun."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
 
     stages = [
         StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
@@ -181,7 +181,7 @@ def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus:
 
     Labels are the root names of products whose category exists; products whose id is a
     multiple of ``holdout_modulus`` are held out of training so the prediction can be scored
-    on them. ``labelled`` marks products that have a label.
+    on them. ``labelled`` marks products that have a label. Without any to learn from, nothing is predicted.
     """
     from pyspark.ml.feature import IndexToString
 
@@ -189,6 +189,8 @@ def impute_root_category(products: DataFrame, cats: DataFrame, holdout_modulus:
     text = F.lower(F.trim("product_name"))
     rows = products.join(named, "category_id", "left").select("product_id", "label_name", text.alias("text"))
     train = rows.where(F.col("label_name").isNotNull() & (F.col("product_id") % holdout_modulus != 0))
+    if train.isEmpty():
+        return rows.select("product_id", F.lit(None).cast("string").alias("predicted_root"), F.col("label_name").isNotNull().alias("labelled"))
     model = root_category_model(train)
     labels = model.stages[0].labels
     scored = model.transform(rows.withColumn("label_name", F.coalesce("label_name", F.lit(labels[0]))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.time import parse_timestamp
+from sluice.functions.time import parse_timestamp, utc_date
 from sluice.plans.items import order_lines
 from sluice.plans.orders import distinct_items, order_headers
 from sluice.plans.sales import sold_items, with_root_category
@@ -33,8 +33,8 @@ def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_daily_active_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct ordering customers per order day."""
-    day = F.to_date(parse_timestamp("order_date"))
+    """Estimated distinct ordering customers per UTC order day."""
+    day = utc_date(parse_timestamp("order_date"))
     rows = order_headers(spark, tables_dir).select(day.alias("order_day"), F.trim("customer_id").alias("_c"))
     rows = rows.where(F.col("order_day").isNotNull() & F.col("_c").isNotNull())
     return rows.groupBy("order_day").agg(

@@ -3,7 +3,7 @@
 The required check is per row; the unique check spans every file seen so far. Each micro-batch
 runs the batch checks (required, then the first passing row per exact customer id by
 (landing_file, line_no)); a kept row whose id was accepted by an earlier micro-batch becomes a
-duplicate instead. Accepted ids are recorded per micro-batch epoch, and kept rows (cleansed),
+duplicate instead. Accepted ids are recorded per micro-batch epoch and hash bucket, and kept rows (cleansed),
 rejects (raw, with reason) and counts per delivery day are written to that epoch's folders, so a
 batch replayed after a restart reads the same earlier state and rewrites the same rows.
 """
@@ -17,21 +17,18 @@ from pyspark.sql import types as T
 from sluice.operators.checks import duplicate_reason, required_check, unique_check
 from sluice.operators.cleanse import cleanse_chain
 from sluice.plans.datasets import customers_spec
-from sluice.streaming.runner import file_stream, read_epochs, read_epochs_before, run_until_done, write_epoch
+from sluice.streaming.runner import file_stream, read_epochs, read_keys_before, run_until_done, write_epoch, write_keys
 
 DUPLICATE_REASON = duplicate_reason(["customer_id"])
 REQUIRED_COLUMNS = ["customer_id", "first_name", "email"]
 ORDER = ["landing_file", "line_no"]
 
 
-def tag_customer_batch(spark: SparkSession, batch: DataFrame, accepted_dir: str, epoch_id: int) -> DataFrame:
+def tag_customer_batch(batch: DataFrame, accepted_dir: str, epoch_id: int) -> DataFrame:
     """One micro-batch with ``validation_reason`` set as if all earlier batches came first."""
     tagged = required_check(batch, REQUIRED_COLUMNS)
     tagged = unique_check(tagged, ["customer_id"], ORDER, row_id=ORDER)
-    accepted = read_epochs_before(spark, accepted_dir, epoch_id)
-    if accepted is None:
-        return tagged
-    earlier = accepted.select(F.col("customer_id").alias("_accepted"))
+    earlier = read_keys_before(batch, "customer_id", accepted_dir, epoch_id).withColumnRenamed("customer_id", "_accepted")
     joined = tagged.join(earlier, tagged["customer_id"] == earlier["_accepted"], "left")
     reason = F.col("validation_reason")
     return joined.withColumn(
@@ -52,10 +49,9 @@ def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructTyp
     steps = list(customers_spec().steps)
 
     def apply(raw: DataFrame, epoch_id: int) -> None:
-        batch = tag_customer_batch(spark, raw, f"{out_root}/_accepted", epoch_id).persist()
+        batch = tag_customer_batch(raw, f"{out_root}/_accepted", epoch_id).persist()
         try:
-            write_epoch(batch.where(F.col("validation_reason").isNull()).select("customer_id"),
-                        f"{out_root}/_accepted", epoch_id)
+            write_keys(batch.where(F.col("validation_reason").isNull()), "customer_id", f"{out_root}/_accepted", epoch_id)
             kept = cleanse_chain(batch.where(F.col("validation_reason").isNull()).drop("validation_reason"), steps)
             write_epoch(kept, f"{out_root}/silver", epoch_id)
             write_epoch(batch.where(F.col("validation_reason").isNotNull()), f"{out_root}/quarantine", epoch_id)

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from sluice.plans.datasets import ORDER_ITEM_SCHEMA
 from sluice.operators.latest import pick_per_key
 from sluice.plans.orders import line_amount
-from sluice.streaming.runner import file_stream, read_epochs, read_epochs_before, run_until_done, write_epoch
+from sluice.streaming.runner import (
+    file_stream, read_epochs, read_epochs_before, read_keys_before, run_until_done, write_epoch, write_keys,
+)
 
 DAY_US = 24 * 3_600_000_000
 LATE_REASON = "late over 24h"
@@ -51,22 +53,21 @@ def read_bronze_items(spark: SparkSession, bronze: str) -> DataFrame:
 # --------------------------------------------------------------------------- deduplication
 
 
-def new_first_deliveries(spark: SparkSession, batch: DataFrame, seen_dir: str, epoch_id: int) -> DataFrame:
+def new_first_deliveries(batch: DataFrame, seen_dir: str, epoch_id: int) -> DataFrame:
     """The first deliveries in a micro-batch of ids never seen in earlier batches.
 
     Within the batch the earliest delivery per id wins (a grouped minimum, combined map-side);
-    ids recorded by earlier batches are removed with an anti join against the seen-id table.
+    ids recorded by earlier batches are removed with an anti join against the seen ids of the batch's hash buckets.
     """
     cols = [c for c in batch.columns if c != "order_item_id"]
     firsts = pick_per_key(batch, ["order_item_id"], [F.col("received_at")], cols, latest=False)
-    seen = read_epochs_before(spark, seen_dir, epoch_id)
-    return firsts if seen is None else firsts.join(seen, "order_item_id", "left_anti")
+    return firsts.join(read_keys_before(batch, "order_item_id", seen_dir, epoch_id), "order_item_id", "left_anti")
 
 
-def _record_firsts(spark: SparkSession, batch: DataFrame, state: str, epoch_id: int) -> DataFrame:
+def _record_firsts(batch: DataFrame, state: str, epoch_id: int) -> DataFrame:
     """Compute and persist this batch's new first deliveries and record their ids as seen."""
-    new = new_first_deliveries(spark, batch, state, epoch_id).persist()
-    write_epoch(new.select("order_item_id"), state, epoch_id)
+    new = new_first_deliveries(batch, state, epoch_id).persist()
+    write_keys(new, "order_item_id", state, epoch_id)
     return new
 
 
@@ -77,7 +78,7 @@ def dedupe_items(spark: SparkSession, source: str, out: str, checkpoint: str, fi
     stream = file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        new = _record_firsts(spark, batch, f"{out}/_seen", epoch_id)
+        new = _record_firsts(batch, f"{out}/_seen", epoch_id)
         try:
             write_epoch(new, f"{out}/items", epoch_id)
         finally:
@@ -118,7 +119,7 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
     stream = file_stream(spark, source, ORDER_ITEM_SCHEMA, files_per_batch)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        firsts = _record_firsts(spark, batch, f"{out_root}/_seen", epoch_id)
+        firsts = _record_firsts(batch, f"{out_root}/_seen", epoch_id)
         delayed = firsts.withColumn("_delay", _delay_us())
         late = delayed.where(F.col("_delay") > limit).drop("_delay")
         counted = delayed.where(

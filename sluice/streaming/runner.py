@@ -11,10 +11,14 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Hash buckets of the keys that a stream has accepted. Changing it needs a new state folder.
+KEY_BUCKETS = 64
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """New Parquet files of ``path`` as a stream, oldest first, ``files_per_batch`` per batch."""
@@ -35,25 +39,52 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path).drop("epoch")
 
 
+def _epochs(spark: SparkSession, path: str, before: int) -> list[str]:
+    """The folders of the micro-batches before ``before``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return [n for n in names if n.startswith("epoch=") and int(n[6:]) < before]
+
+
 def read_epochs_before(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
     """Rows written by micro-batches before ``epoch_id`` (partition-pruned), or None if none.
 
     Keyed state kept this way is replay-safe: a batch that is run again after a crash reads the
     same earlier epochs and rewrites its own folder, whatever it had written before."""
-    from pyspark.sql import functions as F
-
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    earlier = [s.getPath().getName() for s in fs.listStatus(hpath)
-               if s.getPath().getName().startswith("epoch=") and int(s.getPath().getName()[6:]) < epoch_id]
-    if not earlier:
+    if not _epochs(spark, path, epoch_id):
         return None
     return spark.read.parquet(path).where(F.col("epoch") < epoch_id).drop("epoch")
 
 
+def _key_bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def write_keys(df: DataFrame, key: str, path: str, epoch_id: int) -> None:
+    """Record the keys that a micro-batch has accepted, in one folder per hash bucket."""
+    keys = df.select(f"`{key}`").withColumn("bucket", _key_bucket(key)).hint("rebalance", "bucket")
+    keys.write.mode("overwrite").partitionBy("bucket").parquet(f"{path.rstrip('/')}/epoch={epoch_id:012d}")
+
+
+def read_keys_before(batch: DataFrame, key: str, path: str, epoch_id: int) -> DataFrame:
+    """Keys accepted by micro-batches before ``epoch_id`` that the batch may repeat.
+
+    Only the buckets into which the batch's own keys fall are read.
+    """
+    spark = batch.sparkSession
+    schema = T.StructType([T.StructField(key, batch.schema[key].dataType), T.StructField("bucket", T.IntegerType()),
+                           T.StructField("epoch", T.LongType())])
+    if not _epochs(spark, path, epoch_id):
+        return spark.createDataFrame([], schema).select(f"`{key}`")
+    buckets = [r[0] for r in batch.select(_key_bucket(key)).distinct().collect()]  # at most one row per bucket
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.where((F.col("epoch") < epoch_id) & F.col("bucket").isin(buckets)).select(f"`{key}`")
+
+
 def run_until_done(make_writer: Callable[[], DataStreamWriter], stop_after_batches: int | None = None) -> None:
     """Process everything available. With ``stop_after_batches`` the query is first stopped once
     that many micro-batches completed and then restarted from its checkpoint, as after a crash

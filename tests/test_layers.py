@@ -227,3 +227,41 @@ def test_erasure_leaves_no_file_with_an_erased_customer(spark, tmp_path):
     with pytest.raises(ErasureIncompleteError) as left:
         erase()
     assert left.value.folders == [foreign] and left.value.report.count() == 3
+
+
+def test_compaction_rewrites_only_buckets_with_new_rows(spark, tmp_path):
+    from sluice.sources.merged import UpsertRule, add_delta, base_buckets, compact, read_merged
+
+    rule, table = UpsertRule(keys=["k"], order=["t"]), str(tmp_path / "t")
+    add_delta(spark.range(500).selectExpr("id AS k", "1 AS t"), table, "one")
+    compact(spark, table, rule)
+    first = base_buckets(spark, table)
+    add_delta(spark.createDataFrame([(7, 2), (900, 2)], "k long, t int"), table, "two")
+    compact(spark, table, rule)
+    second = base_buckets(spark, table)
+    changed = {b for b in second if second[b] != first.get(b)}
+    assert len(first) > 50 and 1 <= len(changed) <= 2
+    # Buckets that weren't touched are the same files; the whole table is right.
+    assert {r.k: r.t for r in read_merged(spark, table, rule).collect()} == {i: 1 for i in range(500)} | {7: 2, 900: 2}
+    add_delta(spark.createDataFrame([], "k long, t int"), table, "three")
+    compact(spark, table, rule)
+    assert base_buckets(spark, table) == second and read_merged(spark, table, rule).count() == 501
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    from sluice.streaming.runner import read_keys_before, write_keys
+
+    state = str(tmp_path / "seen")
+    write_keys(spark.range(300), "id", state, 0)
+    write_keys(spark.range(0), "id", state, 1)
+    batch = spark.createDataFrame([(5,), (1000,)], "id long")
+    own = {f.split("bucket=")[1].split("/")[0] for f in
+           read_keys_before(batch, "id", state, 2).selectExpr("_metadata.file_path AS f").toPandas()["f"]}
+    assert len(own) <= 2
+    # Deliberately spoilt for the test: reading any file of another bucket would fail.
+    for file in tmp_path.glob("seen/epoch=*/bucket=*/*.parquet"):
+        if file.parent.name.split("=")[1] not in own:
+            file.write_bytes(b"not parquet")
+            (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    assert 5 in {r.id for r in read_keys_before(batch, "id", state, 2).collect()}
+    assert read_keys_before(batch, "id", state, 0).count() == 0
