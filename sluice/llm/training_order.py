@@ -5,7 +5,8 @@
 2. Sequences are numbered from 0 to ``n - 1``. A keyed Feistel network permutes the numbers: four rounds
    over the next even power of two, applied again while the result is ``n`` or more (cycle-walking).
    So every sequence has its own slot, with no shuffled list to keep, and any slot can be traced back.
-3. Slots are dealt to shards by range and written in order. A record is ``length`` ids and a zero, as
+3. Slots are dealt to shards by range and written in order, in two waves, so that at most half of the tokens lie in
+   shuffle files at a time. A record is ``length`` ids and a zero, as
    little-endian 16-bit numbers, so slot ``s`` starts at byte ``(s % per_shard) * stride`` of shard
    ``s // per_shard``: a reader seeks to where it stopped.
 
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.line_dedup import CLEAN_UP
 from sluice.session import work_dir
 from sluice.sources.tables import read_table
 
@@ -34,6 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SEPARATOR = "\0\0"
 ROUNDS = 4
+WAVES = 2
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -133,10 +136,19 @@ def write_training_order(docs: DataFrame, path: str, ranks: bytes, length: int =
 
     placed = sequences.join(F.broadcast(offsets), "task").withColumn("slot", slot(F.col("offset") + F.col("number")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
-    shards = max(-(-n // per_shard), 1)
-    (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-     .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").drop("slot")
-     .write.partitionBy("shard").option("lineSep", SEPARATOR).text(path))
+    shards = -(-n // per_shard)
+    wave = max(-(-shards // WAVES), 1)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        for first in range(0, shards, wave):
+            part = placed.where(F.col("shard").between(first, first + wave - 1))
+            (part.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+             .repartitionById(min(wave, shards - first), (F.col("shard") - first).cast("int"))
+             .sortWithinPartitions("shard", "slot").drop("slot")
+             .write.mode("append").partitionBy("shard").option("lineSep", SEPARATOR).text(path))
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     stride = 2 * length + len(SEPARATOR)
     return placed.select("slot", "shard", (F.col("slot") % per_shard * stride).alias("byte_offset"), "pieces")
 
