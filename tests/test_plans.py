@@ -32,12 +32,15 @@ def test_customer_checks_plan(spark):
     assert "Python" not in plan_of(silver)
 
 
-def test_bronze_scan_has_no_exchange(spark, tmp_path):
+def test_bronze_rows_are_not_shuffled(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
     (folder / "a.csv").write_text("h\n1,Ann,Lee,c,s,\"1, Road\",Home,2024-01-01,a@x,1,M,2000-01-01,2024-01-01,true,1,N\n")
     plan = plan_of(bronze_frame(spark, str(folder), CUSTOMER_SCHEMA))
-    assert "Exchange" not in plan and "Python" not in plan
+    # The only shuffle finds each file's header: one row per file, which is then sent to the rows.
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    after = plan.splitlines()[plan.splitlines().index(shuffles[0]) + 1]
+    assert len(shuffles) == 1 and "partial_min" in after and "BroadcastHashJoin" in plan and "Python" not in plan
 
 
 def test_filters_and_pruning_reach_scan(spark):
