@@ -4,14 +4,14 @@ A line is the set of its words. Two lines match when the Jaccard similarity of t
 ``similarity``. All matches are found without comparing all lines:
 
 1. Lines with equal sets are one set from here on, so a line that stands in many documents costs one row.
-2. Each set is ordered by rarity, rarest word first. Two sets can only match if they share a word of their
-   **prefix**, the first ``n - ceil(similarity * n) + 1`` words of ``n``.
-3. The **length filter** drops pairs whose sizes differ too much, the **positional filter** those that
-   have too few words left after the shared one. A 64-bit mark of each set (bit ``h % 64`` toggled for every
-   word hash ``h``) drops most chance meetings: two marks differ in no more bits than the sets in words.
-4. The sets that pass the filters with a later set are dealt into 4 classes, and the later set is compared, by
-   its whole words, with the earliest of each class. So a large group of near copies makes at most 4 pairs a
-   line. Sets whose earliest match this leaves open are compared with all that pass.
+2. Each set is ordered by rarity, rarest word first. Its **prefix** is the first ``2 * (1 - similarity) * n + 1``
+   pairs of neighbours in this order, of ``n`` words. Two sets that match share such a pair: a word that only one
+   of them has separates at most two pairs, so one more pair than that is left. Few other sets share one.
+3. Sets that share a pair form a group. Each is compared with the earliest of its groups only, which takes one
+   comparison a row however large the group. The **length filter** drops pairs whose sizes differ too much,
+   the **positional filter** those that have too few words before and after the shared pair.
+4. An earlier match than the one found can only stand behind a group's earliest set that does not match. Where
+   there is such a set, the members between it and the match found are compared, too.
 
 Words are 64-bit hashes whose order is the order of rarity (:func:`rarity_order`).
 """
@@ -25,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.texts import words_and_lines
@@ -38,8 +38,8 @@ GROUP_BITS = 20
 TEXTS_AT_A_TIME, WINDOW = 32, 1 << 18
 #: Spark's setting to remove shuffle files when a query ends.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-#: Earlier lines that a line is compared with at first.
-CLASSES = 4
+#: Below this similarity, short lines can match without a common pair of neighbours.
+LEAST_SIMILARITY = 0.7
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -136,8 +136,21 @@ def _write(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
-    """Every line that has words, with a key of its set, the set's size and mark, and the words of its prefix."""
+def neighbour_pairs(words: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """48-bit hashes of the pairs in each set's prefix, and how many each set has.
+
+    Sets too small to differ in a word and still match have none, as they have no other set to meet.
+    """
+    starts = np.cumsum(sizes) - sizes
+    counts = np.minimum(np.floor(2 * (1 - similarity) * sizes + 1e-9).astype(np.int64) + 1, sizes - 1)
+    counts[(sizes + 1) * (1 - similarity) < 1 - 1e-9] = 0
+    at = np.flatnonzero(np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(counts, sizes))
+    pairs = (words[at] * np.uint64(_BASE) ^ words[at + 1]) * np.uint64(0xD6E8FEB86659FD93)
+    return ((pairs ^ (pairs >> np.uint64(32))) * np.uint64(_BASE) >> np.uint64(16)).view(np.int64), counts
+
+
+def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type: str, with_pairs: bool) -> DataFrame:
+    """Every line that has words, with a key of its set and, if wanted, the set's size and prefix."""
 
     def work(batches):
         for part in _parts(batches):
@@ -147,34 +160,65 @@ def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type:
                 continue
             ends = np.cumsum([t.count("\n") + 1 for t in own])
             docs = np.searchsorted(ends, numbers, "right")
-            starts, raw = np.cumsum(sizes) - sizes, words.tobytes()
-            keys = [xxhash.xxh128_digest(raw[a:z]) for a, z in zip((starts * 8).tolist(), ((starts + sizes) * 8).tolist())]
-            marks = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts)
-            # A set too small to differ in a word and still match has no other set to meet.
-            prefixes = np.where(sizes + 1 >= 1 / (1 - similarity) - 1e-9 if similarity < 1 else False,
-                                sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1, 0)
-            in_prefix = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(prefixes, sizes)
-            # Half of the hash is enough to meet by: whole words are compared later.
-            short = (words[in_prefix] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(docs)), pa.array((numbers - np.concatenate(([0], ends))[docs]).astype(np.int32)),
-                 pa.array(keys, pa.binary()), pa.array(sizes.astype(np.int32)), pa.array(marks.view(np.int64)), _lists(short, prefixes)],
-                ["id", "line", "key", "size", "mark", "prefix"])
+            cuts, raw = (np.concatenate(([0], np.cumsum(sizes))) * 8).tolist(), words.tobytes()
+            columns = {"id": part.column("id").take(pa.array(docs)),
+                       "line": pa.array((numbers - np.concatenate(([0], ends))[docs]).astype(np.int32)),
+                       "key": pa.array([xxhash.xxh128_digest(raw[a:z]) for a, z in zip(cuts, cuts[1:])], pa.binary())}
+            if with_pairs:
+                columns |= {"size": pa.array(sizes.astype(np.int32)), "pairs": _lists(*neighbour_pairs(words, sizes, similarity))}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return texts.mapInArrow(work, f"id {id_type}, line int, key binary" + ", size int, pairs array<long>" * with_pairs)
 
-    return texts.mapInArrow(work, f"id {id_type}, line int, key binary, size int, mark long, prefix array<int>")
 
+def _may_match(a: str, b: str, similarity: float) -> Column:
+    """Length and positional filter for two sets that share the pair at their places ``at``."""
+    a_size, b_size, a_at, b_at = (F.col(f"{side}{c}") for c in ("size", "at") for side in (a, b))
+    most = F.least(a_at, b_at) + F.least(a_size - a_at, b_size - b_at)
+    return ((F.least(a_size, b_size) >= F.greatest(a_size, b_size) * similarity - 1e-9)
+            & (most >= (a_size + b_size) * (similarity / (1 + similarity)) - 1e-9))
 
-def _candidates(words: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a set ``a`` and a later set ``b`` that share a word of their prefixes and pass the filters."""
-    a, b = words.alias("a"), later.alias("b")
-    sizes = F.col("a.size") + F.col("b.size")
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    # The mark comes first: it is cheap and drops nearly all pairs that meet by chance.
-    may_match = ((F.bit_count(F.col("a.mark").bitwiseXOR(F.col("b.mark"))) <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-9)
-                 & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
-                 & (left >= sizes * (similarity / (1 + similarity)) - 1e-9)
-                 & (F.col("a.first") < F.col("b.first")))
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & may_match).select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
+
+def _with_earliest(members: DataFrame, id_type: str) -> DataFrame:
+    """Every set that shares a ``pair`` with an earlier one, with the earliest set of that pair (``e_id`` and so on).
+
+    Rows are dealt by ranges of pair and place, so a group with a large part of all rows is split among tasks. Each
+    task names the earliest set of its part; those at the borders between tasks are then put right.
+    """
+    names = ["pair", "id", "line", "size", "at"]
+
+    def work(batches):
+        earliest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new_task = earliest is None
+            table = pa.Table.from_batches([batch] if new_task else [earliest, batch]).combine_chunks()
+            pairs = table.column("pair").to_numpy()
+            starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+            first = np.repeat(starts, np.diff(np.append(starts, len(pairs))))
+            later = np.flatnonzero(first != np.arange(len(pairs)))
+            if new_task:
+                yield row(table, np.array([0]), np.array([0]), True)
+            if len(later):
+                yield row(table, later, first[later], False)
+            earliest = table.slice(first[-1], 1).to_batches()[0]
+        if earliest is not None:
+            yield row(pa.Table.from_batches([earliest]), np.array([0]), np.array([0]), True)
+
+    def row(table, own, first, border):
+        mine, other = table.take(pa.array(own)), table.select(names[1:]).take(pa.array(first))
+        columns = [c.combine_chunks() for c in [*mine.columns, *other.columns]] + [pa.array(np.full(len(own), border))]
+        return pa.RecordBatch.from_arrays(columns, [*names, *[f"e_{c}" for c in names[1:]], "border"])
+
+    schema = f"id {id_type}, line int, size int, at int"
+    found = _write(members.select(*names).repartitionByRange("pair", "id", "line").sortWithinPartitions("pair", "id", "line")
+                   .mapInArrow(work, f"pair long, {schema}, e_{schema.replace(', ', ', e_')}, border boolean"), "line-groups")
+    # Two rows a task at most.
+    borders = found.where("border").groupBy("pair").agg(F.min(F.struct(*[f"e_{c}" for c in names[1:]])).alias("first"))
+    return (found.join(borders, "pair", "left")
+            .select(*names, *[F.coalesce(f"first.e_{c}", f"e_{c}").alias(f"e_{c}") for c in names[1:]])
+            .where("(e_id, e_line) < (id, line)"))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
@@ -213,43 +257,50 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     Lines count from 0 and are ordered by id, then by line; ``first_id`` and ``first_line`` name the earliest
     line that it matches. Lines without words, and so NULL and empty texts, match nothing. Rows with a
     NULL id take no part. In rows that repeat an id, lines with the same number are one line. An empty
-    table gives no rows. Columns besides the two named play no part.
+    table gives no rows. Columns besides the two named play no part. ``similarity`` is 0.7 or more.
     """
+    if not LEAST_SIMILARITY <= similarity <= 1:
+        raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to 1, not {similarity}")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     order, id_type = rarity_order(texts), docs.schema[id_col].dataType.simpleString()
-    lines = _write(_all_lines(texts, order, similarity, id_type), "line-sets")
-    sets = _write(lines.groupBy("key").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"),
-        *[F.first(c).alias(c) for c in ("size", "mark", "prefix")]), "distinct-line-sets")
-
-    words = sets.where("size(prefix) > 0").select("first", "size", "mark", F.posexplode("prefix").alias("at", "word"))
-    near = _write(_candidates(words, words, similarity).groupBy("b", F.pmod(F.xxhash64("a"), F.lit(CLASSES)).alias("class")).agg(
-        F.min("a").alias("a"), F.max("a").alias("last")).drop("class"), "line-pairs")
-    compared = _write(_compared(near, texts, order, similarity, id_type), "compared-line-pairs")
-    # Open: an earlier match than the one found may stand behind the first of a class.
-    open_sets = (compared.groupBy(F.col("b").alias("first"))
-                 .agg(F.min(F.when(F.col("same"), F.col("a"))).alias("found"),
-                      F.min(F.when(~F.col("same") & (F.col("a") < F.col("last")), F.col("a"))).alias("behind"))
-                 .where("behind IS NOT NULL AND (found IS NULL OR behind < found)").select("first"))
-    open_words = _write(words.join(_write(open_sets, "open-lines"), "first", "left_semi"), "open-line-words")
-    others = _write(_candidates(words, open_words, similarity).distinct(), "other-line-pairs")
-    matches = (compared.drop("last").unionByName(_compared(others, texts, order, similarity, id_type)).where("same")
+    lines = _write(_all_lines(texts, order, similarity, id_type, False), "lines")
+    sets = _write(_all_lines(texts, order, similarity, id_type, True).where("size(pairs) > 0").groupBy("key").agg(
+        F.min(F.struct("id", "line")).alias("first"), F.first("size").alias("size"), F.first("pairs").alias("pairs"))
+        .select("first.*", "size", "pairs"), "line-prefixes")
+    groups = _with_earliest(sets.select("id", "line", "size", F.posexplode("pairs").alias("at", "pair")), id_type)
+
+    a, b = F.struct(F.col("e_id").alias("id"), F.col("e_line").alias("line")), F.struct("id", "line")
+    near = _write(groups.groupBy(a.alias("a"), b.alias("b")).agg(F.min(_may_match("e_", "", similarity)).alias("may")), "line-pairs")
+    compared = _write(near.join(_compared(near.where("may").select("a", "b"), texts, order, similarity, id_type), ["a", "b"], "left")
+                      .select("a", "b", F.coalesce("same", F.lit(False)).alias("same")), "compared-line-pairs")
+    # Open: an earlier match than the one found may stand behind a group's earliest set.
+    open_sets = _write(compared.groupBy("b").agg(F.min(F.when(F.col("same"), F.col("a"))).alias("found"),
+                                                 F.min(F.when(~F.col("same"), F.col("a"))).alias("behind"))
+                       .where("behind IS NOT NULL AND (found IS NULL OR behind < found)")
+                       .select("b", F.coalesce("found", "b").alias("until")), "open-lines")
+    members = groups.select("pair", b.alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "at")])
+    open_members = groups.select("pair", b.alias("b"), "size", "at", a.alias("behind")).join(open_sets, "b").where("behind < until")
+    others = _write(members.join(open_members, "pair").where((F.col("a") < F.col("until")) & _may_match("a_", "", similarity))
+                    .select("a", "b").distinct(), "other-line-pairs")
+    matches = (compared.unionByName(_compared(others, texts, order, similarity, id_type)).where("same")
                .groupBy(F.col("b").alias("first")).agg(F.min("a").alias("earlier")))
 
     # A set's first line goes if an earlier set matches; its other lines go in any case.
-    decided = _write(sets.select("key", "first", "n").join(matches, "first", "left").where("n > 1 OR earlier IS NOT NULL")
+    decided = _write(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
+                     .join(matches, "first", "left").where("n > 1 OR earlier IS NOT NULL")
                      .select("key", F.coalesce("earlier", "first").alias("match")), "line-matches")
-    return (lines.select("id", "line", "key").join(decided, "key").where(F.struct("id", "line") > F.col("match"))
+    return (lines.join(decided, "key").where(F.struct("id", "line") > F.col("match"))
             .select(F.col("id").alias(id_col), "line", F.col("match.id").alias("first_id"), F.col("match.line").alias("first_line"))
             .distinct())
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the lines that :func:`repeated_lines` finds; a text may become empty."""
-    gone = repeated_lines(docs, similarity, id_col, text_col).groupBy(id_col).agg(F.collect_set("line").alias("_gone"))
-    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (x, i) -> NOT array_contains(_gone, i)), '\\n')")
-    return docs.join(gone, id_col, "left").withColumn(
-        text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).select(*[f"`{c}`" for c in docs.columns])
+    gone = "_".join(["gone", *docs.columns])  # longer than any column's name, so it clashes with none
+    found = repeated_lines(docs, similarity, id_col, text_col).groupBy(id_col).agg(F.collect_set("line").alias(gone))
+    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (x, i) -> NOT array_contains(`{gone}`, i)), '\\n')")
+    return docs.join(found, id_col, "left").withColumn(
+        text_col, F.when(F.col(f"`{gone}`").isNull(), F.col(text_col)).otherwise(kept)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

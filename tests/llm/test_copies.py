@@ -1,6 +1,9 @@
 """Near duplicates, benchmark copies and repeated lines, against comparisons of all pairs."""
 
+import random
+
 import numpy as np
+import pytest
 import xxhash
 
 from sluice.llm import decontamination, line_dedup, simhash
@@ -60,9 +63,8 @@ def test_benchmark_copies(spark):
     assert decontamination.find_benchmark_copies(docs, benchmark.limit(0)).count() == 0
 
 
-def test_lines_behind_the_first_of_a_class_are_found(spark, monkeypatch):
-    """With one class, a line's earliest match often stands behind an earlier line that is only nearly similar."""
-    monkeypatch.setattr(line_dedup, "CLASSES", 1)
+def test_lines_behind_the_earliest_of_a_group_are_found(spark):
+    """A line's earliest match often stands behind an earlier line that is only nearly similar."""
     words = [f"word{i}" for i in range(20)]
     r = np.random.default_rng(4)
     lines = [" ".join(w if i not in r.choice(20, 2, replace=False) else f"other{n}x{i}" for i, w in enumerate(words)) for n in range(40)]
@@ -72,6 +74,41 @@ def test_lines_behind_the_first_of_a_class_are_found(spark, monkeypatch):
     assert got == {n: m for n, m in expected.items() if m is not None} and len(set(got.values())) > 1
 
 
+@pytest.mark.parametrize("similarity, ranges", [(0.8, 8), (0.7, 1), (0.9, 40)])
+def test_earliest_match_of_edited_lines(spark, similarity, ranges):
+    """Words left out, put in and changed in lines of 3 to 40 words; groups of near copies lie across tasks."""
+    r, lines = random.Random(7), []
+    for n in (3, 4, 5, 8, 9, 13, 20, 40):
+        words = prose(n, n).split()
+        for _ in range(25):
+            line = list(words)
+            for _ in range(r.randint(0, 1 + n // 5)):
+                at = r.randrange(len(line))
+                line[at:at + r.randint(0, 1)] = [f"new{r.randrange(30)}"] * r.randint(0, 1)
+                line = line or ["left"]
+            lines.append(" ".join(line))
+    r.shuffle(lines)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["doc_id"]: r["first_id"] for r in line_dedup.repeated_lines(
+            documents(spark, [(i, x, "s") for i, x in enumerate(lines)]), similarity).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sets = [set(x.split()) for x in lines]
+    expected = {n: next((m for m in range(n) if len(sets[m] & s) >= similarity * len(sets[m] | s) - 1e-9), None) for n, s in enumerate(sets)}
+    assert got == {n: m for n, m in expected.items() if m is not None} and len(got) > 50
+
+
+def test_a_column_of_any_name_survives_line_removal(spark):
+    docs = spark.createDataFrame([(1, prose(1), "a"), (2, prose(1), "b")], "doc_id long, text string, _gone string")
+    left = line_dedup.without_repeated_lines(docs)
+    assert sorted(map(tuple, left.collect())) == [(1, prose(1), "a"), (2, "", "b")] and left.columns == docs.columns
+    assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_repeated_lines_match_all_pairs(spark):
     lines = [prose(i, 12) for i in range(12)]
     lines += [edited(x, 3) for x in lines[:6]] + [edited(x, 3, 4, 5, 6) for x in lines[6:]] + ["home about", "", "a b c d", "a b c d e"]
