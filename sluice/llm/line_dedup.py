@@ -9,7 +9,9 @@ A line is the set of its words. Two lines match when the Jaccard similarity of t
    of them has separates at most two pairs, so one more pair than that is left. Few other sets share one.
 3. Sets that share a pair form a group. Each is compared with the earliest of its groups only, which takes one
    comparison a row however large the group. The **length filter** drops pairs whose sizes differ too much,
-   the **positional filter** those that have too few words before and after the shared pair.
+   the **positional filter** those that have too few words before and after the shared pair. A 64-bit mark of each
+   set (bit ``h % 64`` toggled for every word hash ``h``) drops most chance meetings: two marks differ in no more
+   bits than the sets in words. What is left is compared by whole words.
 4. An earlier match than the one found can only stand behind a group's earliest set that does not match. Where
    there is such a set, the members between it and the match found are compared, too.
 
@@ -25,7 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.texts import words_and_lines
@@ -150,7 +152,7 @@ def neighbour_pairs(words: np.ndarray, sizes: np.ndarray, similarity: float) ->
 
 
 def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type: str, with_pairs: bool) -> DataFrame:
-    """Every line that has words, with a key of its set and, if wanted, the set's size and prefix."""
+    """Every line that has words, with a key of its set and, if wanted, the set's size, mark and prefix."""
 
     def work(batches):
         for part in _parts(batches):
@@ -165,27 +167,28 @@ def _all_lines(texts: DataFrame, order: np.ndarray, similarity: float, id_type:
                        "line": pa.array((numbers - np.concatenate(([0], ends))[docs]).astype(np.int32)),
                        "key": pa.array([xxhash.xxh128_digest(raw[a:z]) for a, z in zip(cuts, cuts[1:])], pa.binary())}
             if with_pairs:
-                columns |= {"size": pa.array(sizes.astype(np.int32)), "pairs": _lists(*neighbour_pairs(words, sizes, similarity))}
+                marks = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), np.cumsum(sizes) - sizes)
+                columns |= {"size": pa.array(sizes.astype(np.int32)), "mark": pa.array(marks.view(np.int64)),
+                            "pairs": _lists(*neighbour_pairs(words, sizes, similarity))}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return texts.mapInArrow(work, f"id {id_type}, line int, key binary" + ", size int, pairs array<long>" * with_pairs)
+    return texts.mapInArrow(work, f"id {id_type}, line int, key binary" + ", size int, mark long, pairs array<long>" * with_pairs)
 
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """Length and positional filter for two sets that share the pair at their places ``at``."""
-    a_size, b_size, a_at, b_at = (F.col(f"{side}{c}") for c in ("size", "at") for side in (a, b))
-    most = F.least(a_at, b_at) + F.least(a_size - a_at, b_size - b_at)
-    return ((F.least(a_size, b_size) >= F.greatest(a_size, b_size) * similarity - 1e-9)
-            & (most >= (a_size + b_size) * (similarity / (1 + similarity)) - 1e-9))
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """One row for each set that may have others to match, with a ``number`` in the order of their first lines."""
+    sets = lines.where("size(pairs) > 0").groupBy("key").agg(
+        F.min(F.struct("id", "line")).alias("first"), *[F.first(c).alias(c) for c in ("size", "mark", "pairs")])
+    return _write(sets.select("first.*", "key", "size", "mark", "pairs").repartitionByRange("id", "line")
+                  .sortWithinPartitions("id", "line").withColumn("number", F.monotonically_increasing_id()), "line-prefixes")
 
 
-def _with_earliest(members: DataFrame, id_type: str) -> DataFrame:
-    """Every set that shares a ``pair`` with an earlier one, with the earliest set of that pair (``e_id`` and so on).
+def _with_earliest(members: DataFrame, similarity: float) -> DataFrame:
+    """Every set that shares a ``pair`` with an earlier one, the ``earliest`` of that pair, and whether they ``may`` match.
 
-    Rows are dealt by ranges of pair and place, so a group with a large part of all rows is split among tasks. Each
+    Rows are dealt by ranges of pair and number, so a group with a large part of all rows is split among tasks. Each
     task names the earliest set of its part; those at the borders between tasks are then put right.
     """
-    names = ["pair", "id", "line", "size", "at"]
 
     def work(batches):
         earliest = None
@@ -193,62 +196,78 @@ def _with_earliest(members: DataFrame, id_type: str) -> DataFrame:
             if not batch.num_rows:
                 continue
             new_task = earliest is None
-            table = pa.Table.from_batches([batch] if new_task else [earliest, batch]).combine_chunks()
-            pairs = table.column("pair").to_numpy()
-            starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
-            first = np.repeat(starts, np.diff(np.append(starts, len(pairs))))
-            later = np.flatnonzero(first != np.arange(len(pairs)))
+            columns = [np.asarray(c) for c in batch.columns]
+            if not new_task:
+                columns = [np.concatenate(both) for both in zip(earliest, columns)]
+            starts = np.flatnonzero(np.concatenate(([True], columns[0][1:] != columns[0][:-1])))
+            first = np.repeat(starts, np.diff(np.append(starts, len(columns[0]))))
+            later = np.flatnonzero(first != np.arange(len(first)))
             if new_task:
-                yield row(table, np.array([0]), np.array([0]), True)
-            if len(later):
-                yield row(table, later, first[later], False)
-            earliest = table.slice(first[-1], 1).to_batches()[0]
+                yield rows([c[:1] for c in columns], [c[:1] for c in columns], True)
+            yield rows([c[later] for c in columns], [c[first[later]] for c in columns], False)
+            earliest = [c[first[-1]:first[-1] + 1] for c in columns]
         if earliest is not None:
-            yield row(pa.Table.from_batches([earliest]), np.array([0]), np.array([0]), True)
-
-    def row(table, own, first, border):
-        mine, other = table.take(pa.array(own)), table.select(names[1:]).take(pa.array(first))
-        columns = [c.combine_chunks() for c in [*mine.columns, *other.columns]] + [pa.array(np.full(len(own), border))]
-        return pa.RecordBatch.from_arrays(columns, [*names, *[f"e_{c}" for c in names[1:]], "border"])
-
-    schema = f"id {id_type}, line int, size int, at int"
-    found = _write(members.select(*names).repartitionByRange("pair", "id", "line").sortWithinPartitions("pair", "id", "line")
-                   .mapInArrow(work, f"pair long, {schema}, e_{schema.replace(', ', ', e_')}, border boolean"), "line-groups")
+            yield rows(earliest, earliest, True)
+
+    def rows(own, other, border):
+        (_, _, size, at, mark), (_, number, size_2, at_2, mark_2) = own, other
+        both = size.astype(np.int64) + size_2
+        most = np.minimum(at, at_2) + np.minimum(size - at, size_2 - at_2)
+        may = ((np.minimum(size, size_2) >= np.maximum(size, size_2) * similarity - 1e-9)
+               & (most >= both * (similarity / (1 + similarity)) - 1e-9)
+               & (np.bitwise_count((mark ^ mark_2).view(np.uint64)) <= both * ((1 - similarity) / (1 + similarity)) + 1e-9))
+        return pa.RecordBatch.from_arrays([*map(pa.array, [*own, number, may, np.full(len(may), border)])],
+                                          ["pair", "number", "size", "at", "mark", "earliest", "may", "border"])
+
+    found = _write(members.select("pair", "number", "size", "at", "mark").repartitionByRange("pair", "number")
+                   .sortWithinPartitions("pair", "number").mapInArrow(
+                       work, "pair long, number long, size int, at int, mark long, earliest long, may boolean, border boolean"),
+                   "line-groups")
     # Two rows a task at most.
-    borders = found.where("border").groupBy("pair").agg(F.min(F.struct(*[f"e_{c}" for c in names[1:]])).alias("first"))
-    return (found.join(borders, "pair", "left")
-            .select(*names, *[F.coalesce(f"first.e_{c}", f"e_{c}").alias(f"e_{c}") for c in names[1:]])
-            .where("(e_id, e_line) < (id, line)"))
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, order: np.ndarray, similarity: float, id_type: str) -> DataFrame:
-    """The pairs with ``same``: whether the whole sets of the two lines are similar enough."""
+    borders = found.where("border").groupBy("pair").agg(F.min("earliest").alias("first"))
+    return (found.join(borders, "pair", "left").withColumn("may", F.expr("may OR coalesce(first < earliest, false)"))
+            .withColumn("earliest", F.coalesce("first", "earliest")).where("earliest < number").drop("first", "border"))
+
+
+def _others(groups: DataFrame, open_sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of an open set ``b`` and a member ``a`` of its groups before ``until`` that pass the filters."""
+    a = groups.select("pair", F.col("number").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "at", "mark")])
+    b = groups.withColumnRenamed("number", "b").join(open_sets, "b").where("earliest < until").drop("earliest", "may")
+    both = F.col("size") + F.col("a_size")
+    most = F.least("at", "a_at") + F.least(F.col("size") - F.col("at"), F.col("a_size") - F.col("a_at"))
+    # The mark comes first: it is cheap and drops nearly all pairs that meet by chance.
+    may_match = ((F.bit_count(F.col("mark").bitwiseXOR(F.col("a_mark"))) <= both * ((1 - similarity) / (1 + similarity)) + 1e-9)
+                 & (F.least("size", "a_size") >= F.greatest("size", "a_size") * similarity - 1e-9)
+                 & (most >= both * (similarity / (1 + similarity)) - 1e-9) & (F.col("a") < F.col("until")))
+    a, b = a.alias("x"), b.alias("y")
+    return a.join(b, (F.col("x.pair") == F.col("y.pair")) & may_match).select("a", "b").distinct()
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, order: np.ndarray, similarity: float) -> DataFrame:
+    """The pairs of numbers with ``same``: whether the whole sets of the two lines are similar enough."""
     # Written first, so that Spark knows its size: while it is small, the texts need no shuffle.
-    wanted = _write(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct()
-                    .groupBy("at.id").agg(F.sort_array(F.collect_list("at.line")).alias("lines")), "lines-to-compare")
+    wanted = _write(pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(sets.select("number", "id", "line"), "number")
+                    .groupBy("id").agg(F.collect_list(F.struct("line", "number")).alias("lines")), "lines-to-compare")
 
     def work(batches):
         for part in _parts(batches):
-            docs, numbers, own = [], [], []
-            for doc, (text, lines) in enumerate(zip(part.column("text").to_pylist(), part.column("lines").to_pylist())):
+            numbers, own = [], []
+            for text, lines in zip(part.column("text").to_pylist(), part.column("lines").to_pylist()):
                 split = text.split("\n")
                 for at in lines:
-                    if at < len(split):  # rows that repeat an id can have fewer lines
-                        docs.append(doc)
-                        numbers.append(at)
-                        own.append(split[at])
+                    if at["line"] < len(split):  # rows that repeat an id can have fewer lines
+                        numbers.append(at["number"])
+                        own.append(split[at["line"]])
             found, sizes, words = line_sets(own, order)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(np.array(docs, np.int64)[found])), pa.array(np.array(numbers, np.int32)[found]),
-                 _lists(words.view(np.int64), sizes)], ["id", "line", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(numbers, np.int64)[found]), _lists(words.view(np.int64), sizes)],
+                                             ["number", "words"])
 
-    sets = texts.join(wanted, "id").select("id", "text", "lines").mapInArrow(work, f"id {id_type}, line int, words array<long>")
-    sets = sets.select(F.struct("id", "line").alias("at"), "words")
+    words = texts.join(wanted, "id").select("text", "lines").mapInArrow(work, "number long, words array<long>")
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    return (pairs.join(sets.withColumnsRenamed({"at": "a", "words": "a_words"}), "a")
-            .join(sets.withColumnsRenamed({"at": "b", "words": "b_words"}), "b")
-            .select(*pairs.columns, (shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9).alias("same"))
-            .groupBy(*pairs.columns).agg(F.max("same").alias("same")))
+    return (pairs.join(words.withColumnsRenamed({"number": "a", "words": "a_words"}), "a")
+            .join(words.withColumnsRenamed({"number": "b", "words": "b_words"}), "b")
+            .select("a", "b", (shared >= similarity * (F.size("a_words") + F.size("b_words") - shared) - 1e-9).alias("same"))
+            .groupBy("a", "b").agg(F.max("same").alias("same")))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,30 +283,25 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     order, id_type = rarity_order(texts), docs.schema[id_col].dataType.simpleString()
     lines = _write(_all_lines(texts, order, similarity, id_type, False), "lines")
-    sets = _write(_all_lines(texts, order, similarity, id_type, True).where("size(pairs) > 0").groupBy("key").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.first("size").alias("size"), F.first("pairs").alias("pairs"))
-        .select("first.*", "size", "pairs"), "line-prefixes")
-    groups = _with_earliest(sets.select("id", "line", "size", F.posexplode("pairs").alias("at", "pair")), id_type)
-
-    a, b = F.struct(F.col("e_id").alias("id"), F.col("e_line").alias("line")), F.struct("id", "line")
-    near = _write(groups.groupBy(a.alias("a"), b.alias("b")).agg(F.min(_may_match("e_", "", similarity)).alias("may")), "line-pairs")
-    compared = _write(near.join(_compared(near.where("may").select("a", "b"), texts, order, similarity, id_type), ["a", "b"], "left")
-                      .select("a", "b", F.coalesce("same", F.lit(False)).alias("same")), "compared-line-pairs")
+    sets = _distinct_sets(_all_lines(texts, order, similarity, id_type, True))
+    groups = _with_earliest(sets.select("number", "size", "mark", F.posexplode("pairs").alias("at", "pair")), similarity)
+
+    near = _write(groups.groupBy(F.col("earliest").alias("a"), F.col("number").alias("b")).agg(F.min("may").alias("may")), "line-pairs")
+    compared = _write(_compared(near.where("may").select("a", "b"), sets, texts, order, similarity)
+                      .unionByName(near.where("NOT may").select("a", "b", F.lit(False).alias("same"))), "compared-line-pairs")
     # Open: an earlier match than the one found may stand behind a group's earliest set.
-    open_sets = _write(compared.groupBy("b").agg(F.min(F.when(F.col("same"), F.col("a"))).alias("found"),
-                                                 F.min(F.when(~F.col("same"), F.col("a"))).alias("behind"))
-                       .where("behind IS NOT NULL AND (found IS NULL OR behind < found)")
-                       .select("b", F.coalesce("found", "b").alias("until")), "open-lines")
-    members = groups.select("pair", b.alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "at")])
-    open_members = groups.select("pair", b.alias("b"), "size", "at", a.alias("behind")).join(open_sets, "b").where("behind < until")
-    others = _write(members.join(open_members, "pair").where((F.col("a") < F.col("until")) & _may_match("a_", "", similarity))
-                    .select("a", "b").distinct(), "other-line-pairs")
-    matches = (compared.unionByName(_compared(others, texts, order, similarity, id_type)).where("same")
-               .groupBy(F.col("b").alias("first")).agg(F.min("a").alias("earlier")))
+    open_sets = (compared.groupBy("b").agg(F.min(F.when(F.col("same"), F.col("a"))).alias("found"),
+                                           F.min(F.when(~F.col("same"), F.col("a"))).alias("behind"))
+                 .where("behind IS NOT NULL AND (found IS NULL OR behind < found)")
+                 .select("b", F.coalesce("found", "b").alias("until")))
+    others = _write(_others(groups, open_sets, similarity), "other-line-pairs")
+    matches = (compared.where("same").unionByName(_compared(others, sets, texts, order, similarity).where("same"))
+               .groupBy(F.col("b").alias("number")).agg(F.min("a").alias("a")).join(sets.select("number", "key"), "number")
+               .join(sets.select(F.col("number").alias("a"), F.struct("id", "line").alias("earlier")), "a").select("key", "earlier"))
 
     # A set's first line goes if an earlier set matches; its other lines go in any case.
     decided = _write(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
-                     .join(matches, "first", "left").where("n > 1 OR earlier IS NOT NULL")
+                     .join(matches, "key", "left").where("n > 1 OR earlier IS NOT NULL")
                      .select("key", F.coalesce("earlier", "first").alias("match")), "line-matches")
     return (lines.join(decided, "key").where(F.struct("id", "line") > F.col("match"))
             .select(F.col("id").alias(id_col), "line", F.col("match.id").alias("first_id"), F.col("match.line").alias("first_line"))
