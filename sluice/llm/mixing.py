@@ -6,8 +6,8 @@
    spread evenly at every length of the sequence, so when each is mapped through the sources'
    cumulative shares, every stretch of the mixture is close to the weights.
 3. **Blocks.** Each source's documents are shuffled by a keyed hash and laid end to end, over and over.
-   The line is cut into as many equal blocks as the source has slots; its ``r``-th slot gets the
-   ``r``-th block.
+   The line is cut into one block for each of the source's slots; its ``r``-th slot gets the ``r``-th
+   block. The blocks of a source are equally long and together as long as its target.
 
 The schedule has ``slots`` rows whatever the size of the corpus. Running word counts are built from
 ``STRETCHES`` hash ranges per source, so that a source with most of the rows is summed by many tasks.
@@ -77,8 +77,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Which words of which document stand in each slot of the mixture.
 
-    One row per piece: ``(id, source, size, source_size, target, slot, repeat, n_words)``; ``size`` counts
-    words between white space, ``repeat`` how often the source's documents had been used up before.
+    One row per piece: ``(id, source, size, source_size, target, slot, repeat, n_words, place)``; ``size`` counts
+    words between white space, ``repeat`` how often the source's documents had been used up before, and
+    ``place`` tells rows apart.
     Documents of which nothing is taken have one row with a NULL ``slot`` and 0 words; so do NULL and
     empty texts. A NULL source is a source. Rows that repeat an id are documents of their own, and
     reruns agree. An empty table gives an empty mixture. Further columns play no part.
@@ -103,8 +104,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     offsets = (stretches.select("key", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
                .join(targets, "key").join(plan.select("number", "n_slots").distinct(), "number", "left"))
     # Rows of one source and stretch meet; a stretch is a small part of even the largest source.
-    within = Window.partitionBy("key", "stretch").orderBy("shuffled", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (sized.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    within = Window.partitionBy("key", "stretch").orderBy("shuffled", "id")
+    placed = (sized.withColumn("start", F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("place", F.struct("stretch", F.row_number().over(within)))
               .join(offsets, ["key", "stretch"])
               .withColumn("start", F.col("start") + F.col("offset")).withColumn("takes", F.floor("target")))
     copies = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("repeat")).selectExpr(
@@ -119,14 +121,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     )
     return pieces.join(plan.select("number", "rank", "slot"), ["number", "rank"], "left").select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "slot", "repeat",
-        "n_words", "start")
+        "n_words", "place")
 
 
 def words_taken(pieces: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """How many words of each document the pieces of a mixture take, repeats counted."""
-    # The place on the source's line tells rows apart that repeat an id.
-    return pieces.groupBy(source_col, "start", id_col, "size", "source_size", "target").agg(
-        F.sum("n_words").alias("taken")).select(id_col, "size", "source_size", "target", "taken")
+    """How many words of each document the pieces of a mixture take, repeats counted, and in which slots.
+
+    ``first_slot`` is NULL and ``n_slots`` 0 where nothing is taken.
+    """
+    return pieces.groupBy(source_col, "place", id_col, "size", "source_size", "target").agg(
+        F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"), F.count("slot").alias("n_slots")).select(
+        id_col, "size", "source_size", "target", "taken", "first_slot", "n_slots")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **mix) -> DataFrame:
@@ -136,11 +141,13 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **mix) -> DataFrame
     """
     taken = words_taken(mix_sources(docs, id_col=id_col, **mix), id_col).groupBy(id_col).agg(
         F.sum("taken").alias("taken"), F.sum("size").alias("words"))
-    times = taken.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), F.when(
-        F.col("words") > 0, F.round(F.col("taken") / F.col("words"))).otherwise(1).cast("int").alias("_times"))
-    keyed = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-    return (keyed.join(times.where("_times > 0"), "_id").withColumn("_copy", F.explode(F.expr("sequence(1, _times)")))
-            .select(*[f"`{c}`" for c in docs.columns]))
+    # Longer than any column's name, so these clash with none.
+    key, times = ("_".join([name, *docs.columns]) for name in ("key", "times"))
+    wanted = taken.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias(key), F.when(
+        F.col("words") > 0, F.round(F.col("taken") / F.col("words"))).otherwise(1).cast("int").alias(times))
+    keyed = docs.withColumn(key, F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("")))
+    return (keyed.join(wanted.where(F.col(f"`{times}`") > 0), key).select(*[f"`{c}`" for c in docs.columns], F.explode(
+        F.sequence(F.lit(1), F.col(f"`{times}`"))).alias(key)).select(*[f"`{c}`" for c in docs.columns]))
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

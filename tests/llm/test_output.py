@@ -2,9 +2,10 @@
 
 import glob
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sluice.llm import mixing, topk, training_order
 from tests.llm.rows import ODD, documents, prose
@@ -38,6 +39,41 @@ def test_mixture_reaches_its_targets(spark):
     assert abs(sum(target for _, target, _ in sums) - sum(size for *_, size in sums)) < 1e-6
 
 
+def test_slots_take_the_words_of_their_source_in_turn(spark, monkeypatch):
+    """Word by word: each slot of the schedule takes the next block of its source's endless line of documents."""
+    rows = [(i, prose(i, 5 + i % 17), "abc"[i % 7 % 3]) for i in range(90)]
+    docs = documents(spark, rows)
+    order = [r["doc_id"] for r in docs.orderBy(F.pmod(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(mixing.STRETCHES)),
+                                               F.xxhash64(F.lit(0), "doc_id", "text")).select("doc_id").collect()]
+    sizes = {source: sum(len(t.split()) for _, t, s in rows if s == source) for source in "abc"}
+    targets = mixing.source_targets(spark.createDataFrame([(s, s, n) for s, n in sizes.items()], "key string, source string, source_size long"))
+    target = {r["key"]: r["target"] for r in targets.collect()}
+    results = []
+    for step in (mixing.GOLDEN, 0.4142135623730951):
+        monkeypatch.setattr(mixing, "GOLDEN", step)
+        slots = ["abc"[r["number"] - 1] for r in mixing.schedule(targets, 40).orderBy("slot").collect()]
+        taken, first = Counter(), {}
+        for source in "abc":
+            line = [i for i in order if rows[i][2] == source for _ in rows[i][1].split()]
+            own = [slot for slot, s in enumerate(slots) if s == source]
+            takes = int(target[source])
+            for rank, slot in enumerate(own):
+                for word in range(rank * takes // len(own), (rank + 1) * takes // len(own)):
+                    taken[line[word % len(line)]] += 1
+                    first.setdefault(line[word % len(line)], slot)
+        got = {r["doc_id"]: (r["taken"], r["first_slot"]) for r in mixing.words_taken(mixing.mix_sources(docs, slots=40)).collect()}
+        assert got == {i: (taken[i], first.get(i)) for i in range(90)}
+        results.append(got)
+    assert results[0] != results[1]
+
+
+def test_mixing_keeps_repeated_rows_and_any_column(spark):
+    docs = spark.createDataFrame([(1, "", "a", "x", 1), (1, "", "a", "x", 1), (2, "one two", "a", "y", 2)],
+                                 "doc_id long, text string, source string, _id string, _times int")
+    assert mixing.words_taken(mixing.mix_sources(docs)).count() == 3
+    assert {r["_id"] for r in mixing.mixed_documents(docs).collect()} == {"x", "y"}
+
+
 def test_every_stretch_of_the_schedule_is_mixed(spark):
     targets = spark.createDataFrame([(1, 500.0), (2, 300.0), (3, 200.0), (4, 0.001)], "number int, target double")
     slots = [r["number"] for r in mixing.schedule(targets, 1000).orderBy("slot").collect()]
