@@ -1,19 +1,22 @@
 """Exact top-k search by inner product with no-random-access aggregation over sorted lists.
 
-Each task turns its vectors into blocks, with one list of (value, row) per dimension in value order.
-A query reads all lists in step, from the end where the product with its own component is highest.
-What has been read of a row, with the least and the most that its unread products can be, gives a
-lower and an upper bound of its score. Rows whose upper bound is below the ``k``-th best lower bound
-can't qualify; reading stops when few others are left, and their final scores are resolved. The best
-scores of earlier blocks carry over, so later blocks stop sooner.
-
-Queries are a bounded block that every task receives; larger query sets are searched block by block.
+Queries and vectors are dealt into groups of bounded size, and every group of queries meets every
+group of vectors in a task of its own. There, each dimension has a list of the vectors' components
+in order. A query reads all lists in step, from the end where the product with its own component is
+highest. What has been read of a row gives bounds of its score:
+
+* an unread product is at most that of the value read last from its list;
+* by the Cauchy-Schwarz inequality, the unread products add up to no more than the length of the
+  query's components there times that of the row's, which is its whole length less what was read.
+
+Rows whose upper bound is below the ``k``-th best lower bound can't qualify. Reading stops when few
+others are left, and their final scores are resolved in whole numbers. The best scores of a group's
+earlier rows carry over, so later rows need less reading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,129 +25,127 @@ from pyspark.sql import functions as F
 
 from sluice.sources.tables import read_table
 
+#: Components that a group of queries or vectors holds at most, on average.
+GROUP_VALUES = 2 ** 21
 BLOCK_ROWS = 8192
 QUERIES_AT_A_TIME = 256
+#: Shares of the lists after which the bounds are compared; the last one reads them to their ends.
+DEPTHS = (0.2, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
 
 class SortedLists:
     """A block of integer vectors with a sorted list for every dimension, read for many queries at a time."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.lists = np.sort(vectors, axis=0)  # per dimension: values from low to high
+    def __init__(self, vectors: np.ndarray):
+        self.whole, self.x = vectors, vectors.astype(np.float64)
+        self.lists = np.sort(self.x, axis=0)  # per dimension: values from low to high
+        self.squares = self.x ** 2
+        self.lengths = self.squares.sum(axis=1)[:, None]
 
     def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds of every row's score (rows x queries) once ``depth`` values of each list are read.
 
         A positive component of a query reads its list from the top, a negative one from the bottom.
-        Where a row hasn't come up yet, its product is at most that of the value read last, and at
-        least that of the list's other end.
         """
-        x, top, bottom = self.vectors, self.lists[-depth], self.lists[depth - 1]
-        rising, falling = np.maximum(queries, 0).T, np.minimum(queries, 0).T
-        lower = np.where(x >= top, x, self.lists[0]) @ rising + np.where(x <= bottom, x, self.lists[-1]) @ falling
-        return lower, np.maximum(x, top) @ rising + np.minimum(x, bottom) @ falling
-
-    def search(self, queries: np.ndarray, k: int, floors: np.ndarray, depths: tuple[float, ...] = (0.05, 0.3)):
-        """Per query, the rows that may be among the best ``k`` and reach its floor, with their final scores."""
-        n, open_queries, out = len(self.ids), np.arange(len(queries)), [None] * len(queries)
-        for share in depths:
-            if not len(open_queries) or n <= k:
-                break
-            lower, upper = self.bounds(queries[open_queries], max(1, int(n * share)))
-            bound = np.maximum(np.partition(lower, n - k, axis=0)[n - k], floors[open_queries])
-            left = upper >= bound
-            few = left.sum(axis=0) <= max(k, n // 20)
-            for q, column in zip(open_queries[few], left.T[few]):
+        x, top, bottom = self.x, self.lists[-depth], self.lists[depth - 1]
+        rising, falling = np.maximum(queries, 0.0).T, np.minimum(queries, 0.0).T
+        from_top, from_bottom = (x >= top).astype(np.float64), (x <= bottom).astype(np.float64)
+        read = (x * from_top) @ rising + (x * from_bottom) @ falling
+        at_most = np.maximum(x, top) @ rising + np.minimum(x, bottom) @ falling
+        if depth == len(x):
+            unread = np.zeros_like(read)
+        else:
+            of_query = (1 - from_top) @ rising ** 2 + (1 - from_bottom) @ falling ** 2
+            of_row = self.lengths - (self.squares * from_top) @ (rising > 0) - (self.squares * from_bottom) @ (falling < 0)
+            unread = np.sqrt(np.maximum(of_query, 0)) * np.sqrt(np.maximum(of_row, 0))
+        # Far above the rounding errors of these sums, far below the differences that matter.
+        slack = 1e-7 * np.sqrt(self.lengths) * np.sqrt((queries ** 2).sum(axis=1))
+        return read - unread - slack, np.minimum(at_most, read + unread) + slack
+
+    def search(self, queries: np.ndarray, k: int, floors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        """Per query: the rows that may be among the best ``k`` and reach its floor, their scores, and the share read."""
+        n, waiting, out = len(self.x), np.arange(len(queries)), [None] * len(queries)
+        for share in DEPTHS:
+            lower, upper = self.bounds(queries[waiting].astype(np.float64), max(1, int(n * share)))
+            best = np.partition(lower, n - k, axis=0)[n - k] if n > k else -np.inf
+            left = upper >= np.maximum(best, floors[waiting])
+            done = (left.sum(axis=0) <= max(2 * k, n // 50)) | (share == DEPTHS[-1])
+            for q, column in zip(waiting[done], left.T[done]):
                 rows = np.flatnonzero(column)
-                out[q] = rows, self.vectors[rows] @ queries[q]
-            open_queries = open_queries[~few]
-        if len(open_queries):  # lists read to their ends
-            scores = self.vectors @ queries[open_queries].T
-            bound = np.maximum(np.partition(scores, n - k, axis=0)[n - k] if n > k else -np.inf, floors[open_queries])
-            for q, column, least in zip(open_queries, scores.T, np.broadcast_to(bound, len(open_queries))):
-                rows = np.flatnonzero(column >= least)
-                out[q] = rows, column[rows]
+                out[q] = rows, self.whole[rows] @ queries[q], share
+            waiting = waiting[~done]
+            if not len(waiting):
+                break
         return out
 
 
-def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int,
-            out: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` rows per query among the task's rows."""
-    best = [[] for _ in query_ids]  # per query: (-score, id), ascending
-    for ids, vectors in _blocks(batches, queries.shape[1]):
-        # Whole numbers below 2^53 stay exact as doubles, which multiply much faster.
-        exact = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * queries.shape[1] < 2 ** 53
-        kind = np.float64 if exact else np.int64
-        lists = SortedLists(ids, vectors.astype(kind))
-        for at in range(0, len(queries), QUERIES_AT_A_TIME):
-            part = slice(at, at + QUERIES_AT_A_TIME)
-            floors = np.array([-found[-1][0] if len(found) == k else -np.inf for found in best[part]])
-            for i, (rows, scores) in enumerate(lists.search(queries[part].astype(kind), k + 1, floors), at):
-                own = [(-int(s), v) for s, v in zip(scores.tolist(), ids[rows].tolist()) if v != query_ids[i]]
-                best[i] = sorted(best[i] + own)[:k]
-    rows = [(int(q), v, -s) for q, found in zip(query_ids, best) for s, v in found]
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=out)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, BLOCK_ROWS):
-            part = batch.slice(at, BLOCK_ROWS)
-            yield part.column(0).to_numpy(), _matrix(part.column(1), size)
-
-
-def _matrix(lists: pa.Array, size: int) -> np.ndarray:
-    """Vectors as rows; shorter ones are filled up with zeros and longer ones cut, as the rest would meet only zeros."""
-    ends = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))])
-    flat = np.asarray(lists.flatten())
-    if len(flat) == len(lists) * size and (np.diff(ends) == size).all():
-        return flat.reshape(-1, size)
+def _search(queries: pa.Table, vectors: pa.Table, k: int, out: pa.Schema) -> pa.Table:
+    """The best ``k`` rows of a group of vectors for each of a group of queries."""
+    size = max((max(t["vector"].combine_chunks().value_lengths().to_pylist(), default=0) for t in (queries, vectors)))
+    query_ids, asked = queries["id"].to_numpy(), _matrix(queries["vector"], size)
+    ids, rows = vectors["id"].to_numpy(), _matrix(vectors["vector"], size)
+    none = np.zeros(0, np.int64)
+    best = [(none, none)] * len(asked)  # per query: scores from high to low, and their ids
+    for start in range(0, len(rows) if len(asked) else 0, BLOCK_ROWS):
+        lists, block_ids = SortedLists(rows[start:start + BLOCK_ROWS]), ids[start:start + BLOCK_ROWS]
+        for at in range(0, len(asked), QUERIES_AT_A_TIME):
+            floors = np.array([s[-1] if len(s) == k else -np.inf for s, _ in best[at:at + QUERIES_AT_A_TIME]])
+            # One more than asked for, as the query itself may be among them.
+            for i, (found, scores, _) in enumerate(lists.search(asked[at:at + QUERIES_AT_A_TIME], k + 1, floors), at):
+                other = block_ids[found] != query_ids[i]
+                scores = np.concatenate([best[i][0], scores[other]])
+                names = np.concatenate([best[i][1], block_ids[found][other]])
+                first = np.lexsort((names, -scores))[:k]
+                best[i] = scores[first], names[first]
+    return pa.Table.from_arrays([
+        pa.array(np.repeat(query_ids, [len(s) for s, _ in best]), pa.int64()),
+        pa.array(np.concatenate([none, *(v for _, v in best)]), pa.int64()),
+        pa.array(np.concatenate([none, *(s for s, _ in best)]), pa.int64())], schema=out)
+
+
+def _matrix(lists: pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors as rows, shorter ones filled up with zeros."""
+    lists = lists.combine_chunks()
+    lengths = np.asarray(lists.value_lengths(), np.int64)
     out = np.zeros((len(lists), size), np.int64)
-    for i, (a, b) in enumerate(zip(ends, ends[1:])):
-        out[i, :min(b - a, size)] = flat[a:b][:size]
+    out[np.arange(size) < lengths[:, None]] = np.asarray(lists.flatten())
     return out
 
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, query_block: int = 4096) -> DataFrame:
+def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, group_values: int = GROUP_VALUES) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query: ``(query_id, rank, vec_id, score)``.
 
     Both tables have the columns ``id`` (long) and ``vector`` (array of long). A query's own id is no
     candidate; ties go to the smaller id; with fewer candidates all are returned, and with an empty
     table none. Rows whose id or vector is NULL or empty, or holds a NULL, take no part, nor do further
-    columns. Vectors of unequal length are compared as if filled up with zeros. Queries reach the tasks
-    in blocks of ``query_block``, each of which reads the vectors once.
+    columns. Vectors of unequal length are compared as if filled up with zeros. Scores must fit a long.
+
+    Each group of ``group_values`` components is copied once for every group of the other table, so
+    larger groups mean less to shuffle and more memory for a task.
     """
     whole = "id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)"
     queries, vectors = (t.where(whole).select("id", "vector") for t in (queries, vectors))
-    schema = "query_id long, vec_id long, score long"
-    arrow = pa.schema([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])
-
-    def search(ids: np.ndarray, block: np.ndarray) -> DataFrame:
-        return vectors.mapInArrow(lambda batches: _search(batches, ids, block, k, arrow), schema)
-
-    found, part = [], []
-    for row in queries.toLocalIterator():
-        part.append(row)
-        if len(part) == query_block:
-            found.append(search(*_query_block(part)))
-            part = []
-    if part or not found:
-        found.append(search(*_query_block(part)))
+    extent = [t.agg(F.count("*").alias("rows"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("size")).first()
+              for t in (queries, vectors)]
+    most = max(1, group_values // max(1, *(e["size"] for e in extent)))
+    n_queries, n_vectors = (max(1, ceil(e["rows"] / most)) for e in extent)
+    # Small tables still keep every core busy.
+    n_vectors = max(n_vectors, ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_queries))
+
+    def dealt(table: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
+        return table.select("*", F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+    asked = dealt(queries, "query_group", n_queries, "vector_group", n_vectors)
+    rows = dealt(vectors, "vector_group", n_vectors, "query_group", n_queries)
+    cell, arrow = ("query_group", "vector_group"), pa.schema([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])
+    found = asked.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInArrow(
+        lambda q, v: _search(q, v, k, arrow), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _query_block(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    size = max((len(r["vector"]) for r in rows), default=1)
-    block = np.zeros((len(rows), size), np.int64)
-    for i, r in enumerate(rows):
-        block[i, :len(r["vector"])] = r["vector"]
-    return np.array([r["id"] for r in rows], np.int64), block
-
-
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding, exactly: the yardstick for approximate indexes.
 

@@ -16,7 +16,7 @@ def test_top_inner_products_match_brute_force(spark):
     x = r.integers(-3, 4, (400, 8))  # small numbers give many ties
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(None, [1] * 8), (900, None), (901, []), (902, [1, None])]
     vectors = spark.createDataFrame(rows, "id long, vector array<long>").repartition(3)
-    got = sorted(map(tuple, topk.top_inner_products(vectors.where("id < 20"), vectors, 5, query_block=7).collect()))
+    got = sorted(map(tuple, topk.top_inner_products(vectors.where("id < 20"), vectors, 5, group_values=60).collect()))
     expected = []
     for q in range(20):
         scores = sorted((-int(x[i] @ x[q]), i) for i in range(400) if i != q)[:5]
@@ -25,6 +25,29 @@ def test_top_inner_products_match_brute_force(spark):
     assert topk.top_inner_products(vectors.limit(0), vectors, 5).count() == 0
 
 
+def test_queries_stop_before_the_ends_of_the_lists():
+    r = np.random.default_rng(6)
+    x = np.floor(256 * r.normal(0, 0.125, (3000, 64))).astype(np.int64)
+    x[:900] = x[0]  # a large group of copies
+    x[900] = 0
+    asked = x[850:950]
+    found = topk.SortedLists(x).search(asked, 6, np.full(100, -np.inf))
+    for q, (rows, scores, _) in zip(asked, found):
+        assert sorted(scores)[-6:] == sorted(x @ q)[-6:] and (scores == x[rows] @ q).all()
+    # The copies and the zero vector tie with too many rows to stop; nearly all others do.
+    assert np.mean([share < 1 for *_, share in found[51:]]) > 0.9
+    lower, upper = topk.SortedLists(x).bounds(asked.astype(float), 1500)
+    assert (lower <= x @ asked.T).all() and (upper >= x @ asked.T).all()
+
+
+def test_search_leaves_out_values_that_are_no_numbers(spark, tmp_path):
+    rows = [(i, [float(i % 7), 1.0], "x") for i in range(60)] + [(100, [float("nan"), 1.0], "x"), (150, [float("inf"), 1.0], "x"),
+                                                                 (200, None, "x"), (250, [None, 1.0], "x")]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank string").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = topk.nearest_embeddings(spark, str(tmp_path)).collect()
+    assert sorted({r["query_id"] for r in got}) == [0, 50] and len(got) == 10 and all(r["vec_id"] < 60 for r in got)
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, prose(i, 20 + i % 30), ["a", "b", None][min(i % 10, 2)] if i % 10 < 9 else "tiny") for i in range(300)]
     docs = documents(spark, rows)
