@@ -134,20 +134,31 @@ def words_taken(pieces: DataFrame, id_col: str = "doc_id", source_col: str = "so
         id_col, "size", "source_size", "target", "taken", "first_slot", "n_slots")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **mix) -> DataFrame:
-    """The mixture as whole documents: each row as often as the mixture takes its words, rounded.
-
-    Rows that repeat an id are repeated equally often. Documents without words, which weigh nothing, stay once.
+def mixed_documents(docs: DataFrame, slots: int = 65_536, seed: int = 0, id_col: str = "doc_id", source_col: str = "source",
+                    **mix) -> DataFrame:
+    """The mixture as whole documents in the order of its schedule: each row as often as its words are taken, rounded.
+
+    Partition ``i`` holds the ``i``-th stretch of the schedule, in order. As the slots of a source take equally
+    many words, partitions are about equally large, and each is mixed by the weights. A copy of a document
+    stands at the first slot that takes words of it. Rows that repeat an id are repeated equally often.
+    Documents without words, which weigh nothing, stay once and are spread over the slots.
     """
-    taken = words_taken(mix_sources(docs, id_col=id_col, **mix), id_col).groupBy(id_col).agg(
-        F.sum("taken").alias("taken"), F.sum("size").alias("words"))
+    pieces = mix_sources(docs, slots=slots, seed=seed, id_col=id_col, source_col=source_col, **mix)
+    repeats = (pieces.groupBy(source_col, "place", id_col, "repeat", "size").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
+               .groupBy(id_col, "repeat").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"), F.min("slot").alias("slot")))
+    taken = repeats.groupBy(id_col).agg(
+        (F.sum("taken") / F.nullif(F.sum(F.when(F.col("repeat") == 0, F.col("size"))), F.lit(0))).alias("times"),
+        F.array_sort(F.collect_list("slot")).alias("starts"))  # one for each repeat of the source
     # Longer than any column's name, so these clash with none.
-    key, times = ("_".join([name, *docs.columns]) for name in ("key", "times"))
+    key, at = ("_".join([name, *docs.columns]) for name in ("key", "at"))
+    anywhere = F.array(F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(slots)))
     wanted = taken.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias(key), F.when(
-        F.col("words") > 0, F.round(F.col("taken") / F.col("words"))).otherwise(1).cast("int").alias(times))
-    keyed = docs.withColumn(key, F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("")))
-    return (keyed.join(wanted.where(F.col(f"`{times}`") > 0), key).select(*[f"`{c}`" for c in docs.columns], F.explode(
-        F.sequence(F.lit(1), F.col(f"`{times}`"))).alias(key)).select(*[f"`{c}`" for c in docs.columns]))
+        F.col("times").isNull(), anywhere).otherwise(F.slice("starts", F.lit(1), F.round("times").cast("int"))).alias(at))
+    columns, partitions = [F.col(f"`{c}`") for c in docs.columns], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (docs.withColumn(key, F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("")))
+              .join(wanted.where(F.size(f"`{at}`") > 0), key).select(f"`{key}`", *columns, F.explode(f"`{at}`").alias(at)))
+    stretch = F.least(F.floor(F.col(f"`{at}`") * partitions / slots), F.lit(partitions - 1)).cast("int")
+    return placed.repartitionById(partitions, stretch).sortWithinPartitions(f"`{at}`", f"`{key}`").select(*columns)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,18 @@ def test_mixing_keeps_repeated_rows_and_any_column(spark):
     assert {r["_id"] for r in mixing.mixed_documents(docs).collect()} == {"x", "y"}
 
 
+def test_mixed_documents_stand_in_the_order_of_the_schedule(spark):
+    docs = documents(spark, [(i, prose(i, 10 + i % 5), "abc"[i % 7 % 3]) for i in range(900)] + [(1000, "", "a")])
+    taken = {r["doc_id"]: r for r in mixing.words_taken(mixing.mix_sources(docs)).collect()}
+    parts = [[r["doc_id"] for r in part] for part in mixing.mixed_documents(docs).rdd.glom().collect()]
+    copies = Counter(i for part in parts for i in part)
+    assert copies == Counter({i: int(r["taken"] / r["size"] + 0.5) if r["size"] else 1 for i, r in taken.items()})
+    once = [taken[i]["first_slot"] for part in parts for i in part if copies[i] == 1 and i < 1000]
+    assert once == sorted(once)
+    share = [sum(i % 7 % 3 == 0 for i in part) / len(part) for part in parts]
+    assert len(parts) > 1 and max(share) - min(share) < 0.15
+
+
 def test_every_stretch_of_the_schedule_is_mixed(spark):
     targets = spark.createDataFrame([(1, 500.0), (2, 300.0), (3, 200.0), (4, 0.001)], "number int, target double")
     slots = [r["number"] for r in mixing.schedule(targets, 1000).orderBy("slot").collect()]
