@@ -24,22 +24,28 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    NULL, empty and blank texts are copies of one another, so one of them stays.
+    """
     return one_of_each_group(docs, shingle_words=3, max_bits=3)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item, also an edited one."""
+    """Leave out documents that hold a benchmark item, also an edited one. NULL and empty texts stay."""
     return without_benchmark_copies(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources have their target shares of the words."""
+    """Leave out or repeat documents so that the sources have their target shares of the words.
+
+    They come in the order of the mixing schedule. NULL and empty texts weigh nothing and stay once.
+    """
     return mixed_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token shards and return the index of their sequences."""
+    """Write the token shards and return the index of their sequences. NULL and empty texts are a lone end mark."""
     return tokenise_in_training_order(docs)
 
 

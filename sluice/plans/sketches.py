@@ -1,12 +1,14 @@
 """Approximate reports: distinct counts, quantiles and heavy hitters from mergeable sketches.
 
 Each estimate is a Spark aggregate whose partial state is small and merges across tasks
-(HyperLogLog++ for distinct counts, a Greenwald-Khanna summary for quantiles), so the cost is
+(HyperLogLog++ for distinct counts, a Greenwald-Khanna summary for quantiles, frequent-item counters), so the cost is
 one scan and a shuffle of sketches, independent of how many rows one group holds.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from sluice.functions.time import parse_timestamp, utc_date
 from sluice.plans.items import order_lines
 from sluice.plans.orders import distinct_items, order_headers
 from sluice.plans.sales import sold_items, with_root_category
-from sluice.session import checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketches: about 1% per day, and 3% per product, of
 # which there are many.
@@ -56,23 +57,19 @@ def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values appearing on at least ``min_share`` of all rows (NULL is not a value).
 
-    One pass over the rows: a grouped count, combined map-side, so every task keeps one counter
-    per distinct value it sees and only those counters are shuffled. The row total is the sum of
-    the (small) grouped counts, the NULL group included, so the rows are not read twice.
+    One pass over the rows with a bounded number of counters per task, which merge into one sketch.
+    A count is off by at most a fiftieth of ``min_share`` of all rows, and values are returned from
+    19/20 of ``min_share`` on: none above ``min_share`` is missed, and none below 9/10 of it returned.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count_estimate")).persist()
-    try:
-        total = counts.agg(F.sum("count_estimate")).collect()[0][0] or 0
-        hitters = counts.where(F.col(column).isNotNull() & (F.col("count_estimate") >= F.lit(min_share * total)))
-        return hitters.select(
-            column, F.col("count_estimate").cast("bigint"),
-            (F.col("count_estimate") / F.lit(float(max(total, 1)))).alias("share_estimate"),
-        ).checkpoint()
-    finally:
-        counts.unpersist()
+    # A sketch that tracks m items is off by at most 3.5 * 3/4 / m of the rows.
+    tracked = ceil(50 * 3.5 * 0.75 / min_share)
+    most = min(ceil(1 / (0.9 * min_share)) + 1, tracked)  # no more values can be that frequent; one may be NULL
+    summary = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"))
+    found = summary.select("total", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= 0.95 * min_share * F.col("total"))).select(
+        F.col("item").alias(column), F.col("count").alias("count_estimate"), (F.col("count") / F.col("total")).alias("share_estimate"))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products on at least 1% of all item rows, with their counts and shares."""
-    checkpoint_dir(spark)
     return heavy_hitters(order_lines(spark, tables_dir), "product_id", 0.01)

@@ -62,6 +62,14 @@ def test_heavy_hitters(spark, sf001, con):
     assert all(abs(got[p].count_estimate - exact[p]) <= 0.001 * n for p in got)
 
 
+def test_heavy_hitters_among_more_values_than_counters(spark):
+    rare = spark.range(200_000).selectExpr("id + 100 AS v")
+    frequent = spark.range(40_000).selectExpr("if(id % 4 = 3, NULL, id % 4) AS v")
+    got = {r.v: r.count_estimate for r in sketches.heavy_hitters(rare.union(frequent).repartition(5), "v", 0.04).collect()}
+    assert set(got) == {0, 1, 2} and all(abs(n - 10_000) <= 0.0008 * 240_000 for n in got.values())
+    assert sketches.heavy_hitters(rare.limit(0), "v", 0.04).count() == 0
+
+
 def test_review_sample(spark, sf001, con):
     rejects = rows_of_duck(con, X.QUARANTINE_CUSTOMERS_SQL)
     by_reason = {}
