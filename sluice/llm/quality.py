@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,60 +69,122 @@ class QualityModel:
 
 def _above(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For each feature and edge, whether the feature lies above the edge: bends the linear score."""
-    return (features[:, :, None] > edges[None]).reshape(len(features), -1).astype(np.float32)
+    return (_coarse(features)[:, :, None] > edges[None]).reshape(len(features), -1).astype(np.float32)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, pairs_per_doc: int = 10, bins: int = 12,
-                steps: int = 300, cut: float = 0.7, seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality") -> QualityModel:
-    """Fit on at most ``max_labelled`` labelled documents, chosen by a hash of their id.
+def _coarse(features: np.ndarray) -> np.ndarray:
+    """Features to three digits, so that each takes few enough values to count them all."""
+    return np.minimum(features, 60_000).astype(np.float16).astype(np.float32)
 
-    The features of those documents (14 numbers each) come to the driver. Labels that are NULL are
-    left out; repeated ids count once; with no good or no poor document every score equals ``cut``.
+
+def fit_quality(docs: DataFrame, labels: DataFrame, bins: int = 12, steps: int = 15, cut: float = 0.7,
+                id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
+    """Fit on every labelled document and every pair of a good and a poor one.
+
+    The documents' features stay on the executors; sums over them come to the driver, whose size does
+    not depend on the number of documents. Labels that are NULL are left out; repeated ids count
+    once; with no good or no poor document every score equals ``cut``.
     """
-    sample = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
-              .agg(F.max(F.col(label_col).cast("int")).alias("x"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    known = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+             .agg(F.max(F.col(label_col).cast("int")).alias("label")))
 
     def start():
-        def work(ids, texts, label):
-            for doc, text, y in zip(ids, texts, label):
-                yield {"id": str(doc), "label": y, "features": text_features(text)}
+        def work(ids, texts):
+            for doc, features in zip(ids, _coarse(np.array([text_features(t) for t in texts])).tolist()):
+                yield {"id": doc, "features": features}
         return work
 
-    rows = map_texts(texts, start, "id string, label long, features array<double>", "id", "text", ("x",)).toPandas()
-    rows = rows.sort_values("id")  # the same order, and so the same pairs, on every run
-    if rows.label.nunique() < 2:
-        return QualityModel(np.zeros((len(FEATURES), 1)), np.zeros(len(FEATURES), np.float32), 0.0, 1.0, cut)
-    x, y = np.array(rows.features.tolist()), rows.label.to_numpy()
-    edges = np.quantile(x, np.linspace(0, 1, bins + 2)[1:-1], axis=0).T
-    edges = np.concatenate([edges, np.quantile(x[y == 0], np.linspace(0, 1, bins + 2)[1:-1], axis=0).T], axis=1)
-    seen = _above(x, edges)
-    rng = np.random.default_rng(seed)
-    n = pairs_per_doc * len(rows)
-    good, poor = rng.choice(np.flatnonzero(y == 1), n), rng.choice(np.flatnonzero(y == 0), n)
-    weights = _fit_pairs(seen, good, poor, steps)
-    raw = seen @ weights
+    # Joined after the texts are reduced to 14 numbers, so that no text is shuffled.
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = map_texts(docs, start, f"id {id_type}, features array<float>", id_col, text_col).join(known, "id").select(
+        (F.col("label") == 1).alias("good"), "features").persist()
+    try:
+        ranks = F.array(*[F.lit(float(q)) for q in np.linspace(0, 1, bins + 2)[1:-1]])
+        found = rows.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor"), *[
+            F.percentile(F.when(who, F.col("features")[i]), ranks).alias(f"{kind}{i}")
+            for kind, who in (("all", F.lit(True)), ("low", ~F.col("good"))) for i in range(len(FEATURES))]).first()
+        if not found["good"] or not found["poor"]:
+            return QualityModel(np.zeros((len(FEATURES), 1)), np.zeros(len(FEATURES), np.float32), 0.0, 1.0, cut)
+        edges = np.array([found[f"all{i}"] + found[f"low{i}"] for i in range(len(FEATURES))])
+        weights = _fit_pairs(rows, edges, steps)
+        counts, grid = _score_counts(rows, edges, weights, 1 << 16)
+    finally:
+        rows.unpersist()
     # Half a row below the quantile, between the best poor and the worst good document of a clean split.
-    ranked, at = np.sort(raw), int((y == 0).sum())
-    threshold = float(ranked[at - 1] + ranked[min(at, len(ranked) - 1)]) / 2
-    return QualityModel(edges, weights, threshold, float(max(raw.std(), 1e-6)), cut)
-
-
-def _fit_pairs(seen: np.ndarray, good: np.ndarray, poor: np.ndarray, steps: int, penalty: float = 1e-3,
-               batch: int = 8192) -> np.ndarray:
-    """Gradient descent (Adam) on the logistic loss of feature differences, in batches of pairs."""
-    weights = np.zeros(seen.shape[1], np.float32)
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, steps + 1):
-        part = slice((step * batch) % max(len(good) - batch, 1), None)
-        a, b = good[part][:batch], poor[part][:batch]
-        gap = seen[a] - seen[b]
-        slope = penalty * weights - gap.T @ (1 / (1 + np.exp(gap @ weights))) / len(a)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        weights = weights - 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return weights.astype(np.float32)
+    below, n = np.cumsum(counts.sum(axis=0)), counts.sum()
+    threshold = float(grid[np.searchsorted(below, [found["poor"], found["poor"] + 1])].mean())
+    mean = counts.sum(axis=0) @ grid / n
+    spread = math.sqrt(counts.sum(axis=0) @ (grid - mean) ** 2 / n)
+    return QualityModel(edges, weights, threshold, max(spread, 1e-6), cut)
+
+
+def _total(rows: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``add(good, features)`` over all batches of rows, added up on the executors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                features = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+                own = add(part.column(0).to_numpy(zero_copy_only=False).astype(bool), features)
+                total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float64).tobytes()]})
+
+    return rows.mapInArrow(run, "total binary").rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add)
+
+
+def _grid(weights: np.ndarray, cells: int) -> np.ndarray:
+    """Evenly spaced scores over all that the weights can give."""
+    return np.linspace(np.minimum(weights, 0).sum() - 1e-3, np.maximum(weights, 0).sum() + 1e-3, cells)
+
+
+def _cells(raw: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    return np.rint((raw - grid[0]) / (grid[1] - grid[0])).astype(np.int64).clip(0, len(grid) - 1)
+
+
+def _score_counts(rows: DataFrame, edges: np.ndarray, weights: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many poor (first row) and good documents have each score of a grid, and the grid."""
+    grid = _grid(weights, cells)
+    counts = _total(rows, lambda good, x: np.bincount(
+        _cells(_above(x, edges) @ weights, grid) + cells * good, minlength=2 * cells))
+    return counts.reshape(2, cells), grid
+
+
+def _fit_pairs(rows: DataFrame, edges: np.ndarray, steps: int, penalty: float = 1e-3, cells: int = 1024) -> np.ndarray:
+    """Minimise the mean logistic loss of the score differences of all pairs of a good and a poor document.
+
+    A document's share in the slope depends on its own score and on how many documents of the other
+    kind have which score. Counting those on a grid takes all pairs in without forming them. Each step
+    goes to the lowest point of a parabola that lies above the loss everywhere, so none overshoots.
+    """
+
+    def moments(good, x):
+        seen = np.hstack([_above(x, edges), np.ones((len(x), 1), np.float32)])
+        return np.stack([seen[~good].T @ seen[~good], seen[good].T @ seen[good]]).astype(np.float64).ravel()
+
+    size = edges.size + 1
+    poor, good = (m / m[-1, -1] for m in _total(rows, moments).reshape(2, size, size))
+    # The mean outer product of a pair's difference; a logistic loss bends by at most a quarter of it.
+    apart = (poor + good - np.outer(poor[-1], good[-1]) - np.outer(good[-1], poor[-1]))[:-1, :-1]
+    bend = apart / 4 + penalty * np.eye(edges.size)
+    weights = np.zeros(edges.size, np.float32)
+    for _ in range(steps):
+        counts, grid = _score_counts(rows, edges, weights, cells)
+        n_poor, n_good = counts.sum(axis=1)
+        wrong = 1 / (1 + np.exp(np.clip(grid[None] - grid[:, None], -50, 50)))  # by the poor and the good one's score
+        # In steps of 2^-20, so that the sum does not depend on the order of its parts.
+        pull = np.rint(np.concatenate([wrong @ counts[1] / n_good, -(counts[0] @ wrong) / n_poor]) * 2 ** 20) / 2 ** 20
+
+        def slopes(good, x):
+            seen = _above(x, edges)
+            own = pull[_cells(seen @ weights, grid) + cells * good]
+            return np.stack([np.where(good, 0, own) @ seen, np.where(good, own, 0) @ seen]).ravel()
+
+        of_poor, of_good = _total(rows, slopes).reshape(2, -1)
+        weights = (weights - np.linalg.solve(bend, of_poor / n_poor + of_good / n_good + penalty * weights)).astype(np.float32)
+    return weights
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sluice.llm import quality, toxicity
@@ -55,6 +56,37 @@ def test_quality_ranks_held_out_documents(spark):
     assert scored.where((F.col("score") >= 0.7) != (F.col("y") == 1)).count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    """Few poor documents among many good ones, which any choice by the ids' hashes would leave out."""
+    ids = spark.range(21_000).withColumnRenamed("id", "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").toPandas().doc_id
+    last = {int(i) for i in ids[-300:]}
+    rows = [(i, "NO! " * (i % 9 + 3) if i in last else prose(i % 500, 12), "s") for i in range(21_000)]
+    labels = spark.createDataFrame([(i, int(i not in last)) for i in range(21_000)], "doc_id long, y int")
+    docs = documents(spark, rows)
+    model = quality.fit_quality(docs, labels, label_col="y")
+    poor = quality.score_quality(docs, model).where("score < 0.7")
+    assert {r.doc_id for r in poor.collect()} == last
+
+
+def test_quality_weights_minimise_the_loss_of_all_pairs(spark):
+    rows = [(i, prose(i, 20 + i % 30).upper() if i % 3 == 0 else prose(i), "s") for i in range(90)]
+    y = np.array([int(i % 3 > 0) if i % 5 else i % 2 for i in range(90)])  # some labels contradict the texts
+    model = quality.fit_quality(documents(spark, rows), spark.createDataFrame(
+        [(i, int(v)) for i, v in enumerate(y)], "doc_id long, y int"), label_col="y", steps=60)
+    seen = quality._above(np.array([quality.text_features(t) for _, t, _ in rows]), model.edges)
+    gaps = (seen[y == 1][:, None] - seen[y == 0][None]).reshape(-1, seen.shape[1])
+
+    def loss(w):
+        return np.log1p(np.exp(-gaps @ w)).mean() + 1e-3 / 2 * w @ w
+
+    best = np.zeros(seen.shape[1])
+    for _ in range(30):  # Newton's method on the pairs themselves
+        wrong = 1 / (1 + np.exp(gaps @ best))
+        bend = (gaps.T * (wrong * (1 - wrong))) @ gaps / len(gaps) + 1e-3 * np.eye(len(best))
+        best = best - np.linalg.solve(bend, 1e-3 * best - gaps.T @ wrong / len(gaps))
+    assert loss(best) <= loss(model.weights) < loss(best) + 0.01 < loss(0 * best) / 2
+
+
 def test_odd_rows_and_missing_labels(spark):
     odd, none = documents(spark, ODD), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for fit, score in ((toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)):
