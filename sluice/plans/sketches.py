@@ -26,9 +26,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct buyers of every sold product (HyperLogLog++ per product)."""
+    """Estimated distinct buyers of every sold product (HyperLogLog++ per product).
+
+    Rows are dealt by product first, so that a task holds the sketches of its own products only. Otherwise
+    every task would hold one of nearly every product.
+    """
     items = sold_items(spark, tables_dir).where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
-    return items.groupBy("product_id").agg(
+    return items.select("product_id", "customer_id").repartition("product_id").groupBy("product_id").agg(
         F.greatest(F.approx_count_distinct("customer_id", PRODUCT_RSD), F.lit(1)).cast("bigint")
         .alias("buyers_estimate"))
 

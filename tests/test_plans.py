@@ -5,6 +5,7 @@ steps are deterministic and partition-independent."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from sluice.operators.cleanse import cleanse_chain, normalize_email, parse_times
 from sluice.plans.customers import shoppers
 from sluice.plans.datasets import CUSTOMER_SCHEMA, customers_spec
 from sluice.plans.refine import bronze_frame
+from sluice.plans.sketches import approx_distinct_buyers_per_product
 from tests.conftest import data_dir
 
 
@@ -78,3 +80,8 @@ def test_cleansing_steps_are_idempotent(spark, rows):
     twice = parse_timestamps(normalize_email(trim_strings(once)), ["d"])
     assert once.collect() == twice.collect()
     assert all(r.d is None or isinstance(r.d, dt.datetime) for r in once.collect())
+
+
+def test_a_task_sketches_only_its_own_products(spark):
+    plan = plan_of(approx_distinct_buyers_per_product(spark, data_dir("sf0.001")))
+    assert re.findall(r"HashAggregate|Exchange", plan)[:3] == ["HashAggregate", "HashAggregate", "Exchange"]
