@@ -17,18 +17,21 @@ from pyspark.sql import types as T
 from sluice.operators.checks import duplicate_reason, required_check, unique_check
 from sluice.operators.cleanse import cleanse_chain
 from sluice.plans.datasets import customers_spec
-from sluice.streaming.runner import file_stream, read_epochs, read_keys_before, run_until_done, write_epoch, write_keys
+from sluice.streaming.runner import file_stream, read_epochs, repeated_keys, run_until_done, write_epoch, write_keys
 
 DUPLICATE_REASON = duplicate_reason(["customer_id"])
 REQUIRED_COLUMNS = ["customer_id", "first_name", "email"]
 ORDER = ["landing_file", "line_no"]
 
 
-def tag_customer_batch(batch: DataFrame, accepted_dir: str, epoch_id: int) -> DataFrame:
-    """One micro-batch with ``validation_reason`` set as if all earlier batches came first."""
+def tag_customer_batch(batch: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One micro-batch with ``validation_reason`` set as if all earlier batches came first.
+
+    ``repeated`` holds the customer ids of the batch that earlier batches have accepted.
+    """
     tagged = required_check(batch, REQUIRED_COLUMNS)
     tagged = unique_check(tagged, ["customer_id"], ORDER, row_id=ORDER)
-    earlier = read_keys_before(batch, "customer_id", accepted_dir, epoch_id).withColumnRenamed("customer_id", "_accepted")
+    earlier = repeated.withColumnRenamed("customer_id", "_accepted")
     joined = tagged.join(earlier, tagged["customer_id"] == earlier["_accepted"], "left")
     reason = F.col("validation_reason")
     return joined.withColumn(
@@ -49,7 +52,8 @@ def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructTyp
     steps = list(customers_spec().steps)
 
     def apply(raw: DataFrame, epoch_id: int) -> None:
-        batch = tag_customer_batch(raw, f"{out_root}/_accepted", epoch_id).persist()
+        repeated = repeated_keys(raw, "customer_id", f"{out_root}/_accepted", epoch_id)
+        batch = tag_customer_batch(raw, repeated).persist()
         try:
             write_keys(batch.where(F.col("validation_reason").isNull()), "customer_id", f"{out_root}/_accepted", epoch_id)
             kept = cleanse_chain(batch.where(F.col("validation_reason").isNull()).drop("validation_reason"), steps)
@@ -60,6 +64,7 @@ def refine_customer_stream(spark: SparkSession, source: str, schema: T.StructTyp
             write_epoch(counts, f"{out_root}/counts", epoch_id)
         finally:
             batch.unpersist()
+            repeated.unpersist()
 
     run_until_done(lambda: stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint),
                    stop_after_batches)

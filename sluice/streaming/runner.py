@@ -65,8 +65,12 @@ def _key_bucket(key: str) -> Column:
 
 
 def write_keys(df: DataFrame, key: str, path: str, epoch_id: int) -> None:
-    """Record the keys that a micro-batch has accepted, in one folder per hash bucket."""
-    keys = df.select(f"`{key}`").withColumn("bucket", _key_bucket(key)).hint("rebalance", "bucket")
+    """Record the keys that a micro-batch has accepted, in one folder per hash bucket.
+
+    The buckets are dealt among all cores, as writing their files one after another takes longer than the keys do.
+    """
+    tasks = min(KEY_BUCKETS, df.sparkSession.sparkContext.defaultParallelism)
+    keys = df.select(f"`{key}`").withColumn("bucket", _key_bucket(key)).repartition(tasks, "bucket")
     keys.write.mode("overwrite").partitionBy("bucket").parquet(f"{path.rstrip('/')}/epoch={epoch_id:012d}")
 
 
@@ -79,12 +83,23 @@ def read_keys_before(batch: DataFrame, key: str, path: str, epoch_id: int) -> Da
     schema = T.StructType([T.StructField(key, batch.schema[key].dataType), T.StructField("bucket", T.IntegerType()),
                            T.StructField("epoch", T.LongType())])
     if not _epochs(spark, path, epoch_id):
-        return spark.createDataFrame([], schema).select(f"`{key}`")
+        return batch.select(f"`{key}`").where(F.lit(False))
     buckets = [r[0] for r in batch.select(_key_bucket(key)).distinct().collect()]  # at most one row per bucket
     stored = spark.read.schema(schema).parquet(path)
     return stored.where((F.col("epoch") < epoch_id) & F.col("bucket").isin(buckets)).select(f"`{key}`")
 
 
+def repeated_keys(batch: DataFrame, key: str, path: str, epoch_id: int) -> DataFrame:
+    """Those keys accepted by micro-batches before ``epoch_id`` that the batch repeats, persisted.
+
+    Only keys are shuffled for this. As the result is computed at once, Spark knows its size and can join it with the
+    batch without shuffling the batch's whole rows, which are many more bytes. The caller unpersists it.
+    """
+    found = read_keys_before(batch, key, path, epoch_id).join(batch.select(f"`{key}`"), key, "left_semi").persist()
+    found.count()
+    return found
+
+
 def run_until_done(make_writer: Callable[[], DataStreamWriter], stop_after_batches: int | None = None) -> None:
     """Process everything available. With ``stop_after_batches`` the query is first stopped once
     that many micro-batches completed and then restarted from its checkpoint, as after a crash

@@ -265,3 +265,17 @@ def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
             (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
     assert 5 in {r.id for r in read_keys_before(batch, "id", state, 2).collect()}
     assert read_keys_before(batch, "id", state, 0).count() == 0
+
+
+def test_a_batch_meets_only_the_keys_it_repeats(spark, tmp_path):
+    from sluice.streaming.runner import repeated_keys, write_keys
+
+    state = str(tmp_path / "seen")
+    batch = spark.createDataFrame([(5,), (5,), (350,), (1000,), (None,)], "id long")
+    assert repeated_keys(batch, "id", state, 0).count() == 0
+    write_keys(spark.range(300), "id", state, 0)
+    write_keys(spark.range(300, 400), "id", state, 1)
+    assert [r.id for r in repeated_keys(batch, "id", state, 1).collect()] == [5]
+    assert sorted(r.id for r in repeated_keys(batch, "id", state, 2).collect()) == [5, 350]
+    # Several tasks share the work of writing the buckets.
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("seen/epoch=000000000000/*/*.parquet")}) > 1
