@@ -74,6 +74,21 @@ def test_lines_behind_the_earliest_of_a_group_are_found(spark):
     assert got == {n: m for n, m in expected.items() if m is not None} and len(set(got.values())) > 1
 
 
+def test_lines_that_meet_by_chance_are_not_written(spark, monkeypatch):
+    """Lines that share two rare words, but little else, take no disk as candidates."""
+    r, common, written, write = random.Random(3), prose(40, 200).split(), {}, line_dedup._write
+
+    def counted(df, name):
+        out = write(df, name)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "_write", counted)
+    lines = [" ".join([f"rare{i // 3}", f"seldom{i // 3}", *r.sample(common, 12)]) for i in range(300)]
+    assert line_dedup.repeated_lines(documents(spark, [(i, x, "s") for i, x in enumerate(lines)])).count() == 0
+    assert written["line-groups"] == 0
+
+
 @pytest.mark.parametrize("similarity, ranges", [(0.8, 8), (0.7, 1), (0.9, 40)])
 def test_earliest_match_of_edited_lines(spark, similarity, ranges):
     """Words left out, put in and changed in lines of 3 to 40 words; groups of near copies lie across tasks."""
