@@ -89,6 +89,12 @@ def test_lines_that_meet_by_chance_are_not_written(spark, monkeypatch):
     assert written["line-groups"] == 0
 
 
+@pytest.mark.parametrize("similarity", [0.8, 1])
+def test_short_lines_match_their_copies_only(spark, similarity):
+    docs = documents(spark, [(1, "home about", "s"), (2, "home news\nabout home", "s"), (3, "one two three four five six seven eight nine", "s")])
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs, similarity).collect()] == [(2, 1, 1, 0)]
+
+
 @pytest.mark.parametrize("similarity, ranges", [(0.8, 8), (0.7, 1), (0.9, 40)])
 def test_earliest_match_of_edited_lines(spark, similarity, ranges):
     """Words left out, put in and changed in lines of 3 to 40 words; groups of near copies lie across tasks."""
