@@ -89,6 +89,24 @@ def test_lines_that_meet_by_chance_are_not_written(spark, monkeypatch):
     assert written["line-groups"] == 0
 
 
+def test_lines_that_nearly_match_are_not_paired(spark, monkeypatch):
+    """Lines of one group that are just too different take rows by their number, not by its square."""
+    written, write = {}, line_dedup._write
+
+    def counted(df, name):
+        out = write(df, name)
+        written[name] = written.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "_write", counted)
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_BUCKET", 1 << 10)  # so there are several waves
+    lines = [" ".join([*[f"shared{i}" for i in range(63)], *[f"own{n}x{i}" for i in range(8)]]) for n in range(200)]
+    lines.append(f"{lines[7]} more")
+    found = line_dedup.repeated_lines(documents(spark, [(i, x, "s") for i, x in enumerate(lines)])).collect()
+    assert [tuple(r) for r in found] == [(200, 0, 7, 0)]
+    assert {name: n for name, n in written.items() if n > 30 * len(lines)} == {}
+
+
 @pytest.mark.parametrize("similarity", [0.8, 1])
 def test_short_lines_match_their_copies_only(spark, similarity):
     docs = documents(spark, [(1, "home about", "s"), (2, "home news\nabout home", "s"), (3, "one two three four five six seven eight nine", "s")])
