@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.time import parse_timestamp
 from sluice.operators.as_of import as_of_join
+from sluice.operators.latest import pick_per_key
 from sluice.plans.customers import customer_history, shoppers
 from sluice.plans.items import order_lines
 from sluice.plans.orders import canonical_status, current_orders, distinct_items, line_amount, order_headers
@@ -35,7 +36,8 @@ def revenue_restatement(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     Known at the end of a day are the items that had arrived by then, and the order changes dated before that
     moment or not at all. Items are first summed per order and day, once for each view. An order's status at
-    the end of the day comes from an as-of join with its changes.
+    the end of the day comes from an as-of join with the last change of each day. So both sides of that join have
+    one row per order and day, however many items or changes an order has.
     """
     day_end = F.date_add("order_day", 1).cast("timestamp")
     items = (
@@ -51,8 +53,10 @@ def revenue_restatement(headers: DataFrame, lines: DataFrame) -> DataFrame:
         "order_id", "landing_file", "line_no", canonical_status().alias("known_status"),
         F.coalesce(parse_timestamp("last_modified_date"), F.lit("0001-01-01").cast("timestamp")).alias("_changed"),
     ).where(F.col("known_status").isNotNull())
-    known = as_of_join(per_order, changes, ["order_id"], day_end, F.col("_changed"),
-                       ["landing_file", "line_no", "known_status"], at_same_time=False)
+    last_of_day = pick_per_key(changes, ["order_id", F.to_date("_changed").alias("_day")], [F.col("_changed")],
+                               ["landing_file", "line_no", "known_status", "_changed"])
+    known = as_of_join(per_order, last_of_day, ["order_id"], day_end, F.col("_changed"), ["known_status"],
+                       at_same_time=False, stretch_seconds=None)
     now = current_orders(headers).select("order_id", "order_status")
 
     def sold(status: str):
