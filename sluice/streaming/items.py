@@ -8,7 +8,7 @@ delivery of an id wins. Everything runs as JVM-side aggregations and anti joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from sluice.plans.datasets import ORDER_ITEM_SCHEMA
 from sluice.operators.latest import pick_per_key
 from sluice.plans.orders import line_amount
 from sluice.streaming.runner import (
-    file_stream, read_epochs, read_epochs_before, read_keys_before, run_until_done, write_epoch, write_keys,
+    file_stream, read_chosen_epochs, read_epochs, read_keys_before, run_until_done, write_epoch, write_keys,
 )
 
 DAY_US = 24 * 3_600_000_000
@@ -101,6 +101,20 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("items", T.LongType()),
 ])
 
+#: How far each micro-batch got: its latest arrival and the latest window that its items fall into.
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("max_received", T.TimestampNTZType()), T.StructField("last_window", T.TimestampNTZType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
+def _window_start() -> Column:
+    return F.date_trunc("hour", "created_at").cast("timestamp_ntz")
+
+
+def _window_end(start: str) -> Column:
+    return F.col(start) + F.expr("INTERVAL 1 HOUR")
+
 
 def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_batch: int = 1,
                  stop_after_batches: int | None = None, max_delay_hours: int = 24) -> None:
@@ -125,14 +139,14 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
         counted = delayed.where(
             (F.col("_delay") <= limit) & (F.col("quantity") >= 1) & F.col("unit_price").isNotNull()
             & F.col("product_id").isNotNull())
-        partial = counted.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"),
-                                  "product_id").agg(
+        partial = counted.groupBy(_window_start().alias("window_start"), "product_id").agg(
             F.sum("quantity").cast("bigint").alias("units"), F.sum(line_amount()).alias("revenue"),
             F.count(F.lit(1)).cast("bigint").alias("items"))
         try:
             write_epoch(partial, f"{out_root}/partials", epoch_id)
             write_epoch(late, f"{out_root}/late", epoch_id)
-            write_epoch(batch.agg(F.max("received_at").alias("max_received")), f"{out_root}/_progress", epoch_id)
+            reached = batch.agg(F.max("received_at").alias("max_received"), F.max(_window_start()).alias("last_window"))
+            write_epoch(reached, f"{out_root}/_progress", epoch_id)
             _emit_closed_windows(spark, out_root, epoch_id, max_delay_hours)
         finally:
             firsts.unpersist()
@@ -141,23 +155,34 @@ def hourly_sales(spark: SparkSession, source: str, out_root: str, checkpoint: st
                    stop_after_batches)
 
 
+def open_partials(spark: SparkSession, out_root: str, epoch_id: int, progress: DataFrame,
+                  closed_until: Column | None) -> DataFrame:
+    """The partial sums of this micro-batch and of the earlier ones that have windows ending after ``closed_until``.
+
+    The others hold only windows that were emitted before, and their files aren't opened.
+    """
+    if closed_until is not None:
+        # Progress written before ``last_window`` was kept has NULL there: such a micro-batch is read.
+        progress = progress.where(F.col("last_window").isNull() | (_window_end("last_window") > closed_until)
+                                  | (F.col("epoch") == epoch_id))
+    epochs = [r["epoch"] for r in progress.select("epoch").collect()]
+    return read_chosen_epochs(spark, f"{out_root}/partials", epochs)
+
+
 def _emit_closed_windows(spark: SparkSession, out_root: str, epoch_id: int, max_delay_hours: int) -> None:
     """Write the totals of the windows that became final with this micro-batch."""
-    progress = read_epochs_before(spark, f"{out_root}/_progress", epoch_id + 1)
-    before = read_epochs_before(spark, f"{out_root}/_progress", epoch_id)
-    now = progress.agg(F.max("max_received")).collect()[0][0] if progress is not None else None
-    earlier = before.agg(F.max("max_received")).collect()[0][0] if before is not None else None
+    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_root}/_progress").where(F.col("epoch") <= epoch_id)
+    earlier, now = progress.agg(F.max(F.when(F.col("epoch") < epoch_id, F.col("max_received"))),
+                                F.max("max_received")).collect()[0]
     if now is None:
         return
     lag = F.expr(f"INTERVAL {max_delay_hours} HOURS")
-    window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    final = window_end <= F.lit(now) - lag
-    if earlier is not None:
-        final = final & (window_end > F.lit(earlier) - lag)
-    partials = read_epochs_before(spark, f"{out_root}/partials", epoch_id + 1)
-    if partials is None:
-        return
-    closed = partials.where(final).groupBy("window_start", "product_id").agg(
+    closed_until = None if earlier is None else F.lit(earlier) - lag
+    final = _window_end("window_start") <= F.lit(now) - lag
+    if closed_until is not None:
+        final = final & (_window_end("window_start") > closed_until)
+    closed = open_partials(spark, out_root, epoch_id, progress, closed_until).where(final).groupBy(
+        "window_start", "product_id").agg(
         F.sum("units").cast("bigint").alias("units"), F.sum("revenue").alias("revenue"),
         F.sum("items").cast("bigint").alias("items"))
     write_epoch(closed, f"{out_root}/closed", epoch_id)

@@ -9,7 +9,7 @@ epoch, so a batch replayed after a restart rewrites the same rows instead of add
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path).drop("epoch")
 
 
+def read_chosen_epochs(spark: SparkSession, path: str, epochs: Iterable[int]) -> DataFrame:
+    """The rows of some micro-batches, without listing or opening the folders of the others."""
+    return spark.read.parquet(*[f"{path.rstrip('/')}/epoch={e:012d}" for e in sorted(epochs)])
+
+
 def _epochs(spark: SparkSession, path: str, before: int) -> list[str]:
     """The folders of the micro-batches before ``before``."""
     jvm = spark.sparkContext._jvm
@@ -50,16 +55,6 @@ def _epochs(spark: SparkSession, path: str, before: int) -> list[str]:
     return [n for n in names if n.startswith("epoch=") and int(n[6:]) < before]
 
 
-def read_epochs_before(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches before ``epoch_id`` (partition-pruned), or None if none.
-
-    Keyed state kept this way is replay-safe: a batch that is run again after a crash reads the
-    same earlier epochs and rewrites its own folder, whatever it had written before."""
-    if not _epochs(spark, path, epoch_id):
-        return None
-    return spark.read.parquet(path).where(F.col("epoch") < epoch_id).drop("epoch")
-
-
 def _key_bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(KEY_BUCKETS)).cast("int")
 
@@ -77,7 +72,8 @@ def write_keys(df: DataFrame, key: str, path: str, epoch_id: int) -> None:
 def read_keys_before(batch: DataFrame, key: str, path: str, epoch_id: int) -> DataFrame:
     """Keys accepted by micro-batches before ``epoch_id`` that the batch may repeat.
 
-    Only the buckets into which the batch's own keys fall are read.
+    Only the buckets into which the batch's own keys fall are read. A batch that is run again after a crash reads the
+    same earlier keys, whatever it had written before.
     """
     spark = batch.sparkSession
     schema = T.StructType([T.StructField(key, batch.schema[key].dataType), T.StructField("bucket", T.IntegerType()),
